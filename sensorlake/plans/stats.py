@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import aggregate
-from sensorlake.plans.common import ontime_readings
+from sensorlake.functions import timecols
+from sensorlake.operators import aggregate, dedup, gaps
+from sensorlake.plans.common import ontime_readings, readings
 
 # Hourly statistics per sender and type over valid on-time readings, stated in
 # DuckDB SQL over the view ``valid_readings``.
@@ -56,3 +57,81 @@ def sensor_count(spark: SparkSession, source: str) -> DataFrame:
 def sensor_avg(spark: SparkSession, source: str) -> DataFrame:
     """Mean on-time value per sensor and hour (sum divided by count)."""
     return _one_stat(spark, source, "avg_value")
+
+
+def area_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly on-time statistics per physical sensor, keeping areas apart."""
+    stats = aggregate.window_stats(ontime_readings(spark, source), keys=("area", "sender_no", "sensor_type"))
+    return stats
+
+
+def type_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly on-time statistics per area and type over all its sensors, with distinct senders."""
+    df = ontime_readings(spark, source).withColumn("window_start", timecols.utc_hour(F.col("created_timestamp")))
+    out = df.groupBy("area", "sensor_type", "window_start").agg(
+        *aggregate.stat_aggs(), F.countDistinct("sender_no").alias("n_senders")
+    )
+    out = aggregate.with_avg(out)
+    return out.select("area", "sensor_type", "window_start", *aggregate.STAT_COLUMNS, "n_senders")
+
+
+def exactly_once_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly on-time statistics with replayed and redelivered messages counted once.
+
+    Log rows with equal routing key and body are one message; the copy with the
+    smallest log offset counts.  Copies decode identically, so the readings are
+    reduced to one row per message before the hourly aggregation.
+    """
+    once = dedup.first_copies(ontime_readings(spark, source))
+    return aggregate.window_stats(once)
+
+
+def late_inclusive_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly statistics over valid readings of both lanes, with the late rows counted."""
+    df = readings(spark, source).withColumn("window_start", timecols.utc_hour(F.col("created_timestamp")))
+    out = df.groupBy("sender_no", "sensor_type", "window_start").agg(
+        *aggregate.stat_aggs(), F.count(F.when(F.col("lane") == "late", 1)).alias("n_late")
+    )
+    out = aggregate.with_avg(out)
+    return out.select("sender_no", "sensor_type", "window_start", *aggregate.STAT_COLUMNS, "n_late")
+
+
+def arrival_batch_job(spark: SparkSession, source: str, batch: str = "1 hour") -> DataFrame:
+    """Per-batch statistics as the deployed job makes them: on-time rows by arrival hour.
+
+    Measurement time plays no part; ``batch_end`` is the batch start plus its
+    length, the stamp the deployed job writes.
+    """
+    seconds = timecols.duration_seconds(batch)
+    df = ontime_readings(spark, source).withColumn("_batch", timecols.utc_floor(F.col("received_at"), seconds))
+    out = aggregate.with_avg(df.groupBy("_batch", "sender_no", "sensor_type").agg(*aggregate.stat_aggs()))
+    return out.select(
+        timecols.add_seconds(F.col("_batch"), seconds).alias("batch_end"),
+        "sender_no",
+        "sensor_type",
+        "max_value",
+        "min_value",
+        "sum_value",
+        "avg_value",
+        "n",
+    )
+
+
+def sliding_window_stats(spark: SparkSession, source: str, duration: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """On-time statistics per sensor over one-hour windows sliding every fifteen minutes."""
+    return aggregate.sliding_stats(ontime_readings(spark, source), duration=duration, slide=slide)
+
+
+def to_points(spark: SparkSession, source: str, label: str = "end") -> DataFrame:
+    """Hourly statistics reshaped into time-series points, four per sensor and hour."""
+    return aggregate.to_points(hourly_sensor_stats(spark, source), label=label)
+
+
+def daily_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Daily statistics per sensor rolled up from the hourly ones."""
+    return aggregate.daily_rollup(hourly_sensor_stats(spark, source))
+
+
+def hourly_gap_fill(spark: SparkSession, source: str) -> DataFrame:
+    """Each sensor's hourly average series with empty hours filled by linear interpolation."""
+    return gaps.interpolate_hours(hourly_sensor_stats(spark, source))
