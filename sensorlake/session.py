@@ -17,9 +17,16 @@ from pyspark.sql import SparkSession
 _STORE_CONF = "spark.sensorlake.store.dir"
 
 
-def build_session(app_name: str = "sensorlake", master: str | None = None, partitions: int | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "sensorlake",
+    master: str | None = None,
+    partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session configured as the jobs expect: UTC, AQE on, no UI."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (
@@ -60,10 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="sensorlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def store_dir(spark: SparkSession, source: str, *parts: str) -> str:
