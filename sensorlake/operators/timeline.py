@@ -5,6 +5,11 @@ partitioned by sensor alone would sort a sensor's whole history in one task,
 and one sensor may send a third of all rows.  Here the window is partitioned
 by sensor *and* a time bucket (an hour by default), and values are carried
 across buckets through a per-bucket summary, one row per sensor and bucket.
+
+Readings are first reduced to one row per sensor and time, and that reduced
+table is checkpointed (written to the session's checkpoint folder): the
+passes below read it several times, and without the cut each pass would
+decode the message log again.
 """
 
 from __future__ import annotations
@@ -47,7 +52,7 @@ def running_max(
 
 def previous_time(df: DataFrame, keys: Sequence[str], ts: str, name: str = "prev_ts") -> DataFrame:
     """Distinct ``(keys, ts)`` rows with ``name``, the previous distinct time of the same keys."""
-    times = df.select(*keys, ts).distinct()
+    times = df.select(*keys, ts).distinct().checkpoint()
     return running_max(times, keys, ts, F.col(ts), name, inclusive=False)
 
 
@@ -64,9 +69,8 @@ def sessions(
     ``n`` and ``avg_value``.  Readings at equal times are reduced first, so
     repeats weigh in through their counts.
     """
-    per_time = readings.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    prev = previous_time(per_time, keys, ts, "_prev")
-    per_time = per_time.join(prev, [*keys, ts])
+    per_time = readings.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")).checkpoint()
+    per_time = running_max(per_time, keys, ts, F.col(ts), "_prev", inclusive=False)
     starts = F.when(
         F.col("_prev").isNull() | (timecols.seconds_diff_double(F.col(ts), F.col("_prev")) > F.lit(float(gap_seconds))),
         F.col(ts),

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode
-from sensorlake.session import use_utc
+from sensorlake.session import checkpoint_root, use_utc
 from sensorlake.sources import tables
 
 
 def judged_log(spark: SparkSession, source: str) -> DataFrame:
     """Every log row with its decoded reading and reject reason."""
     use_utc(spark)
+    checkpoint_root(spark)
     return decode.judge_messages(tables.wire_messages(spark, source), tables.feed_config(spark, source))
 
 

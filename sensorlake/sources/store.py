@@ -1,5 +1,9 @@
 """The store: partitioned parquet tables the jobs write and dashboards read.
 
+Partitioned writes first rebalance rows by the partition columns, so each
+partition is written by few tasks (few files), while adaptive execution still
+splits a partition that holds much more than its share.
+
 Writes are idempotent.  ``overwrite`` replaces a whole table;
 ``replace_partitions`` replaces only the partitions present in the new rows
 (dynamic partition overwrite), so rerunning a job for a day rewrites that day
@@ -14,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,7 +33,8 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -34,7 +43,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -84,7 +84,6 @@ def ontime_hourly_job(
     the input complete.  The number of rows dropped behind the watermark is
     stored beside the points.
     """
-    runner.log_stream(spark, source)
     feed_config = tables.feed_config(spark, source)
     judged = decode.judge_messages(runner.log_stream(spark, source), feed_config)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)

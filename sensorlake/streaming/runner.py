@@ -38,7 +38,13 @@ def file_sink(
     name: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start an exactly-once parquet sink; the sink's log makes replays harmless."""
+    """Start an exactly-once parquet sink; the sink's log makes replays harmless.
+
+    Rows are shuffled by the partition columns first, so each output folder
+    is written by one task instead of one file per state partition.
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = (
         df.writeStream.format("parquet")
         .option("path", path)
