@@ -15,6 +15,59 @@ from sensorlake.sources import store, tables
 LOG_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at")
 
 
+# Topic routing in DuckDB: each pattern becomes an anchored regular expression
+# over the key with a leading dot, matched against the distinct keys.
+TOPIC_ROUTES_SQL = r"""
+WITH patterns AS (
+    SELECT DISTINCT exchange, queue,
+           '^' || array_to_string(list_transform(string_split(binding_key, '.'), lambda w:
+               CASE w WHEN '*' THEN '\.[^.]*' WHEN '#' THEN '(\.[^.]*)*' ELSE '\.' || regexp_escape(w) END), '') || '$' AS re
+    FROM bindings WHERE exchange_type = 'topic'
+), routes AS (
+    SELECT DISTINCT k.exchange, k.routing_key, p.queue
+    FROM (SELECT DISTINCT exchange, routing_key FROM wire_messages) k
+    JOIN patterns p ON p.exchange = k.exchange AND regexp_full_match('.' || k.routing_key, p.re)
+), deliveries AS (
+    SELECT m.*, r.queue FROM wire_messages m JOIN routes r USING (exchange, routing_key)
+)
+"""
+ROUTE_TOPIC_SQL = TOPIC_ROUTES_SQL + "SELECT log_offset, routing_key, queue FROM deliveries"
+UNROUTED_MESSAGES_SQL = TOPIC_ROUTES_SQL + """
+SELECT exchange, routing_key, count(*) AS n_rows, min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM wire_messages m WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.exchange = m.exchange AND r.routing_key = m.routing_key)
+GROUP BY 1, 2
+"""
+QUEUE_HOURLY_DEPTH_SQL = TOPIC_ROUTES_SQL + """
+SELECT queue, date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*) AS n, sum(octet_length(encode(body))) AS bytes
+FROM deliveries GROUP BY 1, 2
+"""
+PUBLISH_MESSAGES_SQL = TOPIC_ROUTES_SQL + "SELECT queue, log_offset, routing_key, body FROM deliveries"
+SELECT_FEED_SQL = """
+SELECT log_offset, feed, exchange, routing_key, body, timezone('UTC', received_at) AS received_at
+FROM wire_messages WHERE routing_key = 'ontime.temp'
+"""
+MERGE_FEEDS_SQL = """
+SELECT log_offset, feed, routing_key, body, timezone('UTC', received_at) AS received_at
+FROM wire_messages WHERE feed IN (SELECT feed FROM feed_config WHERE area IS NOT NULL)
+"""
+ROUTING_KEY_PARTS_SQL = """
+SELECT routing_key, string_split(routing_key, '.')[1] AS lane, string_split(routing_key, '.')[2] AS sensor_type,
+       CAST(len(string_split(routing_key, '.')) AS INTEGER) AS n_words, count(*) AS n_rows
+FROM wire_messages GROUP BY routing_key
+"""
+ROUTE_DIRECT_SQL = """
+SELECT m.log_offset, m.routing_key, b.queue
+FROM wire_messages m
+JOIN (SELECT DISTINCT binding_key, queue FROM bindings WHERE exchange = 'direct_sensors' AND exchange_type = 'direct') b
+  ON b.binding_key = m.routing_key
+"""
+ROUTE_FANOUT_SQL = """
+SELECT m.log_offset, q.queue
+FROM wire_messages m,
+     (SELECT DISTINCT queue FROM bindings WHERE exchange = 'broadcast' AND exchange_type IN ('fanout', 'headers')) q
+"""
+
+
 def select_feed(spark: SparkSession, source: str, lane: str = "ontime", sensor_type: str = "temp") -> DataFrame:
     """Log rows of one lane and type, as one queue of the deployment carries them."""
     log = tables.wire_messages(spark, source)

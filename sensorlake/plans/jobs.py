@@ -12,9 +12,28 @@ from sensorlake.functions import timecols
 from sensorlake.operators import aggregate
 from sensorlake.plans import stats
 from sensorlake.plans.common import readings
+from sensorlake.plans.oracle import with_readings
 from sensorlake.session import checkpoint_root, store_dir, use_utc
 from sensorlake.sources import store
 
+# Daily statistics per sensor from valid on-time readings (DuckDB).
+DAILY_ROLLUP_JOB_SQL = with_readings("""
+SELECT sender_no, sensor_type, CAST(created_timestamp AS DATE) AS day,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n
+FROM valid_readings WHERE lane = 'ontime'
+GROUP BY 1, 2, 3
+""")
+
+# Hourly statistics over both lanes with the late rows counted (DuckDB).
+LATE_INCLUSIVE_HOURLY_STATS_SQL = with_readings("""
+SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS window_start,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n, count(*) FILTER (WHERE lane = 'late') AS n_late
+FROM valid_readings
+GROUP BY 1, 2, 3
+""")
+
 HOURLY_KEY = ["sender_no", "sensor_type", "window_start"]
 HOURLY_COLUMNS = [*HOURLY_KEY, "max_value", "min_value", "sum_value", "avg_value", "n", "n_late"]
 HOURLY_SCHEMA = T.StructType(

@@ -9,10 +9,54 @@ from pyspark.sql import functions as F
 from sensorlake.functions import timecols
 from sensorlake.operators import decode, distribution
 from sensorlake.plans.common import judged_log, readings
+from sensorlake.plans.oracle import with_readings
 from sensorlake.session import store_dir
 from sensorlake.sources import store
 
 
+# Quality reports over the judged log (DuckDB).
+REJECT_SUMMARY_SQL = with_readings("""
+SELECT feed, CAST(timezone('UTC', received_at) AS DATE) AS day, reject_reason, count(*) AS n_rows, min(log_offset) AS first_offset
+FROM judged_log WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3
+""")
+LANE_RECONCILIATION_SQL = with_readings("""
+SELECT feed, count(*) AS n_rows, count(*) FILTER (WHERE lane = 'ontime') AS n_ontime,
+       count(*) FILTER (WHERE lane = 'late') AS n_late, count(reject_reason) AS n_rejected,
+       count(*) FILTER (WHERE lane = 'ontime') + count(*) FILTER (WHERE lane = 'late') + count(reject_reason) = count(*) AS balanced
+FROM judged_log GROUP BY feed
+""")
+FEED_HEALTH_SQL = with_readings("""
+SELECT feed, date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*) AS n_rows,
+       count(reject_reason) AS n_rejected, count(*) - count(DISTINCT log_offset) AS n_repeated,
+       max(CAST(trunc((epoch_us(timezone('UTC', received_at)) - epoch_us(event_timestamp)) / 1000000) AS BIGINT))
+           FILTER (WHERE reject_reason IS NULL) AS max_lag_s
+FROM judged_log GROUP BY 1, 2
+""")
+LATE_DELAY_PROFILE_SQL = with_readings("""
+, d AS (
+    SELECT area, sensor_type, CAST((epoch_us(event_timestamp) - epoch_us(created_timestamp)) / 1000000 AS BIGINT) AS delay
+    FROM valid_readings WHERE lane = 'late'
+)
+SELECT area, sensor_type, count(*) AS n, count(*) FILTER (WHERE delay = 0) AS n_zero,
+       min(delay) AS min_delay_s, max(delay) AS max_delay_s, avg(delay) AS mean_delay_s,
+       list_sort(list(delay))[CAST(ceil(count(*) / 2) AS BIGINT)] AS median_delay_s
+FROM d GROUP BY 1, 2
+""")
+PREVIEW_SQL = with_readings("""
+, b AS (
+    SELECT date_trunc('hour', timezone('UTC', received_at)) AS batch_start, *,
+           row_number() OVER (PARTITION BY date_trunc('hour', timezone('UTC', received_at)) ORDER BY log_offset) AS position
+    FROM valid_readings WHERE lane = 'late'
+)
+SELECT batch_start, CAST(position AS INTEGER) AS position, log_offset, sender_no, area, value, created_timestamp, event_timestamp
+FROM b WHERE position <= 10
+""")
+INGEST_QUARANTINE_JOB_SQL = with_readings("""
+SELECT log_offset, feed, routing_key, body, timezone('UTC', received_at) AS received_at, reject_reason
+FROM judged_log WHERE reject_reason IS NOT NULL
+""")
+
+
 def reject_summary(spark: SparkSession, source: str) -> DataFrame:
     """Daily count of rejected log rows per feed and reason, with the first offset of each."""
     bad = decode.rejected(judged_log(spark, source))

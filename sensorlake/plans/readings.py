@@ -6,10 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import decode
 from sensorlake.plans.common import judged_log
+from sensorlake.plans.oracle import with_readings
 from sensorlake.session import use_utc
 from sensorlake.sources import tables
 
 
+# Decoding projections over the judged log (DuckDB).
+DECODE_ONTIME_SQL = with_readings(
+    "SELECT log_offset, sensor_type, sender_no, value, created_timestamp FROM valid_readings WHERE lane = 'ontime'"
+)
+DECODE_FULL_SQL = with_readings(
+    "SELECT log_offset, lane, sensor_type, sender_no, area, value, created_timestamp, event_timestamp FROM valid_readings"
+)
+DECODE_POINT_SQL = with_readings(
+    "SELECT log_offset, {'sender_no': sender_no, 'type': sensor_type} AS metadata, event_timestamp AS timestamp, value "
+    "FROM valid_readings"
+)
+SENDER_VALUES_SQL = with_readings(
+    "SELECT log_offset, sensor_type, sender_no, value FROM valid_readings WHERE lane = 'ontime'"
+)
+EXTRACT_VALUE_SQL = with_readings("""
+SELECT log_offset, CASE WHEN NOT isnan(value_d) AND NOT isinf(value_d) THEN value_d END AS value
+FROM parsed WHERE obj_ok
+""")
+EXTRACT_FIELDS_SQL = with_readings("""
+SELECT log_offset,
+       CASE WHEN NOT isnan(value_d) AND NOT isinf(value_d) THEN value_d END AS value,
+       CASE WHEN NOT isnan(sender_d) AND NOT isinf(sender_d) AND trunc(sender_d) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(trunc(sender_d) AS INTEGER) END AS sender_no,
+       CASE WHEN json_type(c_arr) = 'ARRAY' AND coalesce(list_bool_and(list_transform(range(CAST(json_array_length(c_arr) AS BIGINT)),
+                 lambda i: json_type(c_arr, '$[' || i || ']') IN ('BIGINT', 'UBIGINT'))), true)
+            THEN CAST(c_arr AS INTEGER[]) END AS created_timestamp,
+       CASE WHEN json_type(e_arr) = 'ARRAY' AND coalesce(list_bool_and(list_transform(range(CAST(json_array_length(e_arr) AS BIGINT)),
+                 lambda i: json_type(e_arr, '$[' || i || ']') IN ('BIGINT', 'UBIGINT'))), true)
+            THEN CAST(e_arr AS INTEGER[]) END AS event_timestamp
+FROM parsed WHERE obj_ok
+""")
+TIME_PARTS_TO_TIMESTAMP_SQL = with_readings(
+    "SELECT log_offset, c_wall AS created_wall, e_wall AS event_wall FROM timed WHERE obj_ok"
+)
+TIME_PARTS_TO_ISO_SQL = with_readings("""
+SELECT log_offset, strftime(created_timestamp, '%Y-%m-%dT%H:%M:%S+0000') AS created_iso,
+       strftime(event_timestamp, '%Y-%m-%dT%H:%M:%S+0000') AS event_iso
+FROM valid_readings
+""")
+
+
 def validate_readings(spark: SparkSession, source: str) -> DataFrame:
     """Every log row decoded into a typed reading, or the reason it is rejected."""
     return decode.validate_readings(judged_log(spark, source))

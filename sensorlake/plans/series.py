@@ -13,6 +13,50 @@ from sensorlake.session import store_dir, use_utc
 from sensorlake.sources import store, tables
 
 
+# Stored-series queries (DuckDB).
+SERIES_HOURS_SQL = """
+WITH p AS (
+    SELECT DISTINCT metadata.sender_no AS sender_no, metadata.type AS type, timezone('UTC', "timestamp") AS ts,
+           regexp_extract(collection, '^(.*)(Max|Min|Sum|Avg)$', 2) AS stat, value
+    FROM series_points
+    WHERE metadata IS NOT NULL AND regexp_extract(collection, '^(.*)(Max|Min|Sum|Avg)$', 1) = metadata.type
+      AND regexp_full_match(collection, '^(.*)(Max|Min|Sum|Avg)$')
+), h AS (
+    SELECT sender_no, type, ts, count(*) AS n_points,
+           count(*) FILTER (WHERE stat = 'Max') AS n_max, max(value) FILTER (WHERE stat = 'Max') AS max_v,
+           count(*) FILTER (WHERE stat = 'Min') AS n_min, max(value) FILTER (WHERE stat = 'Min') AS min_v,
+           count(*) FILTER (WHERE stat = 'Sum') AS n_sum, max(value) FILTER (WHERE stat = 'Sum') AS sum_v,
+           count(*) FILTER (WHERE stat = 'Avg') AS n_avg, max(value) FILTER (WHERE stat = 'Avg') AS avg_v
+    FROM p GROUP BY 1, 2, 3
+)
+"""
+STORED_POINT_CONSISTENCY_SQL = SERIES_HOURS_SQL + """
+SELECT sender_no, type, ts AS timestamp, n_points,
+       CASE WHEN n_max = 0 OR n_min = 0 OR n_sum = 0 OR n_avg = 0 THEN 'missing'
+            WHEN n_max > 1 OR n_min > 1 OR n_sum > 1 OR n_avg > 1 THEN 'conflict'
+            WHEN NOT (min_v <= avg_v AND avg_v <= max_v) THEN 'disorder' ELSE 'ok' END AS status
+FROM h
+"""
+DAILY_FROM_POINTS_SQL = SERIES_HOURS_SQL + """
+, u AS (
+    SELECT *, CAST(ts - INTERVAL 1 HOUR AS DATE) AS day, CAST(round(sum_v / avg_v) AS BIGINT) AS cnt
+    FROM h WHERE n_max = 1 AND n_min = 1 AND n_sum = 1 AND n_avg = 1 AND avg_v != 0
+)
+SELECT sender_no, type, day, max(max_v) AS max_value, min(min_v) AS min_value, sum(sum_v) AS sum_value,
+       sum(sum_v) / sum(cnt) AS avg_value, sum(cnt) AS n, count(*) AS hours
+FROM u GROUP BY 1, 2, 3
+"""
+DASHBOARD_SERIES_READ_SQL = """
+SELECT doc_id, timezone('UTC', "timestamp") AS timestamp, value FROM series_points
+WHERE collection = 'tempAvg' AND metadata.sender_no = 0 AND metadata.type = 'temp'
+ORDER BY "timestamp", doc_id
+"""
+SERIES_POINT_DEDUP_SQL = """
+SELECT min(doc_id) AS doc_id, collection, metadata, timezone('UTC', "timestamp") AS timestamp, value
+FROM series_points GROUP BY collection, metadata, "timestamp", value
+"""
+
+
 def daily_from_points(spark: SparkSession, source: str) -> DataFrame:
     """Stored hourly points rolled up to daily statistics per series."""
     use_utc(spark)

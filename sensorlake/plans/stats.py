@@ -8,16 +8,118 @@ from pyspark.sql import functions as F
 from sensorlake.functions import timecols
 from sensorlake.operators import aggregate, dedup, gaps
 from sensorlake.plans.common import ontime_readings, readings
+from sensorlake.plans.oracle import with_readings
 
-# Hourly statistics per sender and type over valid on-time readings, stated in
-# DuckDB SQL over the view ``valid_readings``.
-HOURLY_SENSOR_STATS_SQL = """
+# Hourly statistics per sender and type over valid on-time readings (DuckDB).
+HOURLY_SENSOR_STATS_SQL = with_readings("""
 SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS window_start,
        max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
        sum(value) / count(*) AS avg_value, count(*) AS n
 FROM valid_readings WHERE lane = 'ontime'
 GROUP BY 1, 2, 3
-"""
+""")
+
+# One statistic of the hourly table (DuckDB).
+SENSOR_STAT_SQL = with_readings("""
+SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS window_start, {expr} AS {name}
+FROM valid_readings WHERE lane = 'ontime'
+GROUP BY 1, 2, 3
+""")
+SENSOR_MAX_SQL = SENSOR_STAT_SQL.format(expr="max(value)", name="max_value")
+SENSOR_MIN_SQL = SENSOR_STAT_SQL.format(expr="min(value)", name="min_value")
+SENSOR_SUM_SQL = SENSOR_STAT_SQL.format(expr="sum(value)", name="sum_value")
+SENSOR_COUNT_SQL = SENSOR_STAT_SQL.format(expr="count(*)", name="n")
+SENSOR_AVG_SQL = SENSOR_STAT_SQL.format(expr="sum(value) / count(*)", name="avg_value")
+
+# Hourly statistics per physical sensor, areas apart (DuckDB).
+AREA_HOURLY_STATS_SQL = with_readings("""
+SELECT area, sender_no, sensor_type, date_trunc('hour', created_timestamp) AS window_start,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n
+FROM valid_readings WHERE lane = 'ontime'
+GROUP BY 1, 2, 3, 4
+""")
+
+# Hourly statistics per area and type with distinct senders (DuckDB).
+TYPE_HOURLY_STATS_SQL = with_readings("""
+SELECT area, sensor_type, date_trunc('hour', created_timestamp) AS window_start,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n, count(DISTINCT sender_no) AS n_senders
+FROM valid_readings WHERE lane = 'ontime'
+GROUP BY 1, 2, 3
+""")
+
+# Hourly statistics with copies of a message counted once (DuckDB).
+EXACTLY_ONCE_HOURLY_STATS_SQL = with_readings("""
+, firsts AS (
+    SELECT * FROM valid_readings
+    QUALIFY row_number() OVER (PARTITION BY routing_key, body ORDER BY log_offset) = 1
+)
+SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS window_start,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n
+FROM firsts WHERE lane = 'ontime'
+GROUP BY 1, 2, 3
+""")
+
+# Statistics per arrival hour (DuckDB).
+ARRIVAL_BATCH_JOB_SQL = with_readings("""
+SELECT date_trunc('hour', timezone('UTC', received_at)) + INTERVAL 1 HOUR AS batch_end, sender_no, sensor_type,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n
+FROM valid_readings WHERE lane = 'ontime'
+GROUP BY 1, 2, 3
+""")
+
+# One-hour windows sliding every fifteen minutes (DuckDB).
+SLIDING_WINDOW_STATS_SQL = with_readings("""
+, expanded AS (
+    SELECT r.*, time_bucket(INTERVAL 15 MINUTE, created_timestamp) - INTERVAL 15 MINUTE * k AS window_start
+    FROM valid_readings r, range(4) t(k) WHERE lane = 'ontime'
+)
+SELECT sender_no, sensor_type, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       max(value) AS max_value, min(value) AS min_value, sum(value) AS sum_value,
+       sum(value) / count(*) AS avg_value, count(*) AS n
+FROM expanded GROUP BY 1, 2, 3, 4
+""")
+
+# Hourly statistics as points, one per statistic, stamped with the hour's end (DuckDB).
+TO_POINTS_SQL = with_readings("""
+, h AS (
+    SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS ws,
+           max(value) AS mx, min(value) AS mn, sum(value) AS sm, sum(value) / count(*) AS av
+    FROM valid_readings WHERE lane = 'ontime' GROUP BY 1, 2, 3
+)
+SELECT sensor_type || s.stat AS collection, {'sender_no': sender_no, 'type': sensor_type} AS metadata,
+       ws + INTERVAL 1 HOUR AS timestamp,
+       CASE s.stat WHEN 'Max' THEN mx WHEN 'Min' THEN mn WHEN 'Sum' THEN sm ELSE av END AS value
+FROM h, (VALUES ('Max'), ('Min'), ('Sum'), ('Avg')) s(stat)
+""")
+
+# Hourly averages with empty hours interpolated (DuckDB).
+HOURLY_GAP_FILL_SQL = with_readings("""
+, h AS (
+    SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS ws, sum(value) / count(*) AS av
+    FROM valid_readings WHERE lane = 'ontime' GROUP BY 1, 2, 3
+), span AS (
+    SELECT sender_no, sensor_type, min(ws) AS lo, max(ws) AS hi FROM h GROUP BY 1, 2
+), hours AS (
+    SELECT sender_no, sensor_type, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ws FROM span
+), joined AS (
+    SELECT x.sender_no, x.sensor_type, x.ws, h.av,
+           last_value(CASE WHEN h.av IS NOT NULL THEN x.ws END IGNORE NULLS) OVER w1 AS t0,
+           last_value(h.av IGNORE NULLS) OVER w1 AS v0,
+           first_value(CASE WHEN h.av IS NOT NULL THEN x.ws END IGNORE NULLS) OVER w2 AS t1,
+           first_value(h.av IGNORE NULLS) OVER w2 AS v1
+    FROM hours x LEFT JOIN h USING (sender_no, sensor_type, ws)
+    WINDOW w1 AS (PARTITION BY x.sender_no, x.sensor_type ORDER BY x.ws ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w2 AS (PARTITION BY x.sender_no, x.sensor_type ORDER BY x.ws ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT sender_no, sensor_type, ws AS window_start,
+       coalesce(av, v0 + (v1 - v0) * epoch(ws - t0) / epoch(t1 - t0)) AS avg_value,
+       av IS NULL AS filled
+FROM joined
+""")
 
 
 def hourly_sensor_stats(spark: SparkSession, source: str) -> DataFrame:

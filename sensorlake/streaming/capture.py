@@ -16,11 +16,35 @@ from sensorlake.functions import timecols, wire
 from sensorlake.operators import decode
 from sensorlake.sources import store, tables
 from sensorlake.streaming import runner
+from sensorlake.plans.oracle import with_readings
 
 QUARANTINE_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at", "reject_reason")
 METADATA = T.StructType([T.StructField("sender_no", T.IntegerType()), T.StructField("type", T.StringType())])
 
 
+# The streams' final output over the whole log (DuckDB).
+LATE_CAPTURE_JOB_SQL = with_readings("""
+SELECT log_offset, 'late' || upper(sensor_type[1]) || sensor_type[2:] AS collection, sender_no, area, value,
+       event_timestamp, created_timestamp
+FROM valid_readings WHERE lane = 'late'
+""")
+RAW_ARCHIVE_JOB_SQL = with_readings("""
+SELECT log_offset, 'rawPoints' AS collection, {'sender_no': sender_no, 'type': sensor_type} AS metadata,
+       event_timestamp AS timestamp, value
+FROM valid_readings
+""")
+STREAM_RANGE_ALERTS_SQL = with_readings("""
+, r AS (
+    SELECT *, CASE sensor_type WHEN 'temp' THEN 18.3 WHEN 'hum' THEN 0.37 WHEN 'ups' THEN 0.82 ELSE 0 END AS lo,
+              CASE sensor_type WHEN 'temp' THEN 29.4 WHEN 'hum' THEN 0.62 WHEN 'ups' THEN 1.0 ELSE 115 END AS hi
+    FROM valid_readings
+)
+SELECT log_offset, area, sender_no, sensor_type, value, created_timestamp,
+       CASE WHEN value < lo THEN 'low' ELSE 'high' END AS direction
+FROM r WHERE value < lo OR value > hi
+""")
+
+
 def _judged(spark: SparkSession, source: str) -> DataFrame:
     return decode.judge_messages(runner.log_stream(spark, source), tables.feed_config(spark, source))
 

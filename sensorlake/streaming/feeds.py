@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorlake import schemas
 from sensorlake.operators import routing
+from sensorlake.plans.feeds import TOPIC_ROUTES_SQL
 from sensorlake.sources import store, tables
 from sensorlake.streaming import runner
 
@@ -34,6 +35,22 @@ QUEUE_SCHEMA = T.StructType(
 LOG_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at")
 
 
+# The streams' final output over the whole log (DuckDB).
+READ_LINES_SQL = """
+SELECT log_offset, routing_key, body AS line, timezone('UTC', received_at) AS received_at
+FROM wire_messages WHERE feed = 'relay-a'
+"""
+READ_QUEUE_SQL = TOPIC_ROUTES_SQL + """
+SELECT log_offset, routing_key, body, timezone('UTC', received_at) AS received_at
+FROM deliveries WHERE queue = 'ontime_temperature'
+"""
+STREAM_DEDUP_REDELIVERIES_SQL = """
+SELECT log_offset, feed, routing_key, body, timezone('UTC', received_at) AS received_at
+FROM wire_messages
+QUALIFY row_number() OVER (PARTITION BY routing_key, body ORDER BY log_offset) = 1
+"""
+
+
 def read_lines(spark: SparkSession, source: str, feed: str = "relay-a") -> DataFrame:
     """Relayed text lines of one feed as a stream, tagged with their routing key.
 
