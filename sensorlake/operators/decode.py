@@ -34,6 +34,11 @@ MESSAGE_COLUMNS = ("log_offset", "feed", "exchange", "routing_key", "body", "rec
 DECODED_COLUMNS = ("lane", "sensor_type", "sender_no", "area", "value", "created_timestamp", "event_timestamp")
 
 
+def lane_keys(lane: str, types: Sequence[str] = config.SENSOR_TYPES) -> list[str]:
+    """The routing keys that can carry a valid reading of ``lane``."""
+    return [f"{lane}.{t}" for t in types]
+
+
 def zone_lookup(feed_config: DataFrame, areas: Sequence[str] | None = config.AREAS) -> DataFrame:
     """One row per configured area: ``_zone_area``, ``_zone``.
 

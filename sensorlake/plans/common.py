@@ -17,6 +17,20 @@ def judged_log(spark: SparkSession, source: str) -> DataFrame:
     return decode.judge_messages(tables.wire_messages(spark, source), tables.feed_config(spark, source))
 
 
+def lane_readings(spark: SparkSession, source: str, lane: str) -> DataFrame:
+    """Valid readings of one lane.
+
+    Only the exact keys ``<lane>.<type>`` can give a valid reading of the
+    lane, so the log is filtered on them at the parquet scan and no other row
+    is decoded.
+    """
+    use_utc(spark)
+    checkpoint_root(spark)
+    log = tables.wire_messages(spark, source).where(F.col("routing_key").isin(decode.lane_keys(lane)))
+    judged = decode.judge_messages(log, tables.feed_config(spark, source))
+    return decode.valid(judged).where(F.col("lane") == lane)
+
+
 def readings(spark: SparkSession, source: str) -> DataFrame:
     """Valid readings of both lanes, with the message columns kept."""
     return decode.valid(judged_log(spark, source))
@@ -24,4 +38,9 @@ def readings(spark: SparkSession, source: str) -> DataFrame:
 
 def ontime_readings(spark: SparkSession, source: str) -> DataFrame:
     """Valid on-time readings; late-lane rows never reach an aggregate."""
-    return readings(spark, source).where(F.col("lane") == "ontime")
+    return lane_readings(spark, source, "ontime")
+
+
+def late_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Valid late-lane readings."""
+    return lane_readings(spark, source, "late")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import timecols
 from sensorlake.operators import decode, distribution
-from sensorlake.plans.common import judged_log, readings
+from sensorlake.plans.common import judged_log, late_readings
 from sensorlake.plans.oracle import with_readings
 from sensorlake.session import store_dir
 from sensorlake.sources import store
@@ -100,7 +100,7 @@ def feed_health(spark: SparkSession, source: str) -> DataFrame:
 
 def late_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     """How late late-lane readings are, per area and type, with an exact lower median."""
-    late = readings(spark, source).where(F.col("lane") == "late")
+    late = late_readings(spark, source)
     late = late.select(
         "area", "sensor_type", timecols.seconds_between(F.col("event_timestamp"), F.col("created_timestamp")).alias("d")
     )
@@ -124,7 +124,7 @@ def preview(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     The row-number filter lets Spark cut each batch to ``n`` rows per task
     before the shuffle, so a crowded hour never moves whole.
     """
-    late = readings(spark, source).where(F.col("lane") == "late")
+    late = late_readings(spark, source)
     late = late.withColumn("batch_start", timecols.utc_hour(F.col("received_at")))
     w = Window.partitionBy("batch_start").orderBy("log_offset")
     ranked = late.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)

@@ -97,9 +97,15 @@ def late_rows(judged: DataFrame) -> DataFrame:
 
 
 def late_capture_job(spark: SparkSession, source: str) -> DataFrame:
-    """Keep every valid late reading, stored by collection and date; return the store."""
+    """Keep every valid late reading, stored by collection and date; return the store.
+
+    The kept rows come from the late keys only (filtered before decoding);
+    the quarantine judges every row.
+    """
     judged = _judged(spark, source)
-    path = _run(spark, source, "late", late_rows(judged), judged, ("collection", "date"))
+    late_log = runner.log_stream(spark, source).where(F.col("routing_key").isin(decode.lane_keys("late")))
+    late_judged = decode.judge_messages(late_log, tables.feed_config(spark, source))
+    path = _run(spark, source, "late", late_rows(late_judged), judged, ("collection", "date"))
     out = store.read(spark, path, schema=LATE_SCHEMA)
     return out.select("log_offset", "collection", "sender_no", "area", "value", "event_timestamp", "created_timestamp")
 

@@ -86,9 +86,11 @@ def ontime_hourly_job(
     """
     feed_config = tables.feed_config(spark, source)
     judged = decode.judge_messages(runner.log_stream(spark, source), feed_config)
+    ontime_log = runner.log_stream(spark, source).where(F.col("routing_key").isin(decode.lane_keys("ontime")))
+    ontime_judged = decode.judge_messages(ontime_log, feed_config)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)
     heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)
-    ontime = decode.valid(judged).where(F.col("lane") == "ontime").select(*HEARTBEAT.fieldNames())
+    ontime = decode.valid(ontime_judged).where(F.col("lane") == "ontime").select(*HEARTBEAT.fieldNames())
     points = hourly_points(ontime.unionByName(heartbeats), delay)
 
     points_path = runner.job_dir(spark, source, "ontime", "points")
