@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import timecols
 from sensorlake.operators import decode, distribution
-from sensorlake.plans.common import judged_log, late_readings
+from sensorlake.plans.common import judged_log, late_readings, readings
 from sensorlake.plans.oracle import with_readings
 from sensorlake.session import store_dir
 from sensorlake.sources import store
@@ -57,6 +57,27 @@ FROM judged_log WHERE reject_reason IS NOT NULL
 """)
 
 
+# Share of valid readings on the late lane per area, type and arrival hour (DuckDB).
+HOURLY_LATENESS_SHARE_SQL = with_readings("""
+SELECT area, sensor_type, date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*) AS n,
+       count(*) FILTER (WHERE lane = 'late') AS n_late, count(*) FILTER (WHERE lane = 'late') / count(*) AS late_share
+FROM valid_readings GROUP BY 1, 2, 3
+""")
+
+
+def hourly_lateness_share(spark: SparkSession, source: str) -> DataFrame:
+    """Share of valid readings that arrive on the late lane, per area, type and arrival hour.
+
+    A rising share points at producers that buffer readings, for example
+    after losing their connection.
+    """
+    df = readings(spark, source).withColumn("hour_start", timecols.utc_hour(F.col("received_at")))
+    out = df.groupBy("area", "sensor_type", "hour_start").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("lane") == "late", 1)).alias("n_late")
+    )
+    return out.withColumn("late_share", F.col("n_late") / F.col("n"))
+
+
 def reject_summary(spark: SparkSession, source: str) -> DataFrame:
     """Daily count of rejected log rows per feed and reason, with the first offset of each."""
     bad = decode.rejected(judged_log(spark, source))
