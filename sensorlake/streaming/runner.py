@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake import schemas
+from sensorlake.sources import streams
 from sensorlake.session import store_dir, use_utc
 
 
@@ -18,10 +18,7 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     read once, which the checkpoint records.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.WIRE_MESSAGES).option("pathGlobFilter", "wire_messages.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return streams.message_log(spark, source, "wire_messages.parquet", max_files_per_trigger)
 
 
 def job_dir(spark: SparkSession, source: str, job: str, *parts: str) -> str:
