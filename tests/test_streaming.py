@@ -83,3 +83,13 @@ def test_last_value_merge_keeps_newer(spark):
     older_late = spark.createDataFrame([("A", 0, "temp", 9.0, dt.datetime(2025, 1, 1, 9), "late", 7, 1)], cols)
     merged = last_value.merge(current, older_late).first()
     assert (merged.value, merged.log_offset, merged.n_seen) == (1.0, 5, 4)
+
+
+def test_per_trigger_stats_equal_arrival_batches(spark, small):
+    from sensorlake.streaming import arrival
+
+    streamed = arrival.stream_batch_stats(spark, small)
+    batch = stats.arrival_batch_job(spark, small)
+    key = ["batch_end", "sender_no", "sensor_type"]
+    assert streamed.select(*key, "n", "max_value").exceptAll(batch.select(*key, "n", "max_value")).count() == 0
+    assert streamed.count() == batch.count()
