@@ -57,6 +57,19 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return reader.parquet(path)
 
 
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (on any file system Spark can reach)."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at ``path``."""
     jvm = spark.sparkContext._jvm

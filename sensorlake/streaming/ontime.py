@@ -77,16 +77,18 @@ def ontime_hourly_job(
     source: str,
     delay: str = config.ONTIME_WATERMARK,
     flush: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the on-time job over the log of ``source``; return the stored points.
 
     With ``flush`` the run ends by closing every open window, which declares
     the input complete.  The number of rows dropped behind the watermark is
-    stored beside the points.
+    stored beside the points.  ``max_files_per_trigger`` caps the log files
+    read per micro-batch.
     """
     feed_config = tables.feed_config(spark, source)
-    judged = decode.judge_messages(runner.log_stream(spark, source), feed_config)
-    ontime_log = runner.log_stream(spark, source).where(F.col("routing_key").isin(decode.lane_keys("ontime")))
+    judged = decode.judge_messages(runner.log_stream(spark, source, max_files_per_trigger), feed_config)
+    ontime_log = runner.log_stream(spark, source, max_files_per_trigger).where(F.col("routing_key").isin(decode.lane_keys("ontime")))
     ontime_judged = decode.judge_messages(ontime_log, feed_config)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)
     heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.sources import streams
+from sensorlake.sources import store, streams
 from sensorlake.session import store_dir, use_utc
 
 
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log of ``source`` as a stream, read with its declared schema.
 
-    New parquet files of the log are picked up as they arrive; each file is
-    read once, which the checkpoint records.
+    The log is ``<source>/wire_messages.parquet``: either one file or a folder
+    that grows by new part files.  New files are picked up as they arrive;
+    each file is read once, which the checkpoint records.
     """
     use_utc(spark)
+    log = os.path.join(source, "wire_messages.parquet")
+    if store.is_folder(spark, log):
+        return streams.message_log(spark, log, max_files_per_trigger=max_files_per_trigger)
     return streams.message_log(spark, source, "wire_messages.parquet", max_files_per_trigger)
 
 
@@ -73,8 +78,6 @@ def dropped_by_watermark(progress: list[dict]) -> int:
 
 def ensure_table(spark: SparkSession, path: str, schema) -> str:
     """Create an empty parquet table at ``path`` if none exists, so a stream can watch it."""
-    from sensorlake.sources import store
-
     if not store.exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return path

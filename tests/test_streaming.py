@@ -93,3 +93,67 @@ def test_per_trigger_stats_equal_arrival_batches(spark, small):
     key = ["batch_end", "sender_no", "sensor_type"]
     assert streamed.select(*key, "n", "max_value").exceptAll(batch.select(*key, "n", "max_value")).count() == 0
     assert streamed.count() == batch.count()
+
+
+def _write_log_file(spark, folder, name, rows, mtime):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([("log_offset", pa.int64()), ("feed", pa.string()), ("exchange", pa.string()),
+                        ("routing_key", pa.string()), ("body", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
+    path = os.path.join(folder, name)
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_watermark_drops_a_row_behind_it(spark, small):
+    import datetime as dt
+    import os
+    import shutil
+    import tempfile
+
+    from sensorlake.streaming import runner
+
+    root = tempfile.mkdtemp(prefix="wm-")
+    shutil.copy(os.path.join(small, "feed_config.parquet"), root)
+    log = os.path.join(root, "wire_messages.parquet")
+    os.makedirs(log)
+    # Made-up readings of one sensor, one file per trigger, measured at these times.
+    times = [(0, 10), (5, 10), (6, 10), (0, 20)]
+    for i, (h, m) in enumerate(times):
+        t = [2025, 2, 3, h, m, 0, 0, 34, 0]
+        body = '{"sender_no":1,"area":"A","value":%d.0,"created_timestamp":%s,"event_timestamp":%s}' % (i, t, t)
+        row = {"log_offset": i, "feed": "relay-a", "exchange": "all_sensors", "routing_key": "ontime.temp",
+               "body": body.replace(" ", ""), "received_at": dt.datetime(2025, 2, 3, 7, i, tzinfo=dt.timezone.utc)}
+        _write_log_file(spark, log, f"part-{i}.parquet", [row], 1_700_000_000 + 10 * i)
+    out = ontime.ontime_hourly_job(spark, root, delay="1 hour", flush=False, max_files_per_trigger=1)
+    points = {(r.collection, r.timestamp): r.value for r in out.collect()}
+    assert points == {("tempMax", dt.datetime(2025, 2, 3, 1)): 0.0, ("tempMin", dt.datetime(2025, 2, 3, 1)): 0.0,
+                      ("tempSum", dt.datetime(2025, 2, 3, 1)): 0.0, ("tempAvg", dt.datetime(2025, 2, 3, 1)): 0.0}
+    report = spark.read.parquet(runner.job_dir(spark, root, "ontime", "report"))
+    assert report.agg({"rows_dropped_by_watermark": "sum"}).first()[0] == 1
+
+
+def test_restart_resumes_after_new_files(spark, small):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from sensorlake.streaming import feeds as sf
+
+    root = tempfile.mkdtemp(prefix="restart-")
+    shutil.copy(os.path.join(small, "feed_config.parquet"), root)
+    log = os.path.join(root, "wire_messages.parquet")
+    os.makedirs(log)
+    rows = pq.read_table(os.path.join(small, "wire_messages.parquet")).to_pylist()
+    half = len(rows) // 2
+    _write_log_file(spark, log, "part-0.parquet", rows[:half], 1_700_000_000)
+    first = sf.read_lines(spark, root).count()
+    _write_log_file(spark, log, "part-1.parquet", rows[half:], 1_700_000_100)
+    second = sf.read_lines(spark, root).count()
+    assert first == sum(r["feed"] == "relay-a" for r in rows[:half])
+    assert second == sum(r["feed"] == "relay-a" for r in rows)
