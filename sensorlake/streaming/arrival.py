@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.functions import timecols
-from sensorlake.operators import aggregate, decode
+from sensorlake.operators import aggregate
 from sensorlake.session import checkpoint_root
-from sensorlake.sources import store, tables
-from sensorlake.streaming import runner
+from sensorlake.sources import store
+from sensorlake.streaming import ingest, runner
 
 OUT = T.StructType(
     [
@@ -56,8 +56,8 @@ def stream_batch_stats(spark: SparkSession, source: str, batch: str = "1 hour",
     """
     checkpoint_root(spark)
     seconds = timecols.duration_seconds(batch)
-    log = runner.log_stream(spark, source).where(F.col("routing_key").isin(decode.lane_keys("ontime")))
-    readings = decode.valid(decode.judge_messages(log, tables.feed_config(spark, source))).where(F.col("lane") == "ontime")
+    ingest.ingest(spark, source)
+    readings = ingest.judged_stream(spark, source, ("ontime",))
     path = runner.job_dir(spark, source, "arrival_batches", "out")
 
     def write(df: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 """Stateless streaming jobs: late capture, raw archive and range alerts.
 
-Each judges the log as it streams in and appends the rows it keeps to an
-exactly-once file sink; rejected rows go to the job's quarantine.  None of
+Each streams the readings it needs from the judged log (see ``ingest``) and
+appends the rows it keeps to an exactly-once file sink; rejected rows stay in
+the ingest's quarantine.  None of
 them holds state or a watermark, so nothing is ever dropped for lateness.
 """
 
@@ -14,11 +15,10 @@ from pyspark.sql import types as T
 from sensorlake import config
 from sensorlake.functions import timecols, wire
 from sensorlake.operators import decode
-from sensorlake.sources import store, tables
-from sensorlake.streaming import runner
+from sensorlake.sources import store
+from sensorlake.streaming import ingest, runner
 from sensorlake.plans.oracle import with_readings
 
-QUARANTINE_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at", "reject_reason")
 METADATA = T.StructType([T.StructField("sender_no", T.IntegerType()), T.StructField("type", T.StringType())])
 
 
@@ -45,21 +45,16 @@ FROM r WHERE value < lo OR value > hi
 """)
 
 
-def _judged(spark: SparkSession, source: str) -> DataFrame:
-    return decode.judge_messages(runner.log_stream(spark, source), tables.feed_config(spark, source))
+def _kept(spark: SparkSession, source: str, outcomes: tuple[str, ...]) -> DataFrame:
+    """Valid readings of the given lanes, streamed from the judged log (brought up to date first)."""
+    ingest.ingest(spark, source)
+    return ingest.judged_stream(spark, source, outcomes)
 
 
-def _run(spark: SparkSession, source: str, job: str, kept: DataFrame, judged: DataFrame, partition_by=()) -> str:
-    """Run the kept rows and the quarantine to the end of the log; return the kept rows' path."""
+def _run(spark: SparkSession, source: str, job: str, kept: DataFrame, partition_by=()) -> str:
+    """Run the kept rows to the end of the judged log; return their path."""
     path = runner.job_dir(spark, source, job, "out")
-    runner.run_to_end(
-        runner.file_sink(kept, path, runner.job_dir(spark, source, job, "_out_ck"), partition_by),
-        runner.file_sink(
-            decode.rejected(judged).select(*QUARANTINE_COLUMNS),
-            runner.job_dir(spark, source, job, "quarantine"),
-            runner.job_dir(spark, source, job, "_quarantine_ck"),
-        ),
-    )
+    runner.run_to_end(runner.file_sink(kept, path, runner.job_dir(spark, source, job, "_out_ck"), partition_by))
     return path
 
 
@@ -99,13 +94,9 @@ def late_rows(judged: DataFrame) -> DataFrame:
 def late_capture_job(spark: SparkSession, source: str) -> DataFrame:
     """Keep every valid late reading, stored by collection and date; return the store.
 
-    The kept rows come from the late keys only (filtered before decoding);
-    the quarantine judges every row.
+    Rejected rows stay in the ingest's quarantine partitions.
     """
-    judged = _judged(spark, source)
-    late_log = runner.log_stream(spark, source).where(F.col("routing_key").isin(decode.lane_keys("late")))
-    late_judged = decode.judge_messages(late_log, tables.feed_config(spark, source))
-    path = _run(spark, source, "late", late_rows(late_judged), judged, ("collection", "date"))
+    path = _run(spark, source, "late", late_rows(_kept(spark, source, ("late",))), ("collection", "date"))
     out = store.read(spark, path, schema=LATE_SCHEMA)
     return out.select("log_offset", "collection", "sender_no", "area", "value", "event_timestamp", "created_timestamp")
 
@@ -137,8 +128,8 @@ def raw_points(judged: DataFrame, collection: str) -> DataFrame:
 
 def raw_archive_job(spark: SparkSession, source: str, collection: str = config.RAW_COLLECTION) -> DataFrame:
     """Archive every valid reading as a point in ``collection``; return the archive."""
-    judged = _judged(spark, source)
-    path = _run(spark, source, f"raw_{collection}", raw_points(judged, collection), judged, ("collection", "date"))
+    kept = _kept(spark, source, ("ontime", "late"))
+    path = _run(spark, source, f"raw_{collection}", raw_points(kept, collection), ("collection", "date"))
     out = store.read(spark, path, schema=RAW_SCHEMA)
     return out.select("log_offset", "collection", "metadata", "timestamp", "value")
 
@@ -177,6 +168,5 @@ ALERT_SCHEMA = T.StructType(
 
 def stream_range_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Stream alerts for readings outside their type's expected range; return the alerts."""
-    judged = _judged(spark, source)
-    path = _run(spark, source, "alerts", range_alerts(judged), judged)
+    path = _run(spark, source, "alerts", range_alerts(_kept(spark, source, ("ontime", "late"))))
     return store.read(spark, path, schema=ALERT_SCHEMA)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.operators import decode
 from sensorlake.session import checkpoint_root
-from sensorlake.sources import store, tables
-from sensorlake.streaming import runner
+from sensorlake.sources import store
+from sensorlake.streaming import ingest, runner
 
 SENSOR = ["area", "sender_no", "sensor_type"]
 TABLE = T.StructType(
@@ -70,8 +69,10 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 def sensor_last_value(spark: SparkSession, source: str) -> DataFrame:
     """Stream the log into the keyed last-value table; return its newest snapshot."""
     checkpoint_root(spark)
-    judged = decode.judge_messages(runner.log_stream(spark, source), tables.feed_config(spark, source))
-    valid = decode.valid(judged).select(*SENSOR, "value", "created_timestamp", "lane", "log_offset")
+    ingest.ingest(spark, source)
+    valid = ingest.judged_stream(spark, source, ("ontime", "late")).select(
+        *SENSOR, "value", "created_timestamp", "lane", "log_offset"
+    )
     path = runner.job_dir(spark, source, "last_value", "table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

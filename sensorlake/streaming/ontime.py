@@ -1,7 +1,7 @@
 """The on-time job: hourly statistics per sensor by measurement time, stored as points.
 
-Rows are decoded and judged as they stream in; rejected rows go to a
-quarantine.  Valid on-time readings are grouped into UTC hours of their
+Rows are decoded and judged once by the ingest stream, whose rejected rows
+form the quarantine.  Valid on-time readings are grouped into UTC hours of their
 measurement time per sender and type (areas merged) under a watermark, and
 each closed hour becomes four points (Max, Min, Sum, Avg) appended to a store
 partitioned by collection and date.  Late-lane rows never count.
@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from sensorlake import config
 from sensorlake.functions import timecols
-from sensorlake.operators import aggregate, decode
-from sensorlake.sources import store, tables
-from sensorlake.streaming import runner
+from sensorlake.operators import aggregate
+from sensorlake.sources import store
+from sensorlake.streaming import ingest, runner
 
 HEARTBEAT = T.StructType(
     [
@@ -43,7 +43,6 @@ POINTS = T.StructType(
         T.StructField("date", T.DateType()),
     ]
 )
-QUARANTINE_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at", "reject_reason")
 
 
 def hourly_points(readings: DataFrame, delay: str, duration: str = "1 hour") -> DataFrame:
@@ -86,26 +85,18 @@ def ontime_hourly_job(
     stored beside the points.  ``max_files_per_trigger`` caps the log files
     read per micro-batch.
     """
-    feed_config = tables.feed_config(spark, source)
-    judged = decode.judge_messages(runner.log_stream(spark, source, max_files_per_trigger), feed_config)
-    ontime_log = runner.log_stream(spark, source, max_files_per_trigger).where(F.col("routing_key").isin(decode.lane_keys("ontime")))
-    ontime_judged = decode.judge_messages(ontime_log, feed_config)
+    ingest.ingest(spark, source, max_files_per_trigger)
+    judged = ingest.judged_stream(spark, source, ("ontime",), max_files_per_trigger)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)
     heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)
-    ontime = decode.valid(ontime_judged).where(F.col("lane") == "ontime").select(*HEARTBEAT.fieldNames())
+    ontime = judged.select(*HEARTBEAT.fieldNames())
     points = hourly_points(ontime.unionByName(heartbeats), delay)
 
     points_path = runner.job_dir(spark, source, "ontime", "points")
-    quarantine_path = runner.job_dir(spark, source, "ontime", "quarantine")
 
     def start() -> list:
         return [
             runner.file_sink(points, points_path, runner.job_dir(spark, source, "ontime", "_points_ck"), ("collection", "date")),
-            runner.file_sink(
-                decode.rejected(judged).select(*QUARANTINE_COLUMNS),
-                quarantine_path,
-                runner.job_dir(spark, source, "ontime", "_quarantine_ck"),
-            ),
         ]
 
     progress = runner.run_to_end(*start())
