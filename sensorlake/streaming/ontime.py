@@ -96,7 +96,9 @@ def ontime_hourly_job(
 
     def start() -> list:
         return [
-            runner.file_sink(points, points_path, runner.job_dir(spark, source, "ontime", "_points_ck"), ("collection", "date")),
+            runner.file_sink(
+                points, points_path, runner.job_dir(spark, source, "ontime", "_points_ck"), ("collection", "date"), cluster=True
+            ),
         ]
 
     progress = runner.run_to_end(*start())

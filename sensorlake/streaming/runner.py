@@ -39,13 +39,17 @@ def file_sink(
     output_mode: str = "append",
     name: str | None = None,
     available_now: bool = True,
+    cluster: bool = False,
 ) -> StreamingQuery:
     """Start an exactly-once parquet sink; the sink's log makes replays harmless.
 
-    Rows are shuffled by the partition columns first, so each output folder
-    is written by one task instead of one file per state partition.
+    With ``cluster`` rows are shuffled by the partition columns first, so each
+    output folder is written by one task.  That suits small aggregated
+    outputs only: for row-level outputs it would send a whole partition (a
+    day of the log) to one task, so they are written by the tasks they
+    arrive in.
     """
-    if partition_by:
+    if cluster and partition_by:
         df = df.repartition(*partition_by)
     writer = (
         df.writeStream.format("parquet")
