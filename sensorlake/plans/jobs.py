@@ -12,7 +12,7 @@ from sensorlake.functions import timecols
 from sensorlake.operators import aggregate
 from sensorlake.plans import stats
 from sensorlake.plans.common import readings
-from sensorlake.plans.oracle import with_readings
+from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import checkpoint_root, store_dir, use_utc
 from sensorlake.sources import store
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions import timecols
 from sensorlake.operators import decode, distribution
 from sensorlake.plans.common import judged_log, late_readings, readings
-from sensorlake.plans.oracle import with_readings
+from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import store_dir
 from sensorlake.sources import store
 

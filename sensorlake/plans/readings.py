@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import decode
 from sensorlake.plans.common import judged_log
-from sensorlake.plans.oracle import with_readings
+from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import use_utc
 from sensorlake.sources import tables
 

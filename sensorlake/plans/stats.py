@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions import timecols
 from sensorlake.operators import aggregate, dedup, gaps
 from sensorlake.plans.common import ontime_readings, readings
-from sensorlake.plans.oracle import with_readings
+from sensorlake.plans.judged_sql import with_readings
 
 # Hourly statistics per sender and type over valid on-time readings (DuckDB).
 HOURLY_SENSOR_STATS_SQL = with_readings("""

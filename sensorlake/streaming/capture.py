@@ -17,7 +17,7 @@ from sensorlake.functions import timecols, wire
 from sensorlake.operators import decode
 from sensorlake.sources import store
 from sensorlake.streaming import ingest, runner
-from sensorlake.plans.oracle import with_readings
+from sensorlake.plans.judged_sql import with_readings
 
 METADATA = T.StructType([T.StructField("sender_no", T.IntegerType()), T.StructField("type", T.StringType())])
 

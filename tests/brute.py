@@ -1,7 +1,7 @@
-"""Plain-Python statements of the rules, used as references by the tests.
+"""Plain-Python statements of the rules, giving the tests their expected results.
 
 They read the parquet tables with pyarrow and apply each rule row by row, with
-no Spark involved, so a Spark plan and its reference cannot share a mistake.
+no Spark involved, so a Spark plan and its expected result cannot share a mistake.
 """
 
 from __future__ import annotations

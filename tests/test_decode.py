@@ -1,4 +1,4 @@
-"""The decoder against a row-by-row reference, hand-written cases and edge cases."""
+"""The decoder against the rules applied row by row, hand-written cases and edge cases."""
 
 import datetime as dt
 
@@ -19,7 +19,7 @@ def _key(r):
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_validate_matches_reference(spark, request, folder):
+def test_validate_matches_row_by_row_rules(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = sorted((_key(r.asDict()) for r in readings.validate_readings(spark, path).collect()), key=repr)
     want = sorted((_key(r) for r in brute.judged_log(path)), key=repr)

@@ -1,4 +1,4 @@
-"""Quality reports over the judged log, against the row-by-row reference."""
+"""Quality reports over the judged log, against the rules applied row by row."""
 
 import collections
 import functools

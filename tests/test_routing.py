@@ -28,7 +28,7 @@ def test_topic_patterns(spark, pattern, matches):
     assert sorted(matches) == sorted(k for k in KEYS if brute.topic_match(pattern, k))
 
 
-def _reference_topic(folder):
+def _expected_topic(folder):
     binds = [b for b in brute.table(folder, "bindings") if b["exchange_type"] == "topic"]
     out = collections.Counter()
     for m in brute.table(folder, "wire_messages"):
@@ -42,17 +42,17 @@ def _reference_topic(folder):
 def test_route_topic(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = collections.Counter(tuple(r) for r in feeds.route_topic(spark, path).collect())
-    assert got == _reference_topic(path)
+    assert got == _expected_topic(path)
 
 
 def test_unrouted_and_depth(spark, small):
-    routed_offsets = {k[0] for k in _reference_topic(small)}
+    routed_offsets = {k[0] for k in _expected_topic(small)}
     log = brute.table(small, "wire_messages")
     lost = collections.Counter((m["exchange"], m["routing_key"]) for m in log if m["log_offset"] not in routed_offsets)
     got = {(r.exchange, r.routing_key): r.n_rows for r in feeds.unrouted_messages(spark, small).collect()}
     assert got == dict(lost)
     depth = feeds.queue_hourly_depth(spark, small)
-    assert depth.agg(F.sum("n")).first()[0] == sum(_reference_topic(small).values())
+    assert depth.agg(F.sum("n")).first()[0] == sum(_expected_topic(small).values())
 
 
 def test_direct_and_fanout(spark, small):
@@ -81,4 +81,4 @@ def test_feeds_and_keys(spark, small):
 
 def test_publish_messages_rerun(spark, small):
     first = feeds.publish_messages(spark, small).count()
-    assert feeds.publish_messages(spark, small).count() == first == sum(_reference_topic(small).values())
+    assert feeds.publish_messages(spark, small).count() == first == sum(_expected_topic(small).values())

@@ -16,7 +16,7 @@ def _valid(folder):
     return brute.valid_readings(folder)
 
 
-def _hourly_reference(rows, keys):
+def _hourly_expected(rows, keys):
     groups = collections.defaultdict(list)
     for r in rows:
         groups[tuple(r[k] for k in keys) + (brute.hour(r["created_timestamp"]),)].append(r["value"])
@@ -30,7 +30,7 @@ def _close(a, b):
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_hourly_sensor_stats(spark, request, folder):
     path = request.getfixturevalue(folder)
-    want = _hourly_reference([r for r in _valid(path) if r["lane"] == "ontime"], ["sender_no", "sensor_type"])
+    want = _hourly_expected([r for r in _valid(path) if r["lane"] == "ontime"], ["sender_no", "sensor_type"])
     got = stats.hourly_sensor_stats(spark, path).collect()
     assert len(got) == len(want)
     for r in got:
@@ -74,7 +74,7 @@ def test_exactly_once_and_late_inclusive(spark, small):
     first = {}
     for r in sorted(rows, key=lambda r: r["log_offset"]):
         first.setdefault((r["routing_key"], r["body"]), r)
-    want = _hourly_reference([r for r in first.values() if r["lane"] == "ontime"], ["sender_no", "sensor_type"])
+    want = _hourly_expected([r for r in first.values() if r["lane"] == "ontime"], ["sender_no", "sensor_type"])
     got = stats.exactly_once_hourly_stats(spark, small).collect()
     assert {(r.sender_no, r.sensor_type, r.window_start): r.n for r in got} == {k: v[3] for k, v in want.items()}
     incl = stats.late_inclusive_stats(spark, small)
