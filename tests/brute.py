@@ -6,7 +6,7 @@ no Spark involved, so a Spark plan and its expected result cannot share a mistak
 
 from __future__ import annotations
 
-import ast
+import re
 import datetime as dt
 import json
 import math
@@ -23,15 +23,34 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+_TOKENS = re.compile(r"""("(?:[^"\\]|\\.)*")|('(?:[^'\\]|\\.)*')|([^"']+)""")
+
+
+def _requote(body: str) -> str | None:
+    """JSON text with each single-quoted string rewritten in double quotes, or None if quotes do not pair."""
+    out, pos = [], 0
+    for m in _TOKENS.finditer(body):
+        if m.start() != pos:
+            return None
+        dq, sq, other = m.groups()
+        if sq is not None:
+            inner = sq[1:-1].replace("\\'", "'").replace('"', '\\"')
+            out.append('"' + inner + '"')
+        else:
+            out.append(dq if dq is not None else other)
+        pos = m.end()
+    return "".join(out) if pos == len(body) else None
+
+
 def load_object(body: str):
-    """The body as a dict when it is one JSON object (single quotes accepted), else None."""
+    """The body as a dict when it is one JSON object (single-quoted strings accepted), else None."""
+    text = _requote(body)
+    if text is None:
+        return None
     try:
-        obj = json.loads(body)
-    except Exception:
-        try:
-            obj = ast.literal_eval(body)
-        except Exception:
-            return None
+        obj = json.loads(text)
+    except ValueError:
+        return None
     return obj if isinstance(obj, dict) else None
 
 
