@@ -120,20 +120,25 @@ def feed_health(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    """How late late-lane readings are, per area and type, with an exact lower median."""
+    """How late late-lane readings are, per area and type, with an exact lower median.
+
+    Everything is derived from one histogram of delays per area and type, so
+    the log is decoded once and no group is ever collected.
+    """
     late = late_readings(spark, source)
     late = late.select(
         "area", "sensor_type", timecols.seconds_between(F.col("event_timestamp"), F.col("created_timestamp")).alias("d")
     )
     keys = ["area", "sensor_type"]
-    summary = late.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("d") == 0, 1)).alias("n_zero"),
+    hist = late.groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("_c"))
+    summary = hist.groupBy(*keys).agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.when(F.col("d") == 0, F.col("_c")).otherwise(0)).alias("n_zero"),
         F.min("d").alias("min_delay_s"),
         F.max("d").alias("max_delay_s"),
-        F.avg("d").alias("mean_delay_s"),
+        (F.sum(F.col("d") * F.col("_c")) / F.sum("_c")).alias("mean_delay_s"),
     )
-    median = distribution.lower_median(late, keys, "d", "median_delay_s")
+    median = distribution.lower_median_from_histogram(hist, keys, "d", "_c", "median_delay_s")
     return summary.join(median, keys).select(
         *keys, "n", "n_zero", "min_delay_s", "max_delay_s", "mean_delay_s", "median_delay_s"
     )

@@ -182,9 +182,16 @@ def exactly_once_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
 
     Log rows with equal routing key and body are one message; the copy with the
     smallest log offset counts.  Copies decode identically, so the readings are
-    reduced to one row per message before the hourly aggregation.
+    reduced to one row per message before the hourly aggregation.  Lane and
+    type follow from the routing key, so they join the message key and the
+    reduction keeps only fixed-width columns, which Spark hash-aggregates.
     """
-    once = dedup.first_copies(ontime_readings(spark, source))
+    once = dedup.first_copies(
+        ontime_readings(spark, source).select(
+            "routing_key", "body", "lane", "sensor_type", "log_offset", "sender_no", "value", "created_timestamp"
+        ),
+        key=("routing_key", "body", "lane", "sensor_type"),
+    )
     return aggregate.window_stats(once)
 
 
