@@ -26,8 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     tasks.  A scan with at least one split per core is returned unchanged, so
     large inputs are never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
