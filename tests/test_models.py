@@ -54,3 +54,45 @@ def test_profile_clusters(spark, small):
     rows = out.collect()
     assert len(rows) == out.select("area", "sender_no", "sensor_type").distinct().count()
     assert all(0 <= r.cluster < 3 and len(r.profile) == 24 for r in rows)
+
+
+def test_anomaly_scores_match_clipped_baseline(spark):
+    from tests.test_sensors import _clip
+
+    # Made-up readings of two sensors: a steady one with one spike and a flat one.
+    rng = np.random.default_rng(9)
+    rows = []
+    values = {("A", 1, "temp"): list(rng.normal(20, 1, 200)) + [45.0], ("B", 2, "hum"): [0.5] * 20}
+    offset = 0
+    for key, vs in values.items():
+        for v in vs:
+            rows.append((offset, *key, float(v), dt.datetime(2025, 1, 1)))
+            offset += 1
+    df = spark.createDataFrame(rows, "log_offset long, area string, sender_no int, sensor_type string, value double, created_timestamp timestamp")
+    got = {r.log_offset: r for r in models.score_readings(df).collect()}
+    for key, vs in values.items():
+        mean, std, *_ = _clip(vs)
+        for off, *k, v, _ in (r for r in rows if tuple(r[1:4]) == key):
+            g = got[off]
+            if std > 0:
+                assert abs(g.score - abs(v - mean) / std) < 1e-6
+                assert g.is_anomaly == (abs(v - mean) / std > 3.0)
+            else:
+                assert g.score is None and not g.is_anomaly
+    assert got[200].is_anomaly
+
+
+def test_clusters_separate_distinct_shapes(spark):
+    # Made-up hourly series: sensors 0-2 peak at noon, sensors 3-5 peak at midnight.
+    rows = []
+    for sender in range(6):
+        for h in range(48):
+            ts = dt.datetime(2025, 1, 1) + dt.timedelta(hours=h)
+            phase = 12 if sender < 3 else 0
+            v = float(10.0 + sender + 5.0 * np.cos(2 * np.pi * (ts.hour - phase) / 24))
+            rows.append(("A", sender, "temp", ts, v, v, v, 1))
+    hourly = spark.createDataFrame(rows, "area string, sender_no int, sensor_type string, window_start timestamp, max_value double, min_value double, sum_value double, n long")
+    got = {r.sender_no: r.cluster for r in models.profile_clusters(hourly, k=2, seed=1).collect()}
+    assert got[0] == got[1] == got[2]
+    assert got[3] == got[4] == got[5]
+    assert got[0] != got[3]
