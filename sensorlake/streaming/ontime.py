@@ -58,15 +58,18 @@ def hourly_points(readings: DataFrame, delay: str, duration: str = "1 hour") ->
     return points.withColumn("date", timecols.utc_day(timecols.add_seconds(F.col("timestamp"), shift)))
 
 
-def _heartbeat_time(progress: list[dict], delay: str, duration: str) -> datetime | None:
-    """A measurement time late enough to close every window the runs have seen."""
-    marks = [p.get("eventTime", {}).get("max") for p in progress]
-    marks = [m for m in marks if m]
-    if not marks:
+def _closing_time(spark: SparkSession, source: str, delay: str, duration: str) -> datetime | None:
+    """A measurement time late enough to close every window of the judged log.
+
+    Read once the stream has consumed the log, so no unread row can fall
+    behind the watermark it sets.
+    """
+    judged = store.read(spark, ingest.judged_path(spark, source), schema=ingest.JUDGED)
+    latest = judged.where(F.col("outcome") == "ontime").agg(F.max("created_timestamp")).first()[0]
+    if latest is None:
         return None
-    latest = max(datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
     step = timecols.duration_seconds(duration)
-    epoch = latest.timestamp()
+    epoch = latest.replace(tzinfo=timezone.utc).timestamp()
     window_end = datetime.fromtimestamp(epoch - epoch % step + step, tz=timezone.utc)
     return window_end + timedelta(seconds=timecols.duration_seconds(delay))
 
@@ -93,20 +96,18 @@ def ontime_hourly_job(
     points = hourly_points(ontime.unionByName(heartbeats), delay)
 
     points_path = runner.job_dir(spark, source, "ontime", "points")
+    checkpoint = runner.job_dir(spark, source, "ontime", "_points_ck")
 
-    def start() -> list:
-        return [
-            runner.file_sink(
-                points, points_path, runner.job_dir(spark, source, "ontime", "_points_ck"), ("collection", "date"), cluster=True
-            ),
-        ]
+    def run() -> list[dict]:
+        return runner.run_to_end(runner.file_sink(points, points_path, checkpoint, ("collection", "date"), cluster=True))
 
-    progress = runner.run_to_end(*start())
+    progress = run()
     if flush:
-        beat = _heartbeat_time(progress, delay, "1 hour")
-        if beat is not None:
+        beat = _closing_time(spark, source, delay, "1 hour")
+        last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
+        if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
             spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)
-            progress += runner.run_to_end(*start())
+            progress += run()
     report = spark.createDataFrame(
         [(datetime.now(timezone.utc), runner.dropped_by_watermark(progress))],
         "run_at timestamp, rows_dropped_by_watermark long",

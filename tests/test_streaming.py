@@ -157,3 +157,17 @@ def test_restart_resumes_after_new_files(spark, small):
     second = sf.read_lines(spark, root).count()
     assert first == sum(r["feed"] == "relay-a" for r in rows[:half])
     assert second == sum(r["feed"] == "relay-a" for r in rows)
+
+
+def test_flush_after_an_open_run(spark, small):
+    import os
+    import shutil
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="flush-")
+    for name in ("wire_messages.parquet", "feed_config.parquet"):
+        shutil.copy(os.path.join(small, name), root)
+    batch = stats.to_points(spark, small).count()
+    assert ontime.ontime_hourly_job(spark, root, flush=False).count() < batch
+    assert ontime.ontime_hourly_job(spark, root, flush=True).count() == batch
+    assert ontime.ontime_hourly_job(spark, root, flush=True).count() == batch
