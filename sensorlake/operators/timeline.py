@@ -6,7 +6,9 @@ and one sensor may send a third of all rows.  Here the window is partitioned
 by sensor *and* a time bucket (an hour by default), and values are carried
 across buckets through a per-bucket summary, one row per sensor and bucket.
 
-Readings are first reduced to one row per sensor and time, and that reduced
+Readings are first reduced to one row per sensor and time.  Times are whole
+seconds, so a window partition (one sensor-hour) never holds more than 3,600
+rows, however many readings the sensor sends.  The reduced
 table is checkpointed (written to the session's checkpoint folder): the
 passes below read it several times, and without the cut each pass would
 decode the message log again.

@@ -102,14 +102,20 @@ def _first_copy(horizon_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty or state.exists:
+        # Scan the copies batch by batch, keeping only the smallest offset, so
+        # a message copied very many times never sits in memory at once.
+        first = None
+        for rows in batches:
+            if rows.empty:
+                continue
+            row = rows.loc[[rows["log_offset"].idxmin()]]
+            if first is None or row["log_offset"].iloc[0] < first["log_offset"].iloc[0]:
+                first = row
+        if first is None or state.exists:
             return
-        first = rows.loc[[rows["log_offset"].idxmin()]]
         state.update((int(first["log_offset"].iloc[0]),))
         received = pd.Timestamp(first["received_at"].iloc[0])
-        received_ms = int(received.value // 1_000_000)
-        state.setTimeoutTimestamp(received_ms + horizon_ms)
+        state.setTimeoutTimestamp(int(received.value // 1_000_000) + horizon_ms)
         yield first[list(_LOG_OUT.fieldNames())]
 
     return keep_first
