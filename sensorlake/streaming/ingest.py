@@ -5,6 +5,8 @@ valid or rejected, to the *judged log*: a parquet table written through an
 exactly-once file sink and partitioned by ``outcome`` (``ontime``, ``late``
 or ``rejected``) and UTC arrival ``date``.  Rejected rows keep their original
 text and reason: the ``outcome=rejected`` partitions are the quarantine.
+Valid rows keep their decoded fields and message keys but not the body text,
+which the raw log already holds.
 
 The jobs downstream (hourly points, late capture, raw archive, alerts, last
 value) stream from the judged log instead of decoding the raw log again, and
@@ -67,7 +69,14 @@ def ingest(spark: SparkSession, source: str, max_files_per_trigger: int | None =
         log = log.repartition(int(parallelism))
     judged = decode.judge_messages(log, tables.feed_config(spark, source))
     outcome = F.coalesce(F.col("lane"), F.lit("rejected"))
-    rows = judged.withColumn("outcome", outcome).withColumn("date", timecols.utc_day(F.col("received_at")))
+    # Valid rows are kept as decoded fields; the raw text stays in the log and
+    # is stored again only for rejected rows, which the quarantine must show.
+    body = F.when(F.col("reject_reason").isNotNull(), F.col("body"))
+    rows = (
+        judged.withColumn("body", body)
+        .withColumn("outcome", outcome)
+        .withColumn("date", timecols.utc_day(F.col("received_at")))
+    )
     path = judged_path(spark, source)
     runner.run_to_end(
         runner.file_sink(rows, path, runner.job_dir(spark, source, "ingest", "_ck"), ("outcome", "date"))
