@@ -64,19 +64,25 @@ def read_lines(spark: SparkSession, source: str, feed: str = "relay-a") -> DataF
     return store.read(spark, path, schema=LINE_SCHEMA)
 
 
-def queue_filter(bindings: DataFrame, queue: str) -> DataFrame:
-    """One row per exchange binding ``queue``: the alternation of its topic patterns.
+def queue_patterns(bindings: DataFrame) -> DataFrame:
+    """One row per topic exchange and queue: ``_qx``, ``queue`` and the alternation of its patterns.
 
-    A message reaches the queue once when any of the patterns matches.
+    A message reaches a queue once when any of its patterns matches.  The rows
+    come from the binding configuration, one per exchange and queue.
     """
-    bound = bindings.where((F.col("queue") == queue) & (F.col("exchange_type") == "topic"))
-    return bound.groupBy(F.col("exchange").alias("_qx")).agg(
+    bound = bindings.where(F.col("exchange_type") == "topic")
+    return bound.groupBy(F.col("exchange").alias("_qx"), "queue").agg(
         F.concat_ws("|", F.collect_set(F.concat(F.lit("("), routing.topic_regex(F.col("binding_key")), F.lit(")")))).alias(
             "_re"
         )
     )
 
 
+def queue_filter(bindings: DataFrame, queue: str) -> DataFrame:
+    """The pattern rows of one queue (see ``queue_patterns``)."""
+    return queue_patterns(bindings.where(F.col("queue") == queue)).drop("queue")
+
+
 def subscribe(messages: DataFrame, bindings: DataFrame, queue: str) -> DataFrame:
     """The messages a topic queue receives; works on a stream joined with static bindings."""
     patterns = queue_filter(bindings, queue)
@@ -84,6 +90,40 @@ def subscribe(messages: DataFrame, bindings: DataFrame, queue: str) -> DataFrame
     return joined.where(routing.topic_matches(F.col("routing_key"), F.col("_re"))).drop("_qx", "_re")
 
 
+def route_stream(messages: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Every message joined to each topic queue of its exchange whose patterns match its key.
+
+    Works on a stream: the static pattern rows (one per exchange and queue) meet
+    each micro-batch in an equi-join on the exchange.
+    """
+    patterns = queue_patterns(bindings)
+    joined = messages.join(patterns, messages["exchange"] == patterns["_qx"])
+    return joined.where(routing.topic_matches(F.col("routing_key"), F.col("_re"))).drop("_qx", "_re")
+
+
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("routing_key", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("queue", T.StringType()),
+    ]
+)
+
+
+def publish_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Route the log as it streams in and append each delivery to its queue's folder.
+
+    The sink is exactly-once, so a restart adds no duplicate deliveries.
+    Returns the stored deliveries.
+    """
+    routed = route_stream(runner.log_stream(spark, source), tables.bindings(spark, source))
+    out = routed.select("log_offset", "routing_key", "body", "queue")
+    path = runner.job_dir(spark, source, "published", "out")
+    runner.run_to_end(runner.file_sink(out, path, runner.job_dir(spark, source, "published", "_ck"), ("queue",)))
+    return store.read(spark, path, schema=PUBLISHED_SCHEMA).select("queue", "log_offset", "routing_key", "body")
+
+
 def read_queue(spark: SparkSession, source: str, queue: str = "ontime_temperature") -> DataFrame:
     """Subscribe to one queue: the messages routed to it, as a checkpointed stream."""
     msgs = subscribe(runner.log_stream(spark, source), tables.bindings(spark, source), queue)

@@ -171,3 +171,10 @@ def test_flush_after_an_open_run(spark, small):
     assert ontime.ontime_hourly_job(spark, root, flush=False).count() < batch
     assert ontime.ontime_hourly_job(spark, root, flush=True).count() == batch
     assert ontime.ontime_hourly_job(spark, root, flush=True).count() == batch
+
+
+def test_publish_stream_equals_batch(spark, small):
+    streamed = stream_feeds.publish_stream(spark, small)
+    batch = feeds.publish_messages(spark, small)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert stream_feeds.publish_stream(spark, small).count() == batch.count()
