@@ -130,6 +130,7 @@ def test_to_points_and_gap_fill(spark, small):
 def test_gap_fill_interpolates(spark):
     import datetime as dt
 
+    # Made-up hourly averages with a two-hour gap.
     rows = [(1, "temp", dt.datetime(2025, 1, 1, 0), 10.0), (1, "temp", dt.datetime(2025, 1, 1, 3), 40.0)]
     hourly = spark.createDataFrame(rows, "sender_no int, sensor_type string, window_start timestamp, avg_value double")
     from sensorlake.operators import gaps

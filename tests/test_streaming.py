@@ -79,6 +79,7 @@ def test_last_value_merge_keeps_newer(spark):
     import datetime as dt
 
     cols = "area string, sender_no int, sensor_type string, value double, created_timestamp timestamp, lane string, log_offset long, n_seen long"
+    # Made-up stored row and an older late reading of the same sensor.
     current = spark.createDataFrame([("A", 0, "temp", 1.0, dt.datetime(2025, 1, 1, 10), "ontime", 5, 3)], cols)
     older_late = spark.createDataFrame([("A", 0, "temp", 9.0, dt.datetime(2025, 1, 1, 9), "late", 7, 1)], cols)
     merged = last_value.merge(current, older_late).first()
