@@ -5,8 +5,8 @@
     python -m sensorlake.cli --list
 
 SOURCE is the folder holding the input tables.  Without ``--out`` the first
-rows are shown; with it the result is written as parquet (replacing the
-folder).  Use ``spark-submit`` with the usual cluster options on a cluster,
+rows are shown; with it the result is written as parquet to a folder that
+must not exist yet (nothing is overwritten).  Use ``spark-submit`` with the usual cluster options on a cluster,
 where ``spark.checkpoint.dir`` must name a shared folder.
 """
 
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"sensorlake-{args.name}", master=args.master)
     df = queries[args.name](spark, args.source)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 
