@@ -6,8 +6,9 @@
 
 SOURCE is the folder holding the input tables.  Without ``--out`` the first
 rows are shown; with it the result is written as parquet to a folder that
-must not exist yet (nothing is overwritten).  Use ``spark-submit`` with the usual cluster options on a cluster,
-where ``spark.checkpoint.dir`` must name a shared folder.
+must not exist yet (nothing is overwritten).  On a cluster use
+``spark-submit`` with the usual options; ``spark.checkpoint.dir`` must name a
+shared folder.
 """
 
 from __future__ import annotations
