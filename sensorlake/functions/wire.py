@@ -137,9 +137,9 @@ def key_words(key: Column) -> Column:
     return F.split(key, r"\.", -1)
 
 
-def valid_key(key: Column) -> Column:
-    """True when the key is exactly ``<lane>.<type>`` from the known domains."""
-    allowed = [f"{lane}.{t}" for lane in config.LANES for t in config.SENSOR_TYPES]
+def valid_key(key: Column, lanes=config.LANES, types=config.SENSOR_TYPES) -> Column:
+    """True when the key is exactly ``<lane>.<type>`` from the given domains."""
+    allowed = [f"{lane}.{t}" for lane in lanes for t in types]
     return key.isin(allowed)
 
 

@@ -65,11 +65,13 @@ def judge_messages(
     messages: DataFrame,
     feed_config: DataFrame,
     areas: Sequence[str] = config.AREAS,
+    types: Sequence[str] = config.SENSOR_TYPES,
+    lanes: Sequence[str] = config.LANES,
 ) -> DataFrame:
     """All message columns, the decoded reading and ``reject_reason``.
 
     Valid rows have a null ``reject_reason``; on rejected rows every decoded
-    column is null.
+    column is null.  The accepted areas, types and lanes are parameters.
     """
     p = F.col("_p")
     df = messages.withColumn("_p", wire.parse_body(F.col("body")))
@@ -90,7 +92,7 @@ def judge_messages(
         value.alias("_value"),
         created.alias("_created"),
         event.alias("_event"),
-        wire.valid_key(F.col("routing_key")).alias("_key_ok"),
+        wire.valid_key(F.col("routing_key"), lanes, types).alias("_key_ok"),
         wire.is_json_object(F.col("body"), p).alias("_obj_ok"),
     )
     reason = (

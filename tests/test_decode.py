@@ -145,3 +145,12 @@ def test_format_payload_round_trip(spark, small):
     b = decode.valid(rejudged).select(*cols).distinct()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert "'" not in "".join(r.body for r in encoded.collect())
+
+
+def test_domains_are_parameters(spark):
+    body = GOOD.replace('"A"', '"E"')
+    msgs = _messages(spark, [("ontime.co2", body), ("ontime.temp", body)])
+    default = {r.log_offset: r.reject_reason for r in decode.judge_messages(msgs, _config(spark)).collect()}
+    assert default == {0: "bad_type", 1: "bad_area"}
+    wider = decode.judge_messages(msgs, _config(spark), areas=("A", "E"), types=("temp", "co2"))
+    assert {r.log_offset: r.reject_reason for r in wider.collect()} == {0: None, 1: None}
