@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from sensorlake.functions import timecols
 from sensorlake.operators import aggregate
 from sensorlake.plans import stats
-from sensorlake.plans.common import readings
 from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import checkpoint_root, store_dir, use_utc
 from sensorlake.sources import store
@@ -140,14 +139,17 @@ def series_backfill_job(
     for lateness) are stored partitioned by collection and UTC day of the
     window start; only the partitions of the range are overwritten, so
     running the job twice leaves exactly these points and other days
-    untouched.  Days default to the first and last day of the log.
+    untouched.  Days default to the first and last day with on-time data
+    (days without it have no points to write).
     """
     use_utc(spark)
+    checkpoint_root(spark)
+    # The hourly table is small (one row per sensor and hour); cutting it here
+    # lets the day range and the points share one decode of the log.
     hourly = stats.hourly_sensor_stats(spark, source).withColumn("date", timecols.utc_day(F.col("window_start")))
+    hourly = hourly.checkpoint()
     if from_day is None or to_day is None:
-        span = readings(spark, source).agg(
-            timecols.utc_day(F.min("created_timestamp")).alias("lo"), timecols.utc_day(F.max("created_timestamp")).alias("hi")
-        ).first()
+        span = hourly.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
         from_day = from_day or span["lo"]
         to_day = to_day or span["hi"]
     in_range = hourly.where(F.col("date").between(F.lit(from_day), F.lit(to_day)))
