@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorlake import schemas
+from sensorlake.functions import timecols
 from sensorlake.operators import routing
 from sensorlake.plans.feeds import TOPIC_ROUTES_SQL
+from sensorlake.session import checkpoint_root
 from sensorlake.sources import store, tables
 from sensorlake.streaming import runner
 
@@ -134,52 +134,71 @@ def read_queue(spark: SparkSession, source: str, queue: str = "ontime_temperatur
 
 
 _LOG_OUT = T.StructType([f for f in schemas.WIRE_MESSAGES.fields if f.name != "exchange"])
-_SEEN = T.StructType([T.StructField("first_offset", T.LongType())])
-
-
-def _first_copy(horizon_ms: int):
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Scan the copies batch by batch, keeping only the smallest offset, so
-        # a message copied very many times never sits in memory at once.
-        first = None
-        for rows in batches:
-            if rows.empty:
-                continue
-            row = rows.loc[[rows["log_offset"].idxmin()]]
-            if first is None or row["log_offset"].iloc[0] < first["log_offset"].iloc[0]:
-                first = row
-        if first is None or state.exists:
-            return
-        state.update((int(first["log_offset"].iloc[0]),))
-        received = pd.Timestamp(first["received_at"].iloc[0])
-        state.setTimeoutTimestamp(int(received.value // 1_000_000) + horizon_ms)
-        yield first[list(_LOG_OUT.fieldNames())]
+_DEDUP_TABLE = T.StructType(
+    [*_LOG_OUT.fields, T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())]
+)
 
-    return keep_first
 
+def first_copies_of_batch(batch: DataFrame) -> DataFrame:
+    """One row per distinct (routing_key, body) of a batch: the copy with the smallest log offset."""
+    first = batch.groupBy("routing_key", "body").agg(F.min_by(F.struct(*LOG_COLUMNS), F.col("log_offset")).alias("_r"))
+    return first.select("_r.*")
 
-def dedup_stream(log: DataFrame, horizon: str = "2 hours", lateness: str = "1 minute") -> DataFrame:
-    """Drop redelivered and replayed copies (equal routing key and body), keeping the first.
 
-    State per message lasts ``horizon`` of arrival time after its first copy,
-    so it stays bounded; a copy arriving later than that may pass.  Within a
-    batch the copy with the smallest log offset is kept.
+def not_seen(firsts: DataFrame, seen: DataFrame, horizon_s: int) -> DataFrame:
+    """The first copies with no earlier copy in ``seen`` within ``horizon_s`` seconds before them."""
+    window_start = timecols.add_seconds(F.col("f.received_at"), -horizon_s)
+    cond = (
+        (F.col("f.routing_key") == F.col("s.routing_key"))
+        & (F.col("f.body") == F.col("s.body"))
+        & (F.col("s.received_at") >= window_start)
+    )
+    return firsts.alias("f").join(seen.alias("s"), cond, "left_anti").select("f.*")
+
+
+def stream_dedup_redeliveries(
+    spark: SparkSession, source: str, horizon: str = "2 hours", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The log stream with redelivered and replayed copies dropped; returns the stored rows.
+
+    Two rows are copies when routing key and body are equal.  Each micro-batch
+    is reduced to its first copies (smallest log offset), which are kept unless
+    an earlier copy was stored within ``horizon`` of arrival time before them.
+    The stored rows are the job's memory: each batch reads only the date
+    partitions that ``horizon`` reaches back into, so the state it consults
+    stays bounded, and it survives restarts with the table.  Rows are written
+    partitioned by date and batch id with dynamic partition overwrite, and a
+    batch never consults its own earlier attempt, so a replayed batch writes
+    the same rows again.
     """
-    from sensorlake.functions import timecols
+    checkpoint_root(spark)
+    horizon_s = timecols.duration_seconds(horizon)
+    path = runner.job_dir(spark, source, "dedup", "out")
 
-    horizon_ms = timecols.duration_seconds(horizon) * 1000
-    watermarked = log.select(*LOG_COLUMNS).withWatermark("received_at", lateness)
-    return watermarked.groupBy("routing_key", "body").applyInPandasWithState(
-        _first_copy(horizon_ms), _LOG_OUT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min("received_at")).first()[0]
+        if earliest is None:
+            return
+        firsts = first_copies_of_batch(batch.select(*LOG_COLUMNS))
+        if store.exists(spark, path):
+            reach = earliest - timedelta(seconds=horizon_s)
+            seen = store.read(spark, path, schema=_DEDUP_TABLE).where(
+                (F.col("date") >= F.lit(reach.date())) & (F.col("batch_id") < F.lit(batch_id))
+            )
+            firsts = not_seen(firsts, seen.select("routing_key", "body", "received_at"), horizon_s)
+        rows = firsts.withColumn("date", timecols.utc_day(F.col("received_at"))).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        store.replace_partitions(rows, path, ["date", "batch_id"])
+
+    query = (
+        runner.log_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", runner.job_dir(spark, source, "dedup", "_ck"))
+        .trigger(availableNow=True)
+        .start()
     )
-
-
-def stream_dedup_redeliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The log stream with redelivered and replayed copies dropped; returns the stored rows."""
-    out = dedup_stream(runner.log_stream(spark, source))
-    path = runner.job_dir(spark, source, "dedup", "out")
-    runner.run_to_end(runner.file_sink(out, path, runner.job_dir(spark, source, "dedup", "_ck")))
-    return store.read(spark, path, schema=_LOG_OUT).select(*LOG_COLUMNS)
+    runner.run_to_end(query)
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], _LOG_OUT).select(*LOG_COLUMNS)
+    return store.read(spark, path, schema=_DEDUP_TABLE).select(*LOG_COLUMNS)

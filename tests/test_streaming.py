@@ -179,3 +179,28 @@ def test_publish_stream_equals_batch(spark, small):
     batch = feeds.publish_messages(spark, small)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert stream_feeds.publish_stream(spark, small).count() == batch.count()
+
+
+def test_dedup_across_batches(spark, small):
+    import datetime as dt
+    import os
+    import shutil
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="dedup-")
+    shutil.copy(os.path.join(small, "feed_config.parquet"), root)
+    log = os.path.join(root, "wire_messages.parquet")
+    os.makedirs(log)
+
+    def row(offset, body, hour, minute=0):
+        # Made-up log rows; equal bodies are copies of one message.
+        return {"log_offset": offset, "feed": "relay-a", "exchange": "all_sensors", "routing_key": "ontime.temp",
+                "body": body, "received_at": dt.datetime(2025, 2, 3, hour, minute, tzinfo=dt.timezone.utc)}
+
+    _write_log_file(spark, log, "part-0.parquet", [row(1, "m", 10), row(2, "m", 10, 5)], 1_700_000_000)
+    _write_log_file(spark, log, "part-1.parquet", [row(3, "m", 11), row(4, "n", 11)], 1_700_000_010)
+    _write_log_file(spark, log, "part-2.parquet", [row(5, "m", 13, 30), row(6, "n", 12)], 1_700_000_020)
+    out = stream_feeds.stream_dedup_redeliveries(spark, root, max_files_per_trigger=1)
+    assert sorted(r.log_offset for r in out.collect()) == [1, 4, 5]
+    again = stream_feeds.stream_dedup_redeliveries(spark, root, max_files_per_trigger=1)
+    assert again.count() == 3
