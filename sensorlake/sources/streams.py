@@ -8,6 +8,8 @@ Every source yields the message frame the decoder expects:
   Lines carry no lane or type, so each feed is read with its routing key.
 * ``kafka_messages``: a Kafka topic whose record key is the routing key.  It
   needs Spark's Kafka connector on the cluster's classpath.
+* ``socket_lines``: a relay's TCP feed of text lines, for development only: a
+  socket cannot replay after a failure, so it gives no exactly-once guarantee.
 """
 
 from __future__ import annotations
@@ -44,6 +46,10 @@ def relay_lines(
     the time the micro-batch read them.
     """
     lines = spark.readStream.schema(_LINE).format("text").load(folder)
+    return _lines_as_messages(lines, routing_key, feed, exchange)
+
+
+def _lines_as_messages(lines: DataFrame, routing_key: str, feed: str, exchange: str) -> DataFrame:
     return lines.select(
         F.lit(None).cast("long").alias("log_offset"),
         F.lit(feed).alias("feed"),
@@ -54,6 +60,19 @@ def relay_lines(
     )
 
 
+def socket_lines(
+    spark: SparkSession,
+    host: str,
+    port: int,
+    routing_key: str,
+    feed: str,
+    exchange: str = config.SENSOR_EXCHANGE,
+) -> DataFrame:
+    """Lines read from a relay's TCP socket, tagged with the feed's routing key (development only)."""
+    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return _lines_as_messages(lines, routing_key, feed, exchange)
+
+
 def kafka_messages(
     spark: SparkSession,
     bootstrap_servers: str,
