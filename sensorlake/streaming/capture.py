@@ -2,8 +2,8 @@
 
 Each streams the readings it needs from the judged log (see ``ingest``) and
 appends the rows it keeps to an exactly-once file sink; rejected rows stay in
-the ingest's quarantine.  None of
-them holds state or a watermark, so nothing is ever dropped for lateness.
+the ingest's quarantine.  None of them holds state or a watermark, so nothing
+is ever dropped for lateness.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from sensorlake import config
 from sensorlake.functions import timecols, wire
 from sensorlake.operators import decode
+from sensorlake.plans.judged_sql import with_readings
 from sensorlake.sources import store
 from sensorlake.streaming import ingest, runner
-from sensorlake.plans.judged_sql import with_readings
 
 METADATA = T.StructType([T.StructField("sender_no", T.IntegerType()), T.StructField("type", T.StringType())])
 
