@@ -204,3 +204,32 @@ def test_dedup_across_batches(spark, small):
     assert sorted(r.log_offset for r in out.collect()) == [1, 4, 5]
     again = stream_feeds.stream_dedup_redeliveries(spark, root, max_files_per_trigger=1)
     assert again.count() == 3
+
+
+def test_streams_on_odd_tables(spark, odd):
+    streamed = _points_map(ontime.ontime_hourly_job(spark, odd))
+    batch = _points_map(stats.to_points(spark, odd))
+    assert streamed.keys() == batch.keys()
+    assert all(math.isclose(streamed[k], batch[k], rel_tol=1e-9, abs_tol=1e-12) for k in batch)
+    late = [r for r in brute.valid_readings(odd) if r["lane"] == "late"]
+    assert capture.late_capture_job(spark, odd).count() == len(late)
+    log = brute.table(odd, "wire_messages")
+    first = {}
+    for m in sorted(log, key=lambda m: m["log_offset"]):
+        first.setdefault((m["routing_key"], m["body"]), m["log_offset"])
+    out = stream_feeds.stream_dedup_redeliveries(spark, odd)
+    assert sorted(r.log_offset for r in out.collect()) == sorted(first.values())
+
+
+def test_ingest_keeps_every_row(spark, small):
+    from sensorlake.sources import store
+    from sensorlake.streaming import ingest
+
+    path = ingest.ingest(spark, small)
+    judged = store.read(spark, path, schema=ingest.JUDGED)
+    log = brute.table(small, "wire_messages")
+    assert judged.count() == len(log)
+    quarantine = ingest.quarantine(spark, small)
+    want = sorted(r["log_offset"] for r in brute.judged_log(small) if r["reject_reason"])
+    assert sorted(r.log_offset for r in quarantine.collect()) == want
+    assert judged.where("outcome != 'rejected' AND body IS NOT NULL").count() == 0
