@@ -67,6 +67,30 @@ def streaming_window_stats(
     return out.select(*keys, F.col("w.start").alias("window_start"), *STAT_COLUMNS)
 
 
+def streaming_daily_stats(
+    watermarked: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    time_col: str = "created_timestamp",
+) -> DataFrame:
+    """Daily statistics chained on hourly ones, for a stream under a watermark.
+
+    Hours are aggregated first and then rolled up into UTC days (max of
+    maxima, min of minima, sums of sums and counts), so a day is written once
+    the watermark passes its end.  Rows with a null value (heartbeats) move
+    the watermark but form no hour.
+    """
+    hourly = watermarked.groupBy(F.window(time_col, "1 hour").alias("w"), *keys).agg(*stat_aggs())
+    hourly = hourly.where(F.col("n") > 0)
+    daily = hourly.groupBy(F.window(F.window_time("w"), "1 day").alias("d"), *keys).agg(
+        F.max("max_value").alias("max_value"),
+        F.min("min_value").alias("min_value"),
+        F.sum("sum_value").alias("sum_value"),
+        F.sum("n").alias("n"),
+    )
+    daily = with_avg(daily)
+    return daily.select(*keys, timecols.utc_day(F.col("d.start")).alias("day"), *STAT_COLUMNS)
+
+
 def sliding_stats(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,

@@ -115,3 +115,46 @@ def ontime_hourly_job(
     store.append(report, runner.job_dir(spark, source, "ontime", "report"))
     out = store.read(spark, points_path, schema=POINTS)
     return out.select("collection", "metadata", "timestamp", "value")
+
+
+DAILY = T.StructType(
+    [
+        T.StructField("sender_no", T.IntegerType()),
+        T.StructField("sensor_type", T.StringType()),
+        T.StructField("max_value", T.DoubleType()),
+        T.StructField("min_value", T.DoubleType()),
+        T.StructField("sum_value", T.DoubleType()),
+        T.StructField("avg_value", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
+
+def stream_daily_rollup(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK, flush: bool = True) -> DataFrame:
+    """Daily statistics per sensor as a stream, chained on the hourly ones; return the stored days.
+
+    Days are stored partitioned by day once the watermark passes their end;
+    with ``flush`` the run ends by closing the last day.
+    """
+    ingest.ingest(spark, source)
+    judged = ingest.judged_stream(spark, source, ("ontime",))
+    heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "daily", "heartbeat"), HEARTBEAT)
+    heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)
+    readings = judged.select(*HEARTBEAT.fieldNames()).unionByName(heartbeats).withWatermark("created_timestamp", delay)
+    daily = aggregate.streaming_daily_stats(readings)
+    path = runner.job_dir(spark, source, "daily", "out")
+    checkpoint = runner.job_dir(spark, source, "daily", "_ck")
+
+    def run() -> list[dict]:
+        return runner.run_to_end(runner.file_sink(daily, path, checkpoint, ("day",), cluster=True))
+
+    run()
+    if flush:
+        beat = _closing_time(spark, source, delay, "1 day")
+        last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
+        if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
+            spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)
+            run()
+    out = store.read(spark, path, schema=DAILY)
+    return out.select("sender_no", "sensor_type", "day", "max_value", "min_value", "sum_value", "avg_value", "n")

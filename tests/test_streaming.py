@@ -233,3 +233,13 @@ def test_ingest_keeps_every_row(spark, small):
     want = sorted(r["log_offset"] for r in brute.judged_log(small) if r["reject_reason"])
     assert sorted(r.log_offset for r in quarantine.collect()) == want
     assert judged.where("outcome != 'rejected' AND body IS NOT NULL").count() == 0
+
+
+def test_stream_daily_rollup_equals_batch(spark, small):
+    from sensorlake.plans import jobs
+
+    streamed = {(r.sender_no, r.sensor_type, r.day): (r.n, r.max_value, r.sum_value) for r in ontime.stream_daily_rollup(spark, small).collect()}
+    batch = {(r.sender_no, r.sensor_type, r.day): (r.n, r.max_value, r.sum_value) for r in jobs.daily_rollup_job(spark, small).collect()}
+    assert streamed.keys() == batch.keys()
+    for k, (n, mx, sm) in batch.items():
+        assert streamed[k][0] == n and streamed[k][1] == mx and math.isclose(streamed[k][2], sm, rel_tol=1e-9, abs_tol=1e-9)
