@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 
 _STORE_CONF = "spark.sensorlake.store.dir"
 
+# Version of the store and checkpoint layout.  It is part of every store
+# folder's key, so output and streaming checkpoints written by an older layout
+# are never read or resumed by code expecting a newer one.
+STORE_LAYOUT = "3"
+
 
 def build_session(
     app_name: str = "sensorlake",
@@ -74,10 +79,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def store_dir(spark: SparkSession, source: str, *parts: str) -> str:
     """A stable folder for the tables and checkpoints derived from ``source``.
 
-    The folder is keyed by the input path, so reruns over the same input find
-    their earlier output and checkpoints, and different inputs never mix.
+    The folder is keyed by the input path and the store layout version, so
+    reruns over the same input find their earlier output and checkpoints,
+    different inputs never mix, and a new layout starts afresh.
     ``spark.sensorlake.store.dir`` overrides the root.
     """
     root = spark.conf.get(_STORE_CONF, None) or os.path.join(checkpoint_root(spark), "sensorlake")
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{STORE_LAYOUT}:{os.path.abspath(source)}".encode()).hexdigest()[:12]
     return os.path.join(root.rstrip("/"), key, *parts)
