@@ -45,6 +45,14 @@ FROM parsed WHERE obj_ok
 TIME_PARTS_TO_TIMESTAMP_SQL = with_readings(
     "SELECT log_offset, c_wall AS created_wall, e_wall AS event_wall FROM timed WHERE obj_ok"
 )
+NORMALIZE_UTC_SQL = with_readings("""
+, zones AS (SELECT area, min(source_zone) AS zone FROM feed_config WHERE area IS NOT NULL GROUP BY area),
+t AS (SELECT *, json_extract_string(j, '$.area') AS body_area FROM timed WHERE obj_ok)
+SELECT t.log_offset, t.body_area AS area,
+       CAST(timezone('UTC', timezone(coalesce(z.zone, 'UTC'), t.c_wall)) AS TIMESTAMP) AS created_utc,
+       CAST(timezone('UTC', timezone(coalesce(z.zone, 'UTC'), t.e_wall)) AS TIMESTAMP) AS event_utc
+FROM t LEFT JOIN zones z ON z.area = t.body_area
+""")
 TIME_PARTS_TO_ISO_SQL = with_readings("""
 SELECT log_offset, strftime(created_timestamp, '%Y-%m-%dT%H:%M:%S+0000') AS created_iso,
        strftime(event_timestamp, '%Y-%m-%dT%H:%M:%S+0000') AS event_iso
