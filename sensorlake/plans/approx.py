@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import timecols
 from sensorlake.plans.common import ontime_readings, readings
+from sensorlake.plans.judged_sql import with_readings
+
+# The ten busiest sensors per arrival day with exact counts, ties by sensor (DuckDB).
+APPROX_TOP_SENDERS_SQL = with_readings("""
+, c AS (
+    SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, area, sender_no, sensor_type, count(*) AS est_rows
+    FROM valid_readings GROUP BY 1, 2, 3, 4
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY est_rows DESC, area, sender_no, sensor_type) AS rank FROM c
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, area, sender_no, sensor_type, est_rows FROM r WHERE rank <= 10
+""")
 
 # Rank accuracy of percentile sketches: rank error at most n / ACCURACY.
 ACCURACY = 10_000
