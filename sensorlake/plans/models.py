@@ -8,9 +8,30 @@ from sensorlake import config
 from sensorlake.operators import models, watermark
 from sensorlake.plans import stats
 from sensorlake.plans.common import ontime_readings
+from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import checkpoint_root
 
 
+# On-time rows an hourly window job with a 4-hour watermark drops, per arrival hour (DuckDB).
+WATERMARK_DROP_COUNT_SQL = with_readings("""
+, r AS (
+    SELECT date_trunc('hour', timezone('UTC', received_at)) AS batch_start, created_timestamp
+    FROM valid_readings WHERE lane = 'ontime'
+), b AS (SELECT batch_start, max(created_timestamp) AS mx FROM r GROUP BY 1),
+w AS (
+    SELECT batch_start,
+           max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 HOUR AS watermark
+    FROM b
+)
+SELECT r.batch_start, count(*) AS n_rows,
+       count(*) FILTER (WHERE w.watermark IS NOT NULL
+                          AND date_trunc('hour', r.created_timestamp) + INTERVAL 1 HOUR <= w.watermark) AS n_dropped,
+       w.watermark
+FROM r JOIN w USING (batch_start)
+GROUP BY r.batch_start, w.watermark
+""")
+
+
 def watermark_drop_count(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK) -> DataFrame:
     """On-time readings an hourly event-time window job would drop behind its watermark, per arrival hour."""
     return watermark.watermark_drops(ontime_readings(spark, source), delay=delay)
