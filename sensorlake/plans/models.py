@@ -32,6 +32,27 @@ GROUP BY r.batch_start, w.watermark
 """)
 
 
+# Next-day hourly forecast per sensor: level over the last 7 days plus the type's hour profile (DuckDB).
+VALUE_FORECAST_SQL = with_readings("""
+, h AS (
+    SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS ws, sum(value) / count(*) AS av
+    FROM valid_readings WHERE lane = 'ontime' GROUP BY 1, 2, 3
+), d AS (SELECT *, CAST(ws AS DATE) AS day FROM h),
+l AS (SELECT sender_no, sensor_type, max(day) AS last FROM d GROUP BY 1, 2),
+rec AS (SELECT d.*, l.last FROM d JOIN l USING (sender_no, sensor_type) WHERE d.day > l.last - INTERVAL 7 DAY),
+lvl AS (SELECT sender_no, sensor_type, avg(av) AS level, max(last) AS last FROM rec GROUP BY 1, 2),
+dev AS (
+    SELECT rec.sensor_type, hour(rec.ws) AS hh, rec.av - lvl.level AS dv
+    FROM rec JOIN lvl USING (sender_no, sensor_type)
+), prof AS (SELECT sensor_type, hh, avg(dv) AS profile FROM dev GROUP BY 1, 2)
+SELECT lvl.sender_no, lvl.sensor_type,
+       CAST(lvl.last + INTERVAL 1 DAY AS TIMESTAMP) + to_hours(CAST(g.hh AS INTEGER)) AS window_start,
+       lvl.level + coalesce(p.profile, 0) AS forecast_avg, lvl.level, coalesce(p.profile, 0) AS profile
+FROM lvl CROSS JOIN range(24) g(hh)
+LEFT JOIN prof p ON p.sensor_type = lvl.sensor_type AND p.hh = g.hh
+""")
+
+
 def watermark_drop_count(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK) -> DataFrame:
     """On-time readings an hourly event-time window job would drop behind its watermark, per arrival hour."""
     return watermark.watermark_drops(ontime_readings(spark, source), delay=delay)
