@@ -9,6 +9,7 @@ from sensorlake.operators import models, watermark
 from sensorlake.plans import stats
 from sensorlake.plans.common import ontime_readings
 from sensorlake.plans.judged_sql import with_readings
+from sensorlake.plans.sensors import sigma_baseline_ctes
 from sensorlake.session import checkpoint_root
 
 
@@ -53,6 +54,17 @@ LEFT JOIN prof p ON p.sensor_type = lvl.sensor_type AND p.hh = g.hh
 """)
 
 
+# Each on-time reading scored against its sensor's clipped baseline (DuckDB).
+READING_ANOMALY_MODEL_SQL = with_readings(sigma_baseline_ctes() + """
+, s AS (
+    SELECT r.log_offset, r.area, r.sender_no, r.sensor_type, r.value, r.created_timestamp, b.mean, b.std,
+           CASE WHEN b.std > 0 THEN abs(r.value - b.mean) / b.std END AS score
+    FROM valid_readings r JOIN baseline b USING (area, sender_no, sensor_type) WHERE r.lane = 'ontime'
+)
+SELECT *, coalesce(score > 3.0, value <> mean) AS is_anomaly FROM s
+""")
+
+
 def watermark_drop_count(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK) -> DataFrame:
     """On-time readings an hourly event-time window job would drop behind its watermark, per arrival hour."""
     return watermark.watermark_drops(ontime_readings(spark, source), delay=delay)
