@@ -31,7 +31,7 @@ from sensorlake.session import checkpoint_root
 # At similarity 0.8, fewer than 15 of 32 coordinates agree once in 100,000 pairs.
 COORDINATES = 32
 MATCHES = 15
-NEAR = 9
+NEAR = 12
 # Larger groups are compared in blocks of so many documents, each pair of blocks in a group of its own.
 GROUP = 4096
 
@@ -184,8 +184,11 @@ def find_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     frequent = posted.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     ranked = posted.join(frequent, "posting").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("ranked"))
     # Postings of one document are the rarest and need no merging.
-    prefix = ranked.where(F.size("ranked") >= MATCHES).selectExpr("node", f"explode(slice(ranked.posting, 1, size(ranked) - {MATCHES - 1})) as posting")
-    merged = prefix.join(signatures, "node").repartition("posting").sortWithinPartitions("posting", "node")
+    prefix = ranked.where(F.size("ranked") >= MATCHES).selectExpr(
+        "node", "aggregate(ranked.n, 0L, (a, n) -> a + n) as weight", f"explode(slice(ranked.posting, 1, size(ranked) - {MATCHES - 1})) as posting"
+    )
+    # Documents whose postings are the longest stand in the middle of their group, so they come first and lead it.
+    merged = prefix.join(signatures, "node").repartition("posting").sortWithinPartitions("posting", F.desc("weight"), "node")
     pairs = merged.select("posting", "node", "postings").mapInArrow(_gather, "leader long, node long").distinct().checkpoint()
     members = pairs.union(pairs.select("leader", F.col("leader").alias("node")).distinct())
     sizes = pairs.groupBy("leader").agg(F.ceil((F.count("*") + 1) / GROUP).alias("parts"))
