@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm import textarrays as ta
-from sensorlake.session import checkpoint_root
 
 ADDED = ["n_words", "n_removed", "kept_text"]
 
@@ -107,13 +106,13 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     others lose them.  Columns of the input named like an added one are
     replaced; all others are carried along.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.drop(*ADDED)
     texts = docs.select("doc_id", "text")
     anchors = texts.mapInArrow(_anchors(size), "anchor long, doc_id long").where("doc_id is not null")
+    # All of this is one query, so Spark deals the texts out by doc_id once and reuses them for each join.
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     by_doc = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = texts.join(by_doc, "doc_id", "left").select("text", "doc_id", "anchors").mapInArrow(_windows(size), "window long, doc_id long").checkpoint()
+    windows = texts.join(by_doc, "doc_id", "left").select("text", "doc_id", "anchors").mapInArrow(_windows(size), "window long, doc_id long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     joined = docs.join(repeated, "doc_id", "left")
