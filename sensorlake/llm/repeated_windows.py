@@ -41,9 +41,9 @@ def _anchored(found: ta.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _in_lists(values: np.ndarray, texts: np.ndarray, lists: pa.Array) -> np.ndarray:
     """For each value, whether the list of its text has it."""
     lengths = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False).astype(float)).astype(np.int64)
-    owner = np.repeat(np.arange(len(lists)), lengths).astype(np.uint64)
+    owner = np.repeat(np.arange(len(lists)), lengths)
     held = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    return np.isin(values ^ ta.mix(texts.astype(np.uint64)), held ^ ta.mix(owner))
+    return np.isin(ta.within(values, texts), ta.within(held, owner))
 
 
 def _anchors(size: int):

@@ -36,7 +36,7 @@ def repeat_lengths(found: ta.Words) -> np.ndarray:
     if not n:
         return best
     end = np.repeat(found.offsets[1:], found.counts)
-    symbols = ta.mix(found.hashes ^ ta.mix(found.text_of().astype(np.uint64) + np.uint64(1)))
+    symbols = ta.within(found.hashes, found.text_of())
     order = np.argsort(symbols)
     new = np.r_[True, np.diff(symbols[order]) != 0]
     first = np.flatnonzero(new)
@@ -83,11 +83,11 @@ def _repeated_lines(texts: ta.Texts) -> np.ndarray:
     starts = np.sort(np.r_[texts.offsets[:-1], breaks + 1])
     # A text's first line also starts where the text before it ended.
     ends = np.sort(np.r_[texts.offsets[1:], breaks])
-    text = np.searchsorted(np.sort(np.r_[texts.offsets[:-1]]), starts, side="right") - 1
+    text = np.searchsorted(texts.offsets[:-1], starts, side="right") - 1
     inside = np.r_[0, np.cumsum(ta.SPACED[texts.data])]
     spoken = inside[ends] > inside[starts]
     starts, ends, text = starts[spoken], ends[spoken], text[spoken]
-    keys = ta.RangeHash(texts.data).of(starts, ends) ^ ta.mix(text.astype(np.uint64))
+    keys = ta.within(ta.RangeHash(texts.data).of(starts, ends), text)
     again = pd.Series(keys).duplicated().to_numpy()
     return np.bincount(text[again], minlength=len(texts))
 

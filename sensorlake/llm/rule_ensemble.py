@@ -46,7 +46,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = found.text_of()
         n = np.maximum(found.counts, 1)
         size = np.maximum(np.diff(texts.offsets), 1)
-        first = ~pd.Series(found.hashes ^ ta.mix(text.astype(np.uint64))).duplicated().to_numpy()
+        first = ~pd.Series(ta.within(found.hashes, text)).duplicated().to_numpy()
         again = np.zeros(len(text), bool)
         again[1:] = (found.hashes[1:] == found.hashes[:-1]) & (text[1:] == text[:-1])
         lengths = found.ends - found.starts

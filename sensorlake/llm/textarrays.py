@@ -42,6 +42,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def within(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Hashes that only agree for equal values of the same text."""
+    return mix(hashes + (texts.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+
+
 class RangeHash:
     """Karp-Rabin hashes of ranges of a sequence of integers."""
 
