@@ -78,9 +78,53 @@ def _sign(size: int):
     return run
 
 
+class _Posting:
+    """Leaders met so far among the documents of one posting."""
+
+    def __init__(self) -> None:
+        self.ids: list[int] = []
+        self.signatures: list[np.ndarray] = []
+        self.outside = np.zeros((0, 0), bool)
+
+    def join(self, ids: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place documents, in order, and return whom they join as (leader, document).
+
+        A document belongs to the first leader within ``NEAR``, or becomes one.
+        It joins that leader's group, those of earlier leaders within reach,
+        and those of later ones only if they have a document that did not join
+        its own leader's group; otherwise the two meet there.
+        """
+        free = np.ones(len(ids), bool)
+        own = np.zeros(len(ids), np.int64)
+        reach = []
+        number = 0
+        while number < len(self.ids) or free.any():
+            first = 0
+            if number == len(self.ids):
+                first = int(free.argmax())
+                self.ids.append(int(ids[first]))
+                self.signatures.append(signatures[first].copy())
+            apart = (signatures != self.signatures[number]).sum(axis=1)
+            apart[:first] = COORDINATES + 1
+            near = free & (apart <= NEAR)
+            own[near] = number
+            free &= ~near
+            reach.append(apart <= NEAR + COORDINATES - MATCHES)
+            number += 1
+        joined = np.array(reach)
+        belongs = own == np.arange(number)[:, None]
+        outside = belongs.astype(np.float32) @ (~joined).T.astype(np.float32) > 0
+        outside[: len(self.outside), : len(self.outside)] |= self.outside
+        self.outside = outside
+        joined &= (np.arange(number)[:, None] <= own) | outside[:, own]
+        leader, member = np.nonzero(joined)
+        leader, member = np.array(self.ids)[leader], ids[member]
+        return leader[leader != member], member[leader != member]
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leaders and their groups, from rows sorted by posting; memory holds one batch and one posting's leaders."""
-    current, leaders = None, []
+    current, posting = None, _Posting()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -88,30 +132,13 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("node").to_numpy()
         signatures = batch.column("postings").flatten().to_numpy().reshape(-1, COORDINATES).astype(np.uint32)
         bounds = np.r_[0, np.flatnonzero(np.diff(key)) + 1, len(key)]
-        groups, members = [], []
+        found = []
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if key[low] != current:
-                current, leaders = key[low], []
-            rows, own = signatures[low:high], ids[low:high]
-            free = np.ones(high - low, bool)
-
-            def attach(leader: int, signature: np.ndarray, first: int) -> None:
-                apart = (rows[first:] != signature).sum(axis=1)
-                free[first:] &= apart > NEAR
-                near = own[first:][apart <= NEAR + COORDINATES - MATCHES]
-                near = near[near != leader]
-                groups.append(np.full(len(near), leader))
-                members.append(near)
-
-            for leader, signature in leaders:
-                attach(leader, signature, 0)
-            while free.any():
-                first = int(free.argmax())
-                leaders.append((int(own[first]), rows[first].copy()))
-                free[first] = False
-                attach(*leaders[-1], first)
-        arrays = [pa.array(np.concatenate(x).astype(np.int64)) for x in (groups, members)] if groups else [pa.array([], pa.int64())] * 2
-        yield pa.RecordBatch.from_arrays(arrays, ["leader", "node"])
+                current, posting = key[low], _Posting()
+            found.append(posting.join(ids[low:high], signatures[low:high]))
+        leaders, members = (np.concatenate(x).astype(np.int64) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array(leaders), pa.array(members)], ["leader", "node"])
 
 
 def _sets(size: int):
