@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from sensorlake import config, schemas
 
-# Options for parsing bodies: single quotes and NaN/Infinity literals are
-# accepted; a body that is not JSON lands in the corrupt-record field.
+# Options for parsing bodies: single quotes and NaN/Infinity literals are accepted.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "true",
 }
@@ -26,27 +24,26 @@ JSON_OPTIONS = {
 # Raw text of a time array whose first six items are JSON integers.  Spark
 # re-renders a nested array as compact JSON, so items are comma separated.
 _SIX_INTEGERS = r"^\[-?[0-9]+(,-?[0-9]+){5}[,\]]"
+# A decimal number; a cast alone would also take forms such as 1.5d and 0x1p3.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Raw text of an array whose items are all JSON integers (or that is empty).
 _ALL_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a body into a struct of raw field texts (see ``schemas.RAW_BODY``)."""
-    return F.from_json(body, schemas.RAW_BODY, JSON_OPTIONS)
+    """Parse a body into a struct of raw field texts, null unless it is one JSON object.
 
-
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is one JSON object (single quotes accepted)."""
-    return (
-        parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
-        & F.rtrim(body).endswith("}")
-    )
+    The body is parsed as a field of a larger object with a field after it.
+    That field is only reached if the body ends where it should, so truncated
+    bodies and text after the object are found out; white space is not.
+    """
+    framed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), schemas.FRAMED_BODY, JSON_OPTIONS)
+    return F.when(framed["end"] == 1, framed["body"])
 
 
 def to_finite_double(raw: Column) -> Column:
     """A JSON number or numeric string as a finite DOUBLE, else null."""
-    v = raw.try_cast("double")
+    v = F.when(raw.rlike(_DECIMAL), raw.try_cast("double"))
     return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
@@ -62,7 +59,7 @@ def time_parts(raw: Column) -> Column:
     Null when the text is not an array whose first six items are JSON integers
     that fit an INT.  Built from codegen-friendly expressions only.
     """
-    items = F.split(F.substring(raw, 2, 1 << 20), r"[,\]]", 7)
+    items = F.split(F.substr(raw, F.lit(2)), r"[,\]]", 7)
     six = [F.get(items, i).try_cast("int") for i in range(6)]
     ok = raw.rlike(_SIX_INTEGERS)
     for item in six:
@@ -145,7 +142,7 @@ def valid_key(key: Column, lanes=config.LANES, types=config.SENSOR_TYPES) -> Col
 
 def capitalize_first(word: Column) -> Column:
     """The word with its first letter upper case and the rest as given."""
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.substring(word, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
 
 
 def stat_collection(sensor_type: Column, stat: Column) -> Column:

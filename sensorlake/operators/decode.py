@@ -93,7 +93,7 @@ def judge_messages(
         created.alias("_created"),
         event.alias("_event"),
         wire.valid_key(F.col("routing_key"), lanes, types).alias("_key_ok"),
-        wire.is_json_object(F.col("body"), p).alias("_obj_ok"),
+        p.isNotNull().alias("_obj_ok"),
     )
     reason = (
         F.when(~F.col("_key_ok"), F.lit("bad_type"))
@@ -165,7 +165,7 @@ def sender_values(judged: DataFrame) -> DataFrame:
 def parsed_objects(messages: DataFrame) -> DataFrame:
     """Log rows whose body is one JSON object, with the parsed body in ``_p``."""
     df = messages.withColumn("_p", wire.parse_body(F.col("body")))
-    return df.where(wire.is_json_object(F.col("body"), F.col("_p")))
+    return df.where(F.col("_p").isNotNull())
 
 
 def extract_value(messages: DataFrame) -> DataFrame:

@@ -27,16 +27,19 @@ def hour_of_day(ts) -> F.Column:
     return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24)).cast("int")
 
 
-def hourly_forecast(hourly: DataFrame, history_days: int = 7, keys=SERIES) -> DataFrame:
+def hourly_forecast(hourly: DataFrame, history_days: int | None = None, keys=SERIES) -> DataFrame:
     """Forecast hourly averages for the day after each series' last day of data.
 
+    Learns from all history, or from the last ``history_days`` days of each series.
     Returns keys, ``window_start`` (each hour of the forecast day),
     ``forecast_avg``, ``level`` and ``profile``.
     """
     keys = list(keys)
     df = hourly.select(*keys, "window_start", "avg_value", timecols.utc_day(F.col("window_start")).alias("_day"))
     last = df.groupBy(*keys).agg(F.max("_day").alias("_last"))
-    recent = df.join(last, keys).where(F.col("_day") > F.date_sub(F.col("_last"), history_days))
+    recent = df.join(last, keys)
+    if history_days is not None:
+        recent = recent.where(F.col("_day") > F.date_sub(F.col("_last"), history_days))
     level = recent.groupBy(*keys).agg(F.avg("avg_value").alias("level"), F.max("_last").alias("_last"))
     dev = recent.join(level.select(*keys, "level"), keys).select(
         "sensor_type", hour_of_day(F.col("window_start")).alias("_h"), (F.col("avg_value") - F.col("level")).alias("_d")

@@ -28,9 +28,9 @@ def topic_regex(binding_key: Column) -> Column:
         words,
         lambda w: F.when(w == "*", F.lit(r"\.[^.]*"))
         .when(w == "#", F.lit(r"(\.[^.]*)*"))
-        .otherwise(F.concat(F.lit(r"\.\Q"), w, F.lit(r"\E"))),
+        .otherwise(F.concat(F.lit(r"\.\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))),
     )
-    return F.concat(F.lit("^"), F.array_join(pieces, ""), F.lit("$"))
+    return F.concat(F.lit("^"), F.array_join(pieces, ""), F.lit(r"\z"))
 
 
 def topic_matches(routing_key: Column, regex: Column) -> Column:

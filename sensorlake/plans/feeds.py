@@ -149,4 +149,5 @@ def publish_messages(spark: SparkSession, source: str) -> DataFrame:
     deliveries = routed.select("queue", "log_offset", "routing_key", "body")
     path = store_dir(spark, source, "queues")
     store.overwrite(deliveries, path, partition_by=("queue",))
-    return store.read(spark, path).select("queue", "log_offset", "routing_key", "body")
+    # Declared types: a queue may be named like a number, and there may be no delivery to infer them from.
+    return store.read(spark, path, deliveries.schema).select("queue", "log_offset", "routing_key", "body")

@@ -33,14 +33,14 @@ GROUP BY r.batch_start, w.watermark
 """)
 
 
-# Next-day hourly forecast per sensor: level over the last 7 days plus the type's hour profile (DuckDB).
+# Next-day hourly forecast per sensor: level over all its days plus the type's hour profile (DuckDB).
 VALUE_FORECAST_SQL = with_readings("""
 , h AS (
     SELECT sender_no, sensor_type, date_trunc('hour', created_timestamp) AS ws, sum(value) / count(*) AS av
     FROM valid_readings WHERE lane = 'ontime' GROUP BY 1, 2, 3
 ), d AS (SELECT *, CAST(ws AS DATE) AS day FROM h),
 l AS (SELECT sender_no, sensor_type, max(day) AS last FROM d GROUP BY 1, 2),
-rec AS (SELECT d.*, l.last FROM d JOIN l USING (sender_no, sensor_type) WHERE d.day > l.last - INTERVAL 7 DAY),
+rec AS (SELECT d.*, l.last FROM d JOIN l USING (sender_no, sensor_type)),
 lvl AS (SELECT sender_no, sensor_type, avg(av) AS level, max(last) AS last FROM rec GROUP BY 1, 2),
 dev AS (
     SELECT rec.sensor_type, hour(rec.ws) AS hh, rec.av - lvl.level AS dv
@@ -70,7 +70,7 @@ def watermark_drop_count(spark: SparkSession, source: str, delay: str = config.O
     return watermark.watermark_drops(ontime_readings(spark, source), delay=delay)
 
 
-def value_forecast(spark: SparkSession, source: str, history_days: int = 7) -> DataFrame:
+def value_forecast(spark: SparkSession, source: str, history_days: int | None = None) -> DataFrame:
     """Forecast each sensor's hourly averages for the day after its last full day of data."""
     return models.hourly_forecast(stats.hourly_sensor_stats(spark, source), history_days=history_days)
 

@@ -29,15 +29,19 @@ def relay_job(spark: SparkSession, source: str, queues: Sequence[str] | None = N
     Lines are written partitioned by queue; only after that write has
     committed are the frames' delivery tags recorded as acknowledged, so a
     crash before the acknowledgement leads to redelivery, never to loss.
-    Both writes replace earlier output, so a rerun stores each frame once.
+    Both writes replace earlier output of the queues read, so a rerun stores
+    each frame once and a run for some ``queues`` leaves the others as they were.
     Returns the stored lines.
     """
     frames = tables.relay_frames(spark, source)
     if queues is not None:
         frames = frames.where(F.col("queue").isin(list(queues)))
+    write = store.overwrite if queues is None else store.replace_partitions
     lines_path = store_dir(spark, source, "relay", "lines")
-    store.overwrite(relay.relay_lines(frames), lines_path, partition_by=("queue",))
+    write(relay.relay_lines(frames), lines_path, partition_by=("queue",))
     stored = store.read(spark, lines_path, schema=LINES)
+    if queues is not None:
+        stored = stored.where(F.col("queue").isin(list(queues)))
     acks = stored.select("frame_id").join(frames.select("frame_id", "queue", "delivery_tag"), "frame_id")
-    store.overwrite(acks, store_dir(spark, source, "relay", "acks"), partition_by=("queue",))
+    write(acks, store_dir(spark, source, "relay", "acks"), partition_by=("queue",))
     return stored.select("frame_id", "queue", "redelivered", "delivered_at", "line")

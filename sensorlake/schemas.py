@@ -110,9 +110,9 @@ RAW_BODY = T.StructType(
         T.StructField("value", T.StringType()),
         T.StructField("created_timestamp", T.StringType()),
         T.StructField("event_timestamp", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
+FRAMED_BODY = T.StructType([T.StructField("body", RAW_BODY), T.StructField("end", T.IntegerType())])
 
 # A decoded reading, as validate_readings returns it.
 READING_COLUMNS = (

@@ -1,7 +1,8 @@
 """The on-time job: hourly statistics per sensor by measurement time, stored as points.
 
-Rows are decoded and judged once by the ingest stream, whose rejected rows
-form the quarantine.  Valid on-time readings are grouped into UTC hours of their
+The job reads the message log itself, in the order its files arrived, so the
+watermark moves with the log; rejected rows are the ingest's concern.  Valid
+on-time readings are grouped into UTC hours of their
 measurement time per sender and type (areas merged) under a watermark, and
 each closed hour becomes four points (Max, Min, Sum, Avg) appended to a store
 partitioned by collection and date.  Late-lane rows never count.
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 
 from sensorlake import config
 from sensorlake.functions import timecols
-from sensorlake.operators import aggregate
-from sensorlake.sources import store
+from sensorlake.operators import aggregate, decode
+from sensorlake.sources import store, tables
 from sensorlake.streaming import ingest, runner
 
 HEARTBEAT = T.StructType(
@@ -58,14 +59,20 @@ def hourly_points(readings: DataFrame, delay: str, duration: str = "1 hour") ->
     return points.withColumn("date", timecols.utc_day(timecols.add_seconds(F.col("timestamp"), shift)))
 
 
+def _ontime(messages: DataFrame, feed_config: DataFrame) -> DataFrame:
+    """Valid on-time readings; other lanes' messages are never decoded."""
+    keyed = messages.where(F.col("routing_key").isin(decode.lane_keys("ontime")))
+    return decode.valid(decode.judge_messages(keyed, feed_config)).select(*HEARTBEAT.fieldNames())
+
+
 def _closing_time(spark: SparkSession, source: str, delay: str, duration: str) -> datetime | None:
-    """A measurement time late enough to close every window of the judged log.
+    """A measurement time late enough to close every window of the log.
 
     Read once the stream has consumed the log, so no unread row can fall
     behind the watermark it sets.
     """
-    judged = store.read(spark, ingest.judged_path(spark, source), schema=ingest.JUDGED)
-    latest = judged.where(F.col("outcome") == "ontime").agg(F.max("created_timestamp")).first()[0]
+    log = _ontime(tables.read_table(spark, source, "wire_messages"), tables.feed_config(spark, source))
+    latest = log.agg(F.max("created_timestamp")).first()[0]
     if latest is None:
         return None
     step = timecols.duration_seconds(duration)
@@ -78,21 +85,21 @@ def ontime_hourly_job(
     spark: SparkSession,
     source: str,
     delay: str = config.ONTIME_WATERMARK,
-    flush: bool = True,
+    flush: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the on-time job over the log of ``source``; return the stored points.
 
-    With ``flush`` the run ends by closing every open window, which declares
-    the input complete.  The number of rows dropped behind the watermark is
+    Hours still open stay open for the next run.  With ``flush`` the run ends
+    by closing them, which declares the input complete: later rows of those
+    hours are dropped.  The number of rows dropped behind the watermark is
     stored beside the points.  ``max_files_per_trigger`` caps the log files
     read per micro-batch.
     """
-    ingest.ingest(spark, source, max_files_per_trigger)
-    judged = ingest.judged_stream(spark, source, ("ontime",), max_files_per_trigger)
+    log = runner.log_stream(spark, source, max_files_per_trigger)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)
     heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)
-    ontime = judged.select(*HEARTBEAT.fieldNames())
+    ontime = _ontime(log, tables.feed_config(spark, source))
     points = hourly_points(ontime.unionByName(heartbeats), delay)
 
     points_path = runner.job_dir(spark, source, "ontime", "points")
@@ -117,6 +124,11 @@ def ontime_hourly_job(
     return out.select("collection", "metadata", "timestamp", "value")
 
 
+def ontime_hourly_replay(spark: SparkSession, source: str) -> DataFrame:
+    """Run the on-time job over a complete log and close its last hours; return the stored points."""
+    return ontime_hourly_job(spark, source, flush=True)
+
+
 DAILY = T.StructType(
     [
         T.StructField("sender_no", T.IntegerType()),
@@ -131,7 +143,7 @@ DAILY = T.StructType(
 )
 
 
-def stream_daily_rollup(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK, flush: bool = True) -> DataFrame:
+def stream_daily_rollup(spark: SparkSession, source: str, delay: str = config.ONTIME_WATERMARK, flush: bool = False) -> DataFrame:
     """Daily statistics per sensor as a stream, chained on the hourly ones; return the stored days.
 
     Days are stored partitioned by day once the watermark passes their end;

@@ -154,3 +154,35 @@ def test_domains_are_parameters(spark):
     assert default == {0: "bad_type", 1: "bad_area"}
     wider = decode.judge_messages(msgs, _config(spark), areas=("A", "E"), types=("temp", "co2"))
     assert {r.log_offset: r.reject_reason for r in wider.collect()} == {0: None, 1: None}
+
+
+# Made-up bodies that are nearly one JSON object, and what is wrong with each.
+GOOD = '{"sender_no": 1, "area": "A", "value": 2.5, "created_timestamp": [2025,2,3,10,15,0,0,34,0], "event_timestamp": [2025,2,3,10,15,0,0,34,0]}'
+
+
+@pytest.mark.parametrize(
+    ("body", "reason"),
+    [
+        (GOOD, None),
+        (GOOD + "\n", None),
+        (" " + GOOD + "\t\r\n", None),
+        (GOOD.replace('"', "'"), None),
+        (GOOD.replace("2.5", '"2.5"'), None),
+        (GOOD.replace("2.5", '"-1e3"'), None),
+        (GOOD + GOOD, "malformed_json"),
+        (GOOD + "junk}", "malformed_json"),
+        (GOOD[:-1], "malformed_json"),
+        ("[" + GOOD + "]", "malformed_json"),
+        ("", "malformed_json"),
+        ("7", "malformed_json"),
+        (GOOD.replace("2.5", '"1.5d"'), "bad_value"),
+        (GOOD.replace("2.5", '"1.5f"'), "bad_value"),
+        (GOOD.replace("2.5", '"0x1p3"'), "bad_value"),
+        (GOOD.replace("2.5", "NaN"), "bad_value"),
+    ],
+)
+def test_nearly_good_bodies(spark, small, body, reason):
+    log = tables.read_table(spark, small, "wire_messages").limit(1)
+    messages = log.withColumn("body", F.lit(body)).withColumn("routing_key", F.lit("ontime.temp"))
+    row = decode.judge_messages(messages, tables.feed_config(spark, small)).first()
+    assert row.reject_reason == reason

@@ -48,3 +48,15 @@ def test_normalize_utc(spark, small):
         zone = min(names) if names else "UTC"
         want = brute.to_utc(brute.wall(obj.get("created_timestamp")), zone)
         assert got[m["log_offset"]].created_utc == want
+
+
+def test_one_queue_run_leaves_the_others(spark, small):
+    from sensorlake.session import store_dir
+
+    def stored(part):
+        return sorted(map(tuple, spark.read.parquet(store_dir(spark, small, "relay", part)).collect()), key=repr)
+
+    relay.relay_job(spark, small)
+    lines, acks = stored("lines"), stored("acks")
+    relay.relay_job(spark, small, queues=[relay.relay_job(spark, small).first().queue])
+    assert (stored("lines"), stored("acks")) == (lines, acks)

@@ -82,3 +82,14 @@ def test_feeds_and_keys(spark, small):
 def test_publish_messages_rerun(spark, small):
     first = feeds.publish_messages(spark, small).count()
     assert feeds.publish_messages(spark, small).count() == first == sum(_expected_topic(small).values())
+
+
+def test_words_and_queues_are_taken_literally(spark):
+    from pyspark.sql import functions as F
+
+    from sensorlake.operators import routing
+
+    rows = [(r"a\E.b", r"a\E.b", True), (r"a\E.*", r"a\E.c", True), (r"a\E.b", "a.b", False), ("a.b", "a.b\n", False), ("a.+", "a.aa", False)]
+    got = spark.createDataFrame(rows, "binding string, key string, want boolean")
+    got = got.select("want", routing.topic_matches(F.col("key"), routing.topic_regex(F.col("binding"))).alias("got"))
+    assert all(r.want == r.got for r in got.collect())

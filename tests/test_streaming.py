@@ -16,11 +16,11 @@ def _points_map(df):
 
 
 def test_ontime_job_equals_batch_and_restarts(spark, small):
-    streamed = _points_map(ontime.ontime_hourly_job(spark, small))
+    streamed = _points_map(ontime.ontime_hourly_replay(spark, small))
     batch = _points_map(stats.to_points(spark, small))
     assert streamed.keys() == batch.keys()
     assert all(math.isclose(streamed[k], batch[k], rel_tol=1e-9, abs_tol=1e-12) for k in batch)
-    again = ontime.ontime_hourly_job(spark, small)
+    again = ontime.ontime_hourly_replay(spark, small)
     assert again.count() == len(batch)
 
 
@@ -207,7 +207,7 @@ def test_dedup_across_batches(spark, small):
 
 
 def test_streams_on_odd_tables(spark, odd):
-    streamed = _points_map(ontime.ontime_hourly_job(spark, odd))
+    streamed = _points_map(ontime.ontime_hourly_replay(spark, odd))
     batch = _points_map(stats.to_points(spark, odd))
     assert streamed.keys() == batch.keys()
     assert all(math.isclose(streamed[k], batch[k], rel_tol=1e-9, abs_tol=1e-12) for k in batch)
@@ -238,8 +238,27 @@ def test_ingest_keeps_every_row(spark, small):
 def test_stream_daily_rollup_equals_batch(spark, small):
     from sensorlake.plans import jobs
 
-    streamed = {(r.sender_no, r.sensor_type, r.day): (r.n, r.max_value, r.sum_value) for r in ontime.stream_daily_rollup(spark, small).collect()}
+    streamed = {(r.sender_no, r.sensor_type, r.day): (r.n, r.max_value, r.sum_value) for r in ontime.stream_daily_rollup(spark, small, flush=True).collect()}
     batch = {(r.sender_no, r.sensor_type, r.day): (r.n, r.max_value, r.sum_value) for r in jobs.daily_rollup_job(spark, small).collect()}
     assert streamed.keys() == batch.keys()
     for k, (n, mx, sm) in batch.items():
         assert streamed[k][0] == n and streamed[k][1] == mx and math.isclose(streamed[k][2], sm, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_growing_log_with_capped_triggers_loses_nothing(spark, small):
+    import os
+    import shutil
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="grow-")
+    shutil.copy(os.path.join(small, "feed_config.parquet"), root)
+    log = os.path.join(root, "wire_messages.parquet")
+    os.makedirs(log)
+    rows = sorted(pq.read_table(os.path.join(small, "wire_messages.parquet")).to_pylist(), key=lambda r: r["log_offset"])
+    step = len(rows) // 4 + 1
+    for k in range(4):
+        _write_log_file(spark, log, f"part-{k}.parquet", rows[k * step : (k + 1) * step], 1_700_000_000 + 100 * k)
+        if k in (0, 2):
+            ontime.ontime_hourly_job(spark, root, max_files_per_trigger=1)
+    streamed = _points_map(ontime.ontime_hourly_job(spark, root, flush=True, max_files_per_trigger=1))
+    assert streamed == _points_map(stats.to_points(spark, root))
