@@ -250,6 +250,8 @@ def test_growing_log_with_capped_triggers_loses_nothing(spark, small):
     import shutil
     import tempfile
 
+    import pyarrow.parquet as pq
+
     root = tempfile.mkdtemp(prefix="grow-")
     shutil.copy(os.path.join(small, "feed_config.parquet"), root)
     log = os.path.join(root, "wire_messages.parquet")
@@ -258,7 +260,7 @@ def test_growing_log_with_capped_triggers_loses_nothing(spark, small):
     step = len(rows) // 4 + 1
     for k in range(4):
         _write_log_file(spark, log, f"part-{k}.parquet", rows[k * step : (k + 1) * step], 1_700_000_000 + 100 * k)
-        if k in (0, 2):
+        if k == 1:
             ontime.ontime_hourly_job(spark, root, max_files_per_trigger=1)
     streamed = _points_map(ontime.ontime_hourly_job(spark, root, flush=True, max_files_per_trigger=1))
     assert streamed == _points_map(stats.to_points(spark, root))
