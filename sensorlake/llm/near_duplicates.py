@@ -9,9 +9,9 @@ rarest ``COORDINATES - MATCHES + 1`` postings, so only those are merged
 without merging their postings (skip).
 
 Within a posting, documents gather around leaders instead of being paired.
-Signature distance obeys the triangle inequality: if a document is within
-``NEAR`` of a leader, each partner of it is within ``NEAR + COORDINATES -
-MATCHES``.  Every pair above the match threshold therefore meets in some
+Signature distance obeys the triangle inequality: if the documents of a leader
+are within some radius of it, each partner of theirs is within that radius plus
+``COORDINATES - MATCHES``.  Every pair above the match threshold therefore meets in some
 leader's group, where similarity is computed exactly on the full shingle sets.
 """
 
@@ -31,7 +31,7 @@ from sensorlake.session import checkpoint_root
 # At similarity 0.8, fewer than 15 of 32 coordinates agree once in 100,000 pairs.
 COORDINATES = 32
 MATCHES = 15
-NEAR = 12
+NEAR = 15
 # Larger groups are compared in blocks of so many documents, each pair of blocks in a group of its own.
 GROUP = 4096
 
@@ -84,39 +84,39 @@ class _Posting:
     def __init__(self) -> None:
         self.ids: list[int] = []
         self.signatures: list[np.ndarray] = []
-        self.outside = np.zeros((0, 0), bool)
+        # How far the documents that belong to each leader are from it, at most.
+        self.radius = np.zeros(0, np.int64)
 
     def join(self, ids: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place documents, in order, and return whom they join as (leader, document).
 
         A document belongs to the first leader within ``NEAR``, or becomes one.
-        It joins that leader's group, those of earlier leaders within reach,
-        and those of later ones only if they have a document that did not join
-        its own leader's group; otherwise the two meet there.
+        Of two matching documents with different leaders, one joins the other's
+        group: the one with the later leader or, if they come in different
+        calls, the later document.
         """
         free = np.ones(len(ids), bool)
         own = np.zeros(len(ids), np.int64)
-        reach = []
+        apart = []
         number = 0
         while number < len(self.ids) or free.any():
-            first = 0
             if number == len(self.ids):
                 first = int(free.argmax())
                 self.ids.append(int(ids[first]))
                 self.signatures.append(signatures[first].copy())
-            apart = (signatures != self.signatures[number]).sum(axis=1)
-            apart[:first] = COORDINATES + 1
-            near = free & (apart <= NEAR)
+            apart.append((signatures != self.signatures[number]).sum(axis=1).astype(np.int8))
+            near = free & (apart[-1] <= NEAR)
             own[near] = number
             free &= ~near
-            reach.append(apart <= NEAR + COORDINATES - MATCHES)
             number += 1
-        joined = np.array(reach)
-        belongs = own == np.arange(number)[:, None]
-        outside = belongs.astype(np.float32) @ (~joined).T.astype(np.float32) > 0
-        outside[: len(self.outside), : len(self.outside)] |= self.outside
-        self.outside = outside
-        joined &= (np.arange(number)[:, None] <= own) | outside[:, own]
+        distances = np.array(apart)
+        # New leaders have no documents from earlier calls to meet.
+        before = np.r_[self.radius, np.full(number - len(self.radius), -COORDINATES)]
+        self.radius = np.maximum(before, 0)
+        np.maximum.at(self.radius, own, distances[own, np.arange(len(ids))])
+        within = COORDINATES - MATCHES
+        later = np.arange(number)[:, None] <= own
+        joined = (distances <= (before + within)[:, None]) | (later & (distances <= (self.radius + within)[:, None]))
         leader, member = np.nonzero(joined)
         leader, member = np.array(self.ids)[leader], ids[member]
         return leader[leader != member], member[leader != member]

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from sensorlake.llm import decontamination, near_duplicates, repeated_windows
@@ -46,6 +47,28 @@ def test_near_duplicates(spark, seed):
     assert all(r.kept == (r.component_id == i) and r.n_shingles == len(sets[i]) for i, r in got.items())
 
 
+@pytest.mark.parametrize("pieces", [1, 2, 7])
+def test_matching_signatures_meet_at_a_leader(pieces):
+    """Whatever the order of arrival, two signatures above the match threshold share a leader's group."""
+    draw = np.random.default_rng(pieces)
+    size, matches = near_duplicates.COORDINATES, near_duplicates.MATCHES
+    centres = draw.integers(0, 50, (3, size))
+    signatures = centres[draw.integers(0, 3, 300)]
+    changed = draw.random(signatures.shape) < draw.random((300, 1)) * 0.6
+    signatures = np.where(changed, draw.integers(0, 50, signatures.shape), signatures).astype(np.uint32)
+    posting = near_duplicates._Posting()
+    groups = {}
+    for ids in np.array_split(np.arange(300), pieces):
+        for leader, member in zip(*(x.tolist() for x in posting.join(ids, signatures[ids]))):
+            groups.setdefault(leader, {leader}).add(member)
+    met = np.eye(300, dtype=bool)
+    for group in groups.values():
+        met[np.ix_(list(group), list(group))] = True
+    matching = (signatures[:, None] == signatures).sum(axis=2) >= matches
+    assert matching.sum() > 1000
+    assert not (matching & ~met).any()
+
+
 def test_repeated_windows(spark):
     rows = corpus(3)
     size = 20
