@@ -38,19 +38,23 @@ def topic_matches(routing_key: Column, regex: Column) -> Column:
     return F.regexp_like(F.concat(F.lit("."), routing_key), regex)
 
 
+def _topic_patterns(bindings: DataFrame) -> DataFrame:
+    topic = bindings.where(F.col("exchange_type") == "topic")
+    return topic.select(F.col("exchange").alias("_bx"), "queue", topic_regex(F.col("binding_key")).alias("_re")).distinct()
+
+
+def _accepts(keys: DataFrame, topic: DataFrame) -> Column:
+    return (keys["exchange"] == topic["_bx"]) & topic_matches(keys["routing_key"], topic["_re"])
+
+
 def topic_routes(keys: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Routing table ``(exchange, routing_key, queue)`` for the given distinct keys.
+    """``keys`` with each ``queue`` that a topic binding routes them to.
 
-    ``keys`` holds distinct ``(exchange, routing_key)`` pairs.  A queue appears
-    once per key however many of its bindings match.
+    ``keys`` holds distinct rows with an ``exchange`` and a ``routing_key``.  A
+    queue appears once per row however many of its bindings match.
     """
-    topic = (
-        bindings.where(F.col("exchange_type") == "topic")
-        .select(F.col("exchange").alias("_bx"), "queue", topic_regex(F.col("binding_key")).alias("_re"))
-        .distinct()
-    )
-    matched = keys.join(topic, keys["exchange"] == topic["_bx"]).where(topic_matches(F.col("routing_key"), F.col("_re")))
-    return matched.select("exchange", "routing_key", "queue").distinct()
+    topic = _topic_patterns(bindings)
+    return keys.join(topic, _accepts(keys, topic)).select(*(keys[c] for c in keys.columns), "queue").distinct()
 
 
 def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -60,11 +64,10 @@ def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     return messages.join(routes, ["exchange", "routing_key"])
 
 
-def unrouted(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Messages that no topic binding of their exchange accepts."""
-    keys = messages.select("exchange", "routing_key").distinct()
-    routes = topic_routes(keys, bindings).select("exchange", "routing_key").distinct()
-    return messages.join(routes, ["exchange", "routing_key"], "left_anti")
+def unrouted(keys: DataFrame, bindings: DataFrame) -> DataFrame:
+    """The rows of ``keys`` that no topic binding of their exchange accepts."""
+    topic = _topic_patterns(bindings)
+    return keys.join(topic, _accepts(keys, topic), "left_anti")
 
 
 def route_direct(messages: DataFrame, bindings: DataFrame, exchange: str) -> DataFrame:

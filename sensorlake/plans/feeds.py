@@ -120,23 +120,31 @@ def route_fanout(spark: SparkSession, source: str, exchange: str = "broadcast")
 
 
 def unrouted_messages(spark: SparkSession, source: str) -> DataFrame:
-    """Messages no binding of their exchange accepts, which a broker would drop."""
-    lost = routing.unrouted(tables.wire_messages(spark, source), tables.bindings(spark, source))
-    return lost.groupBy("exchange", "routing_key").agg(
+    """Messages no binding of their exchange accepts, which a broker would drop.
+
+    The log is counted per key first, so only the few distinct keys are matched.
+    """
+    log = tables.read_table(spark, source, "wire_messages")
+    counts = log.groupBy("exchange", "routing_key").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
     )
+    return routing.unrouted(counts, tables.bindings(spark, source))
 
 
 def queue_hourly_depth(spark: SparkSession, source: str) -> DataFrame:
-    """Deliveries and body bytes each queue received per arrival hour."""
+    """Deliveries and body bytes each queue received per arrival hour.
+
+    The log is counted per key and hour first, so only those counts are routed.
+    """
     use_utc(spark)
-    routed = routing.route_topic(tables.wire_messages(spark, source), tables.bindings(spark, source))
-    routed = routed.withColumn("hour_start", timecols.utc_hour(F.col("received_at")))
-    return routed.groupBy("queue", "hour_start").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("body")).cast("long").alias("bytes")
+    log = tables.read_table(spark, source, "wire_messages").withColumn("hour_start", timecols.utc_hour(F.col("received_at")))
+    counts = log.groupBy("exchange", "routing_key", "hour_start").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("body")).alias("bytes")
     )
+    routed = routing.topic_routes(counts, tables.bindings(spark, source))
+    return routed.groupBy("queue", "hour_start").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
 
 
 def publish_messages(spark: SparkSession, source: str) -> DataFrame:

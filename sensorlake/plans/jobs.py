@@ -139,7 +139,8 @@ def series_backfill_job(
     for lateness) are stored partitioned by collection and UTC day of the
     window start; only the partitions of the range are overwritten, so
     running the job twice leaves exactly these points and other days
-    untouched.  Days default to the first and last day with on-time data
+    untouched.  A stored partition of the range that has no points any more is
+    overwritten with one empty row, which readers skip.  Days default to the first and last day with on-time data
     (days without it have no points to write).
     """
     use_utc(spark)
@@ -158,6 +159,11 @@ def series_backfill_job(
         "date", timecols.utc_day(timecols.add_seconds(F.col("timestamp"), -3600))
     )
     path = store_dir(spark, source, "points")
+    if store.exists(spark, path):
+        stored = store.read(spark, path, schema=POINTS_SCHEMA).where(F.col("date").between(F.lit(from_day), F.lit(to_day)))
+        stale = stored.select("collection", "date").distinct().join(points, ["collection", "date"], "left_anti")
+        # The partitions are about to be overwritten, so their names are written down first.
+        points = points.unionByName(stale.checkpoint(), allowMissingColumns=True)
     store.replace_partitions(points, path, ["collection", "date"])
     out = store.read(spark, path, schema=POINTS_SCHEMA).where(F.col("date").between(F.lit(from_day), F.lit(to_day)))
-    return out.select("collection", "metadata", "timestamp", "value")
+    return out.where(F.col("timestamp").isNotNull()).select("collection", "metadata", "timestamp", "value")

@@ -1,6 +1,7 @@
 """Hourly and daily statistics against plain-Python aggregation, and their laws."""
 
 import collections
+import datetime as dt
 import functools
 import math
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import jobs, stats
+from sensorlake.session import store_dir
+from sensorlake.sources import store
 from tests import brute
 
 
@@ -146,3 +149,29 @@ def test_arrival_batches(spark, small):
         groups[(brute.hour(r["received_at"]), r["sender_no"], r["sensor_type"])] += 1
     got = stats.arrival_batch_job(spark, small).collect()
     assert {((r.batch_end - __import__("datetime").timedelta(hours=1)), r.sender_no, r.sensor_type): r.n for r in got} == dict(groups)
+
+
+def test_backfill_repairs_only_its_range(spark, small, tmp_path):
+    """Points that are no longer valid go, those of other days stay as they were."""
+    source = str(tmp_path)
+    log = spark.read.parquet(f"{small}/wire_messages.parquet")
+    spark.read.parquet(f"{small}/feed_config.parquet").write.parquet(f"{source}/feed_config.parquet")
+    log.write.parquet(f"{source}/wire_messages.parquet")
+    key = ["collection", "metadata", "timestamp", "value"]
+
+    def day(r):
+        return (r.timestamp - dt.timedelta(hours=1)).date()
+
+    before = jobs.series_backfill_job(spark, source).select(key).collect()
+    days = sorted({day(r) for r in before})
+    log.where("routing_key <> 'ontime.temp'").write.mode("overwrite").parquet(f"{source}/wire_messages.parquet")
+    spark.catalog.refreshByPath(source)
+    want = {tuple(r) for r in stats.to_points(spark, source).select(key).collect() if day(r) == days[1]}
+    assert len(want) < sum(day(r) == days[1] for r in before)
+    for _ in range(2):
+        got = jobs.series_backfill_job(spark, source, days[1], days[1]).collect()
+        assert len(got) == len(want)
+        assert {tuple(r)[:3] for r in got} == {r[:3] for r in want}
+    path = store_dir(spark, source, "points")
+    stored = store.read(spark, path, schema=jobs.POINTS_SCHEMA).where("timestamp is not null").select(key).collect()
+    assert {tuple(r) for r in stored if day(r) != days[1]} == {tuple(r) for r in before if day(r) != days[1]}
