@@ -26,6 +26,8 @@ JSON_OPTIONS = {
 _SIX_INTEGERS = r"^\[-?[0-9]+(,-?[0-9]+){5}[,\]]"
 # A decimal number; a cast alone would also take forms such as 1.5d and 0x1p3.
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A text value that begins with a bracket: it must not pass for the array it spells.
+_QUOTED_ARRAY = r"""["'](\[|\\u005[bB])"""
 # Raw text of an array whose items are all JSON integers (or that is empty).
 _ALL_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
 
@@ -36,9 +38,23 @@ def parse_body(body: Column) -> Column:
     The body is parsed as a field of a larger object with a field after it.
     That field is only reached if the body ends where it should, so truncated
     bodies and text after the object are found out; white space is not.
+
+    Raw texts do not tell the array ``[1, 2]`` from the string ``"[1, 2]"``.
+    The few bodies with such a string are parsed once more with the times'
+    types kept, and a time that is no array becomes null.
     """
-    framed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), schemas.FRAMED_BODY, JSON_OPTIONS)
-    return F.when(framed["end"] == 1, framed["body"])
+    text = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
+    framed = F.from_json(text, schemas.FRAMED_BODY, JSON_OPTIONS)
+    typed = F.from_json(text, schemas.TYPED_TIMES, JSON_OPTIONS)["body"]
+    fields = [
+        F.when(F.to_json(typed[name]).startswith("["), framed["body"][name]).alias(name)
+        if name in schemas.TIME_FIELDS
+        else framed["body"][name].alias(name)
+        for name in schemas.RAW_BODY.fieldNames()
+    ]
+    return F.when(body.rlike(_QUOTED_ARRAY), F.when(framed["end"] == 1, F.struct(*fields))).otherwise(
+        F.when(framed["end"] == 1, framed["body"])
+    )
 
 
 def to_finite_double(raw: Column) -> Column:

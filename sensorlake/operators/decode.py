@@ -67,12 +67,16 @@ def judge_messages(
     areas: Sequence[str] = config.AREAS,
     types: Sequence[str] = config.SENSOR_TYPES,
     lanes: Sequence[str] = config.LANES,
+    on_error: str = "reject",
 ) -> DataFrame:
     """All message columns, the decoded reading and ``reject_reason``.
 
     Valid rows have a null ``reject_reason``; on rejected rows every decoded
-    column is null.  The accepted areas, types and lanes are parameters.
+    column is null.  The accepted areas, types and lanes are parameters.  With
+    ``on_error="fail"`` the first rejected row stops the job instead.
     """
+    if on_error not in ("reject", "fail"):
+        raise ValueError(f"on_error is 'reject' or 'fail', not {on_error!r}")
     p = F.col("_p")
     df = messages.withColumn("_p", wire.parse_body(F.col("body")))
     df = df.withColumn("_area_raw", p["area"])
@@ -103,6 +107,9 @@ def judge_messages(
         .when(F.col("_value").isNull(), F.lit("bad_value"))
         .when(F.col("_created").isNull() | F.col("_event").isNull(), F.lit("bad_timestamp"))
     )
+    if on_error == "fail":
+        message = F.concat_ws(" ", F.lit("rejected message"), F.col("log_offset"), reason, F.col("body"))
+        reason = F.when(reason.isNotNull(), F.raise_error(message).cast("string"))
     ok = reason.isNull()
     decoded = F.struct(
         F.when(ok, F.col("_lane")).alias("lane"),

@@ -58,11 +58,20 @@ def hourly_forecast(hourly: DataFrame, history_days: int | None = None, keys=SER
     )
 
 
-def score_readings(readings: DataFrame, threshold: float = 3.0, keys=SENSOR) -> DataFrame:
-    """Each reading's distance from its sensor's clipped mean, in clipped deviations."""
+def fit_normal(readings: DataFrame, keys=SENSOR) -> DataFrame:
+    """What is normal for each sensor: the clipped mean and deviation of its readings."""
     keys = list(keys)
-    model = baseline.sigma_clip(readings.select(*keys, "value"), keys).select(*keys, "mean", "std")
-    scored = readings.join(model, keys)
+    return baseline.sigma_clip(readings.select(*keys, "value"), keys).select(*keys, "mean", "std")
+
+
+def score_readings(readings: DataFrame, model: DataFrame, threshold: float = 3.0, keys=SENSOR) -> DataFrame:
+    """Each reading's distance from its sensor's clipped mean, in clipped deviations.
+
+    Readings of sensors that the model has not seen have no score and are not
+    anomalies.
+    """
+    keys = list(keys)
+    scored = readings.join(model, keys, "left")
     score = F.when(F.col("std") > 0, F.abs(F.col("value") - F.col("mean")) / F.col("std"))
     return scored.select(
         "log_offset",
@@ -72,7 +81,7 @@ def score_readings(readings: DataFrame, threshold: float = 3.0, keys=SENSOR) ->
         "mean",
         "std",
         score.alias("score"),
-        F.coalesce(score > F.lit(threshold), (F.col("value") != F.col("mean"))).alias("is_anomaly"),
+        F.coalesce(score > F.lit(threshold), F.col("value") != F.col("mean"), F.lit(False)).alias("is_anomaly"),
     )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.operators import models, watermark
@@ -11,6 +14,7 @@ from sensorlake.plans.common import ontime_readings
 from sensorlake.plans.judged_sql import with_readings
 from sensorlake.plans.sensors import sigma_baseline_ctes
 from sensorlake.session import checkpoint_root
+from sensorlake.sources import tables
 
 
 # On-time rows an hourly window job with a 4-hour watermark drops, per arrival hour (DuckDB).
@@ -54,14 +58,16 @@ LEFT JOIN prof p ON p.sensor_type = lvl.sensor_type AND p.hh = g.hh
 """)
 
 
-# Each on-time reading scored against its sensor's clipped baseline (DuckDB).
-READING_ANOMALY_MODEL_SQL = with_readings(sigma_baseline_ctes() + """
+# On-time readings of the last arrival day scored against their sensor's clipped baseline of the days before (DuckDB).
+_LAST_DAY = "(SELECT date_trunc('day', max(timezone('UTC', received_at))) FROM wire_messages)"
+READING_ANOMALY_MODEL_SQL = with_readings(sigma_baseline_ctes(where=f"timezone('UTC', received_at) < {_LAST_DAY}") + f"""
 , s AS (
     SELECT r.log_offset, r.area, r.sender_no, r.sensor_type, r.value, r.created_timestamp, b.mean, b.std,
            CASE WHEN b.std > 0 THEN abs(r.value - b.mean) / b.std END AS score
-    FROM valid_readings r JOIN baseline b USING (area, sender_no, sensor_type) WHERE r.lane = 'ontime'
+    FROM valid_readings r LEFT JOIN baseline b USING (area, sender_no, sensor_type)
+    WHERE r.lane = 'ontime' AND timezone('UTC', r.received_at) >= {_LAST_DAY}
 )
-SELECT *, coalesce(score > 3.0, value <> mean) AS is_anomaly FROM s
+SELECT *, coalesce(score > 3.0, value <> mean, FALSE) AS is_anomaly FROM s
 """)
 
 
@@ -75,10 +81,21 @@ def value_forecast(spark: SparkSession, source: str, history_days: int | None =
     return models.hourly_forecast(stats.hourly_sensor_stats(spark, source), history_days=history_days)
 
 
-def reading_anomaly_model(spark: SparkSession, source: str, threshold: float = 3.0) -> DataFrame:
-    """Score every on-time reading against its sensor's robust baseline."""
+def reading_anomaly_model(
+    spark: SparkSession, source: str, threshold: float = 3.0, since: datetime | None = None
+) -> DataFrame:
+    """Learn each sensor's normal values from older on-time readings and score the new ones.
+
+    Readings that arrived before ``since`` train the model and the others are
+    scored.  By default the last UTC day on which messages arrived is new.
+    """
     checkpoint_root(spark)
-    return models.score_readings(ontime_readings(spark, source), threshold=threshold)
+    readings = ontime_readings(spark, source)
+    if since is None:
+        last = tables.read_table(spark, source, "wire_messages").agg(F.max("received_at").alias("at"))
+        since = last.select(F.date_trunc("day", "at")).first()[0]
+    model = models.fit_normal(readings.where(F.col("received_at") < F.lit(since)))
+    return models.score_readings(readings.where(F.col("received_at") >= F.lit(since)), model, threshold=threshold)
 
 
 def sensor_profile_clusters(spark: SparkSession, source: str, k: int = 4, seed: int = 7) -> DataFrame:

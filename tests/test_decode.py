@@ -179,6 +179,9 @@ GOOD = '{"sender_no": 1, "area": "A", "value": 2.5, "created_timestamp": [2025,2
         (GOOD.replace("2.5", '"1.5f"'), "bad_value"),
         (GOOD.replace("2.5", '"0x1p3"'), "bad_value"),
         (GOOD.replace("2.5", "NaN"), "bad_value"),
+        (GOOD.replace("[2025,2,3,10,15,0,0,34,0]", '"[2025,2,3,10,15,0]"', 1), "bad_timestamp"),
+        (GOOD.replace("[2025,2,3,10,15,0,0,34,0]", '"\\u005b2025,2,3,10,15,0]"', 1), "bad_timestamp"),
+        (GOOD.replace("}", ', "note": "[1]"}'), None),
     ],
 )
 def test_nearly_good_bodies(spark, small, body, reason):
@@ -186,3 +189,13 @@ def test_nearly_good_bodies(spark, small, body, reason):
     messages = log.withColumn("body", F.lit(body)).withColumn("routing_key", F.lit("ontime.temp"))
     row = decode.judge_messages(messages, tables.feed_config(spark, small)).first()
     assert row.reject_reason == reason
+
+
+def test_fail_on_the_first_rejected_row(spark, small):
+    log = tables.read_table(spark, small, "wire_messages").limit(1).withColumn("routing_key", F.lit("ontime.temp"))
+    cfg = tables.feed_config(spark, small)
+    good = decode.judge_messages(log.withColumn("body", F.lit(GOOD)), cfg, on_error="fail")
+    assert decode.valid(good).count() == 1
+    bad = decode.judge_messages(log.withColumn("body", F.lit(GOOD[:-1])), cfg, on_error="fail")
+    with pytest.raises(Exception, match="malformed_json"):
+        decode.valid(bad).select("value").collect()

@@ -31,7 +31,10 @@ def test_forecast_beats_flat_level_on_held_out_day(spark):
 
 def test_anomaly_scores(spark, small):
     out = model_plans.reading_anomaly_model(spark, small)
-    assert out.count() == model_plans.ontime_readings(spark, small).count()
+    readings = model_plans.ontime_readings(spark, small)
+    last_day = max(r.received_at for r in readings.select("received_at").collect()).date()
+    new = readings.where(F.to_date("received_at") == F.lit(last_day)).count()
+    assert 0 < out.count() == new < readings.count()
     flagged = out.where("is_anomaly").collect()
     assert all(r.score is None or r.score > 3.0 for r in flagged)
 
@@ -69,7 +72,7 @@ def test_anomaly_scores_match_clipped_baseline(spark):
             rows.append((offset, *key, float(v), dt.datetime(2025, 1, 1)))
             offset += 1
     df = spark.createDataFrame(rows, "log_offset long, area string, sender_no int, sensor_type string, value double, created_timestamp timestamp")
-    got = {r.log_offset: r for r in models.score_readings(df).collect()}
+    got = {r.log_offset: r for r in models.score_readings(df, models.fit_normal(df)).collect()}
     for key, vs in values.items():
         mean, std, *_ = _clip(vs)
         for off, *k, v, _ in (r for r in rows if tuple(r[1:4]) == key):
