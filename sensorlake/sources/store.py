@@ -41,6 +41,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def merge(df: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str], schema: T.StructType) -> None:
+    """Add ``df`` to the table at ``path``; its rows replace stored ones with the same ``key``.
+
+    Only the partitions that ``df`` has rows for are read and rewritten, and
+    merging the same rows again changes nothing.  ``df`` is read several times.
+    """
+    if exists(df.sparkSession, path):
+        stored = read(df.sparkSession, path, schema=schema)
+        kept = stored.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        kept = kept.join(df.select(*key), list(key), "left_anti")
+        # Written down before the write replaces the files it comes from.
+        df = kept.unionByName(df).checkpoint()
+    replace_partitions(df, path, partition_by)
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df`` to the table at ``path``."""
     writer = _balanced(df, partition_by).write.mode("append")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import timecols
 from sensorlake.operators import aggregate
@@ -48,30 +49,31 @@ def batch_stats(readings: DataFrame, batch_seconds: int) -> DataFrame:
     )
 
 
-def stream_batch_stats(spark: SparkSession, source: str, batch: str = "1 hour", trigger: str | None = None) -> DataFrame:
-    """Run the per-trigger statistics over the log; return the stored rows.
+def start_batch_stats(
+    readings: DataFrame, path: str, checkpoint: str, batch: str = "1 hour", trigger: dict | None = None
+) -> StreamingQuery:
+    """Start storing the statistics of each trigger's readings at ``path``; return the query's handle.
 
-    ``trigger`` (a processing-time interval such as ``"1 hour"``) runs the
-    query live; without it the available log is processed and the query stops.
+    An arrival hour that is split over triggers has one row per trigger,
+    told apart by ``batch_id``.
     """
-    checkpoint_root(spark)
     seconds = timecols.duration_seconds(batch)
-    ingest.ingest(spark, source)
-    readings = ingest.judged_stream(spark, source, ("ontime",))
-    path = runner.job_dir(spark, source, "arrival_batches", "out")
 
     def write(df: DataFrame, batch_id: int) -> None:
         stats = batch_stats(df, seconds).withColumn("batch_id", F.lit(batch_id).cast("long"))
         store.replace_partitions(stats, path, ["batch_id"])
 
-    writer = readings.writeStream.foreachBatch(write).option(
-        "checkpointLocation", runner.job_dir(spark, source, "arrival_batches", "_ck")
-    )
-    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    query = writer.start()
-    if trigger:
-        return store.read(spark, path, schema=OUT)
-    runner.run_to_end(query)
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or runner.TO_END)).start()
+
+
+def stream_batch_stats(spark: SparkSession, source: str, batch: str = "1 hour") -> DataFrame:
+    """Run the per-trigger statistics over the log to its end; return the stored rows."""
+    checkpoint_root(spark)
+    ingest.ingest(spark, source)
+    readings = ingest.judged_stream(spark, source, ("ontime",))
+    path = runner.job_dir(spark, source, "arrival_batches", "out")
+    runner.run_to_end(start_batch_stats(readings, path, runner.job_dir(spark, source, "arrival_batches", "_ck"), batch))
     if not store.exists(spark, path):
-        return spark.createDataFrame([], OUT).drop("batch_id")
-    return store.read(spark, path, schema=OUT).drop("batch_id")
+        return spark.createDataFrame([], OUT)
+    return store.read(spark, path, schema=OUT)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import config
 from sensorlake.functions import timecols, wire
@@ -45,10 +46,14 @@ FROM r WHERE value < lo OR value > hi
 """)
 
 
-def _kept(spark: SparkSession, source: str, outcomes: tuple[str, ...]) -> DataFrame:
-    """Valid readings of the given lanes, streamed from the judged log (brought up to date first)."""
-    ingest.ingest(spark, source)
-    return ingest.judged_stream(spark, source, outcomes)
+def _kept(spark: SparkSession, source: str, outcomes: tuple[str, ...], max_files: int | None) -> DataFrame:
+    """Valid readings of the given lanes, streamed from the judged log (brought up to date first).
+
+    ``max_files`` caps the files of a micro-batch, so that a long log is read
+    in steps and a failed run resumes at the last one.
+    """
+    ingest.ingest(spark, source, max_files)
+    return ingest.judged_stream(spark, source, outcomes, max_files)
 
 
 def _run(spark: SparkSession, source: str, job: str, kept: DataFrame, partition_by=()) -> str:
@@ -91,12 +96,25 @@ def late_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def late_capture_job(spark: SparkSession, source: str) -> DataFrame:
+def start_late_capture(
+    messages: DataFrame, feed_config: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, on_error: str = "reject"
+) -> StreamingQuery:
+    """Start capturing the late readings of any stream of wire messages; return the query's handle.
+
+    ``trigger`` is as for ``runner.file_sink``.  Rejected messages are skipped
+    or, with ``on_error="fail"``, stop the query.
+    """
+    late = messages.where(F.col("routing_key").isin(decode.lane_keys("late")))
+    rows = late_rows(decode.judge_messages(late, feed_config, on_error=on_error))
+    return runner.file_sink(rows, path, checkpoint, ("collection", "date"), trigger=trigger)
+
+
+def late_capture_job(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every valid late reading, stored by collection and date; return the store.
 
     Rejected rows stay in the ingest's quarantine partitions.
     """
-    path = _run(spark, source, "late", late_rows(_kept(spark, source, ("late",))), ("collection", "date"))
+    path = _run(spark, source, "late", late_rows(_kept(spark, source, ("late",), max_files_per_trigger)), ("collection", "date"))
     out = store.read(spark, path, schema=LATE_SCHEMA)
     return out.select("log_offset", "collection", "sender_no", "area", "value", "event_timestamp", "created_timestamp")
 
@@ -126,9 +144,11 @@ def raw_points(judged: DataFrame, collection: str) -> DataFrame:
     )
 
 
-def raw_archive_job(spark: SparkSession, source: str, collection: str = config.RAW_COLLECTION) -> DataFrame:
+def raw_archive_job(
+    spark: SparkSession, source: str, collection: str = config.RAW_COLLECTION, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Archive every valid reading as a point in ``collection``; return the archive."""
-    kept = _kept(spark, source, ("ontime", "late"))
+    kept = _kept(spark, source, ("ontime", "late"), max_files_per_trigger)
     path = _run(spark, source, f"raw_{collection}", raw_points(kept, collection), ("collection", "date"))
     out = store.read(spark, path, schema=RAW_SCHEMA)
     return out.select("log_offset", "collection", "metadata", "timestamp", "value")
@@ -166,7 +186,7 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def stream_range_alerts(spark: SparkSession, source: str) -> DataFrame:
+def stream_range_alerts(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream alerts for readings outside their type's expected range; return the alerts."""
-    path = _run(spark, source, "alerts", range_alerts(_kept(spark, source, ("ontime", "late"))))
+    path = _run(spark, source, "alerts", range_alerts(_kept(spark, source, ("ontime", "late"), max_files_per_trigger)))
     return store.read(spark, path, schema=ALERT_SCHEMA)

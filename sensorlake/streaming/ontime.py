@@ -4,13 +4,13 @@ The job reads the message log itself, in the order its files arrived, so the
 watermark moves with the log; rejected rows are the ingest's concern.  Valid
 on-time readings are grouped into UTC hours of their
 measurement time per sender and type (areas merged) under a watermark, and
-each closed hour becomes four points (Max, Min, Sum, Avg) appended to a store
-partitioned by collection and date.  Late-lane rows never count.
+each closed hour becomes four points (Max, Min, Sum, Avg) merged into a store
+partitioned by collection and date, so a repeated batch adds nothing.  Late-lane rows never count.
 
 A window closes once the watermark, the latest measurement time seen minus
 the delay, passes its end.  At the end of a bounded replay the job appends a
 heartbeat row to a side stream that moves the watermark past the last window,
-so every hour is written; rows dropped behind the watermark are reported.
+so every hour is written; readings dropped behind the watermark are reported.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import config
 from sensorlake.functions import timecols
 from sensorlake.operators import aggregate, decode
+from sensorlake.session import checkpoint_root, store_dir
 from sensorlake.sources import store, tables
 from sensorlake.streaming import ingest, runner
 
@@ -46,39 +48,76 @@ POINTS = T.StructType(
 )
 
 
-def hourly_points(readings: DataFrame, delay: str, duration: str = "1 hour") -> DataFrame:
-    """Streaming hourly statistics under a watermark, reshaped into dated points.
+POINT_KEY = ["collection", "metadata", "timestamp"]
+CLOSED = "n long, batch long"
+
+
+def dated_points(hours: DataFrame) -> DataFrame:
+    """Points of hourly statistics, with the UTC day that their hour starts on."""
+    points = aggregate.to_points(hours)
+    return points.withColumn("date", timecols.utc_day(timecols.add_seconds(F.col("timestamp"), -3600)))
+
+
+def _store_hours(readings: DataFrame, points: str, closed: str, checkpoint: str, delay: str, trigger: dict | None) -> StreamingQuery:
+    """Start storing each hour once the watermark closes it; readings per batch are counted in ``closed``.
 
     The filter on ``n`` runs on the aggregate, so heartbeat rows (null value)
     still reach the watermark but never form a point.
     """
-    watermarked = readings.withWatermark("created_timestamp", delay)
-    stats = aggregate.streaming_window_stats(watermarked, duration=duration).where(F.col("n") > 0)
-    points = aggregate.to_points(stats, label="end", duration=duration)
-    shift = -timecols.duration_seconds(duration)
-    return points.withColumn("date", timecols.utc_day(timecols.add_seconds(F.col("timestamp"), shift)))
+    hours = aggregate.streaming_window_stats(readings.withWatermark("created_timestamp", delay)).where(F.col("n") > 0)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()
+        n = batch.agg(F.sum("n")).first()[0]
+        if n is not None:
+            store.merge(dated_points(batch), points, ["collection", "date"], POINT_KEY, POINTS)
+            store.replace_partitions(batch.sparkSession.createDataFrame([(n, batch_id)], CLOSED), closed, ["batch"])
 
-def _ontime(messages: DataFrame, feed_config: DataFrame) -> DataFrame:
+    writer = hours.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or runner.TO_END)).start()
+
+
+def start_ontime(
+    messages: DataFrame,
+    feed_config: DataFrame,
+    folder: str,
+    delay: str = config.ONTIME_WATERMARK,
+    trigger: dict | None = None,
+    on_error: str = "reject",
+) -> StreamingQuery:
+    """Start the on-time job on any stream of wire messages; return the query's handle.
+
+    Points go to ``folder/points``.  ``trigger`` holds the arguments of Spark's
+    ``trigger``, such as ``{"processingTime": "1 minute"}`` to run until
+    stopped; by default the query ends with what is there.  The message source
+    sets how much a trigger reads.  Rejected messages are skipped or, with
+    ``on_error="fail"``, stop the query.
+    """
+    checkpoint_root(messages.sparkSession)
+    readings = _ontime(messages, feed_config, on_error)
+    return _store_hours(readings, f"{folder}/points", f"{folder}/closed", f"{folder}/_checkpoint", delay, trigger)
+
+
+def _ontime(messages: DataFrame, feed_config: DataFrame, on_error: str = "reject") -> DataFrame:
     """Valid on-time readings; other lanes' messages are never decoded."""
     keyed = messages.where(F.col("routing_key").isin(decode.lane_keys("ontime")))
-    return decode.valid(decode.judge_messages(keyed, feed_config)).select(*HEARTBEAT.fieldNames())
+    return decode.valid(decode.judge_messages(keyed, feed_config, on_error=on_error)).select(*HEARTBEAT.fieldNames())
 
 
-def _closing_time(spark: SparkSession, source: str, delay: str, duration: str) -> datetime | None:
-    """A measurement time late enough to close every window of the log.
+def _closing_time(spark: SparkSession, source: str, delay: str, duration: str) -> tuple[datetime | None, int]:
+    """A measurement time late enough to close every window of the log, and the log's on-time readings.
 
     Read once the stream has consumed the log, so no unread row can fall
     behind the watermark it sets.
     """
     log = _ontime(tables.read_table(spark, source, "wire_messages"), tables.feed_config(spark, source))
-    latest = log.agg(F.max("created_timestamp")).first()[0]
+    latest, n = log.agg(F.max("created_timestamp"), F.count("*")).first()
     if latest is None:
-        return None
+        return None, 0
     step = timecols.duration_seconds(duration)
     epoch = latest.replace(tzinfo=timezone.utc).timestamp()
     window_end = datetime.fromtimestamp(epoch - epoch % step + step, tz=timezone.utc)
-    return window_end + timedelta(seconds=timecols.duration_seconds(delay))
+    return window_end + timedelta(seconds=timecols.duration_seconds(delay)), n
 
 
 def ontime_hourly_job(
@@ -91,37 +130,36 @@ def ontime_hourly_job(
     """Run the on-time job over the log of ``source``; return the stored points.
 
     Hours still open stay open for the next run.  With ``flush`` the run ends
-    by closing them, which declares the input complete: later rows of those
-    hours are dropped.  The number of rows dropped behind the watermark is
-    stored beside the points.  ``max_files_per_trigger`` caps the log files
-    read per micro-batch.
+    by closing them, which declares the input complete: later readings of those
+    hours are dropped.  The number of readings that the watermark dropped, which
+    is known then, is stored in the job's report.  ``max_files_per_trigger``
+    caps the log files read per micro-batch.
+
+    The store is the one that ``series_backfill_job`` repairs.
     """
+    checkpoint_root(spark)
     log = runner.log_stream(spark, source, max_files_per_trigger)
     heartbeat_path = runner.ensure_table(spark, runner.job_dir(spark, source, "ontime", "heartbeat"), HEARTBEAT)
     heartbeats = spark.readStream.schema(HEARTBEAT).parquet(heartbeat_path)
-    ontime = _ontime(log, tables.feed_config(spark, source))
-    points = hourly_points(ontime.unionByName(heartbeats), delay)
+    readings = _ontime(log, tables.feed_config(spark, source)).unionByName(heartbeats)
+    points = store_dir(spark, source, "points")
+    closed = runner.job_dir(spark, source, "ontime", "closed")
 
-    points_path = runner.job_dir(spark, source, "ontime", "points")
-    checkpoint = runner.job_dir(spark, source, "ontime", "_points_ck")
+    def run() -> None:
+        runner.run_to_end(_store_hours(readings, points, closed, runner.job_dir(spark, source, "ontime", "_ck"), delay, None))
 
-    def run() -> list[dict]:
-        return runner.run_to_end(runner.file_sink(points, points_path, checkpoint, ("collection", "date"), cluster=True))
-
-    progress = run()
+    run()
     if flush:
-        beat = _closing_time(spark, source, delay, "1 hour")
+        beat, n = _closing_time(spark, source, delay, "1 hour")
         last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
         if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
             spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)
-            progress += run()
-    report = spark.createDataFrame(
-        [(datetime.now(timezone.utc), runner.dropped_by_watermark(progress))],
-        "run_at timestamp, rows_dropped_by_watermark long",
-    )
-    store.append(report, runner.job_dir(spark, source, "ontime", "report"))
-    out = store.read(spark, points_path, schema=POINTS)
-    return out.select("collection", "metadata", "timestamp", "value")
+            run()
+        stored = spark.read.schema(CLOSED).parquet(closed).agg(F.sum("n")).first()[0] if n else 0
+        report = spark.createDataFrame([(datetime.now(timezone.utc), n - stored)], "run_at timestamp, readings_dropped long")
+        store.append(report, runner.job_dir(spark, source, "ontime", "report"))
+    out = store.read(spark, points, schema=POINTS) if store.exists(spark, points) else spark.createDataFrame([], POINTS)
+    return out.where(F.col("timestamp").isNotNull()).select("collection", "metadata", "timestamp", "value")
 
 
 def ontime_hourly_replay(spark: SparkSession, source: str) -> DataFrame:
@@ -163,7 +201,7 @@ def stream_daily_rollup(spark: SparkSession, source: str, delay: str = config.ON
 
     run()
     if flush:
-        beat = _closing_time(spark, source, delay, "1 day")
+        beat, _ = _closing_time(spark, source, delay, "1 day")
         last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
         if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
             spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)

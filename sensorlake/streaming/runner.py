@@ -12,6 +12,10 @@ from sensorlake.sources import store, streams
 from sensorlake.session import store_dir, use_utc
 
 
+# Process what is there, then stop.
+TO_END = {"availableNow": True}
+
+
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log of ``source`` as a stream, read with its declared schema.
 
@@ -38,11 +42,15 @@ def file_sink(
     partition_by: Sequence[str] = (),
     output_mode: str = "append",
     name: str | None = None,
-    available_now: bool = True,
+    trigger: dict | None = None,
     cluster: bool = False,
 ) -> StreamingQuery:
     """Start an exactly-once parquet sink; the sink's log makes replays harmless.
 
+    ``trigger`` holds the arguments of Spark's ``trigger``, such as
+    ``{"processingTime": "1 minute"}`` for a live job; by default the query
+    stops once it has processed what is there.
+
     With ``cluster`` rows are shuffled by the partition columns first, so each
     output folder is written by one task.  That suits small aggregated
     outputs only: for row-level outputs it would send a whole partition (a
@@ -61,9 +69,7 @@ def file_sink(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.trigger(**(trigger or TO_END)).start()
 
 
 def run_to_end(*queries: StreamingQuery) -> list[dict]:
@@ -75,11 +81,6 @@ def run_to_end(*queries: StreamingQuery) -> list[dict]:
     return progress
 
 
-def dropped_by_watermark(progress: list[dict]) -> int:
-    """Rows the stateful operators dropped for arriving behind the watermark."""
-    return sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
-
-
 def ensure_table(spark: SparkSession, path: str, schema) -> str:
     """Create an empty parquet table at ``path`` if none exists, so a stream can watch it."""
     if not store.exists(spark, path):

@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from sensorlake.plans import feeds, sensors, stats
+from sensorlake.plans import feeds, jobs, sensors, stats
 from sensorlake.streaming import capture, last_value, ontime
 from sensorlake.streaming import feeds as stream_feeds
 from tests import brute
@@ -133,8 +133,14 @@ def test_watermark_drops_a_row_behind_it(spark, small):
     points = {(r.collection, r.timestamp): r.value for r in out.collect()}
     assert points == {("tempMax", dt.datetime(2025, 2, 3, 1)): 0.0, ("tempMin", dt.datetime(2025, 2, 3, 1)): 0.0,
                       ("tempSum", dt.datetime(2025, 2, 3, 1)): 0.0, ("tempAvg", dt.datetime(2025, 2, 3, 1)): 0.0}
+    assert ontime.ontime_hourly_job(spark, root, delay="1 hour", flush=True).count() == 12
     report = spark.read.parquet(runner.job_dir(spark, root, "ontime", "report"))
-    assert report.agg({"rows_dropped_by_watermark": "sum"}).first()[0] == 1
+    assert [r.readings_dropped for r in report.collect()] == [1]
+    # The backfill counts the dropped reading in the same store.
+    jobs.series_backfill_job(spark, root)
+    repaired = _points_map(ontime.ontime_hourly_job(spark, root, delay="1 hour"))
+    assert repaired == _points_map(stats.to_points(spark, root)) and len(repaired) == 12
+    assert repaired["tempMax", 1, "temp", dt.datetime(2025, 2, 3, 1)] == 3.0
 
 
 def test_restart_resumes_after_new_files(spark, small):
@@ -264,3 +270,31 @@ def test_growing_log_with_capped_triggers_loses_nothing(spark, small):
             ontime.ontime_hourly_job(spark, root, max_files_per_trigger=1)
     streamed = _points_map(ontime.ontime_hourly_job(spark, root, flush=True, max_files_per_trigger=1))
     assert streamed == _points_map(stats.to_points(spark, root))
+
+
+def test_live_jobs_on_relayed_lines(spark, small, tmp_path):
+    from sensorlake.sources import store, streams, tables
+
+    cfg = tables.feed_config(spark, small)
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    # Made-up readings of one sensor, six hours apart, so that the second closes the first one's hour.
+    bodies = []
+    for hour in (1, 7):
+        time = f"[2025,2,3,{hour},0,0,0,34,0]"
+        bodies.append(f'{{"sender_no":1,"area":"A","value":{hour},"created_timestamp":{time},"event_timestamp":{time}}}')
+    (lines / "a.txt").write_text("\n".join(bodies))
+    live = {"processingTime": "1 second"}
+    out = str(tmp_path / "out")
+    query = ontime.start_ontime(streams.relay_lines(spark, str(lines), "ontime.temp", "relay-a"), cfg, out, trigger=live)
+    late = capture.start_late_capture(
+        streams.relay_lines(spark, str(lines), "late.temp", "relay-b"), cfg, f"{out}/late", f"{out}/_late", trigger=live
+    )
+    for running in (query, late):
+        running.processAllAvailable()
+        assert running.isActive
+        running.stop()
+    points = store.read(spark, f"{out}/points", schema=ontime.POINTS).collect()
+    assert sorted(r.collection for r in points) == ["tempAvg", "tempMax", "tempMin", "tempSum"]
+    assert {r.value for r in points} == {1.0}
+    assert store.read(spark, f"{out}/late", schema=capture.LATE_SCHEMA).count() == 2
