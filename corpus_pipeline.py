@@ -18,8 +18,7 @@ from sensorlake.session import checkpoint_root
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = repetition.judge_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(verdicts, "doc_id", "left_semi").select(docs.columns)
+    return repetition.judge_quality(docs, carried=docs.columns).where("kept").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +42,10 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    leaks = decontamination.find_leaks(docs, queries.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Whether a document leaks depends on its text alone, and doc_ids may be missing or repeated.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(texts, queries.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("leak"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

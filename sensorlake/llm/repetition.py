@@ -11,7 +11,7 @@ part of a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -92,7 +92,7 @@ def _repeated_lines(texts: ta.Texts) -> np.ndarray:
     return np.bincount(text[again], minlength=len(texts))
 
 
-def _measure(min_repeat: int):
+def _measure(min_repeat: int, carried: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ta.blocks(batches):
             texts = ta.Texts.of(block.column("text"))
@@ -116,7 +116,8 @@ def _measure(min_repeat: int):
                 longest,
             ]
             names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat"]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns)], names)
+            measured = [block.column("doc_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns)]
+            yield pa.RecordBatch.from_arrays([*measured, *(block.column(n) for n in carried)], [*names, *carried])
 
     return run
 
@@ -128,6 +129,7 @@ def judge_quality(
     max_longest: float = 0.2,
     max_symbols: float = 0.1,
     min_words: int = 50,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document with its statistics, ``base_failed`` and ``kept``.
 
@@ -139,10 +141,13 @@ def judge_quality(
     ``max_covered`` of its words, the longest takes more than ``max_longest``
     of them, or it has more than ``max_symbols`` symbols per word character.
 
-    A null text counts as empty and fails.  Repeated rows are each judged, and
-    columns other than ``doc_id`` and ``text`` are ignored.
+    A null text counts as empty and fails.  Repeated rows and rows without a
+    doc_id are each judged.  Columns named in ``carried`` are added to the
+    result as they are; others are ignored.
     """
-    measured = docs.select("doc_id", "text").mapInArrow(_measure(min_repeat), SCHEMA)
+    carried = [name for name in carried if name != "doc_id"]
+    schema = ", ".join([SCHEMA, *(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)])
+    measured = docs.select("doc_id", "text", *(name for name in carried if name != "text")).mapInArrow(_measure(min_repeat, carried), schema)
     n = F.col("n_words")
     failed = (n < min_words) | (100 * F.col("n_repeat_words") > 50 * n)
     fine = (

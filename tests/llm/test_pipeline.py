@@ -26,3 +26,19 @@ def test_near_dedup_keeps_one_row_of_each_group(spark):
     kept = corpus_pipeline.near_dedup(spark, table(spark, rows), "")
     assert ids_and_texts(kept) == sorted([(3, a + " more"), (7, b), (None, c), (7, d)], key=str)
     assert kept.columns == table(spark, rows).columns
+
+
+def test_quality_rules_drop_only_rejected_rows(spark):
+    good, bad = prose(1), "too short"
+    rows = [(None, good), (None, bad), (1, good), (1, bad), (2, bad)]
+    kept = corpus_pipeline.quality_rules(spark, table(spark, rows), "")
+    assert ids_and_texts(kept) == sorted([(None, good), (1, good)], key=str)
+    assert kept.columns == table(spark, rows).columns
+
+
+def test_decontamination_drops_only_leaking_rows(spark, tmp_path):
+    item, clean = prose(2, 20), prose(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"so {item} it is"), (None, clean), (4, item), (4, clean)]
+    kept = corpus_pipeline.decontaminate(spark, table(spark, rows), str(tmp_path))
+    assert ids_and_texts(kept) == sorted([(None, clean), (4, clean)], key=str)
