@@ -54,27 +54,54 @@ def tile(text: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least
         seeds = alive
 
 
+class _Runs:
+    """Runs of ``size`` words of the items, to be looked up by hash; only those that are whole items if ``whole``."""
+
+    def __init__(self, wanted: ta.Words, size: int, whole: bool):
+        self.size = size
+        hashes, starts = ta.windows(wanted, size)
+        owner = wanted.text_of()[starts]
+        if whole:
+            short = wanted.counts[owner] == size
+            hashes, starts, owner = hashes[short], starts[short], owner[short]
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.starts, self.owner = hashes[order], starts[order], owner[order]
+        self.rough = np.zeros(_FILTER, bool)
+        self.rough[hashes & np.uint64(_FILTER - 1)] = True
+
+    def find(self, found: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words of the texts where a run stands, and the first and last place it has here."""
+        own, at = ta.windows(found, self.size)
+        maybe = self.rough[own & np.uint64(_FILTER - 1)]
+        own, at = own[maybe], at[maybe]
+        low, high = np.searchsorted(self.hashes, own, "left"), np.searchsorted(self.hashes, own, "right")
+        hit = high > low
+        return at[hit], low[hit], high[hit]
+
+    def whole_items(self, found: ta.Words) -> np.ndarray:
+        """Distinct pairs of a text and an item that it has."""
+        at, low, high = self.find(found)
+        pairs = np.unique(np.stack([found.text_of()[at], low, high], axis=1), axis=0)
+        uses = pairs[:, 2] - pairs[:, 1]
+        place = np.arange(uses.sum()) + np.repeat(pairs[:, 1] - (np.cumsum(uses) - uses), uses)
+        return np.stack([np.repeat(pairs[:, 0], uses), self.owner[place]], axis=1)
+
+
 def _search(items: pa.RecordBatch, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = ta.words(ta.Texts.of(items.column("text")), ta.ALNUM, lower=True)
-        hashes, starts = ta.windows(wanted, seed)
-        order = np.argsort(hashes, kind="stable")
-        hashes, starts, owner = hashes[order], starts[order], wanted.text_of()[starts[order]]
-        rough = np.zeros(_FILTER, bool)
-        rough[hashes & np.uint64(_FILTER - 1)] = True
+        wanted = ta.words(ta.Texts.of(items.column("text")), ta.ALNUM, lower=True, split=True)
+        runs = _Runs(wanted, seed, whole=False)
+        short = [_Runs(wanted, size, whole=True) for size in np.unique(wanted.counts).tolist() if 0 < size < seed]
         for block in ta.blocks(batches):
-            found = ta.words(ta.Texts.of(block.column("text")), ta.ALNUM, lower=True)
-            own, at = ta.windows(found, seed)
-            maybe = rough[own & np.uint64(_FILTER - 1)]
-            own, at = own[maybe], at[maybe]
-            low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+            found = ta.words(ta.Texts.of(block.column("text")), ta.ALNUM, lower=True, split=True)
+            at, low, high = runs.find(found)
             text = found.text_of()[at]
             seeds: dict[tuple[int, int], list[tuple[int, int]]] = {}
-            for i in np.flatnonzero(high > low).tolist():
+            for i in range(len(at)):
                 for j in range(low[i], high[i]):
-                    pair = (int(text[i]), int(owner[j]))
-                    seeds.setdefault(pair, []).append((int(at[i] - found.offsets[pair[0]]), int(starts[j] - wanted.offsets[pair[1]])))
-            rows = []
+                    pair = (int(text[i]), int(runs.owner[j]))
+                    seeds.setdefault(pair, []).append((int(at[i] - found.offsets[pair[0]]), int(runs.starts[j] - wanted.offsets[pair[1]])))
+            rows = [(doc, item, r.size, r.size, 1, r.size) for r in short for doc, item in r.whole_items(found).tolist()]
             for (doc, item), shared in seeds.items():
                 own_words = found.hashes[found.offsets[doc] : found.offsets[doc + 1]]
                 item_words = wanted.hashes[wanted.offsets[item] : wanted.offsets[item + 1]]
@@ -91,10 +118,13 @@ def _search(items: pa.RecordBatch, seed: int):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, seed: int = 5) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``coverage``.
 
-    Words are runs of letters and digits, with A-Z in lower case.  Rows have
-    doc_id, item_id, item_words, tiled_words, n_tiles, longest_tile and
-    coverage, the tiled share of the item's words.  Tiles have at least
-    ``seed`` words, so shorter items are never found.
+    Words are runs of letters and digits, with A-Z in lower case; in scripts
+    without spaces, such as Chinese, Japanese and Thai, each character counts
+    as a word.  Rows have doc_id, item_id, item_words, tiled_words, n_tiles,
+    longest_tile and coverage, the tiled share of the item's words.  Tiles have
+    at least ``seed`` words.  An item with fewer is found where all its words
+    stand together, so a one-word item is found in every document with that
+    word.
 
     The benchmark is a fixed set of queries: it is read in blocks of bounded
     size, and all documents are searched for each block.  Null and empty texts

@@ -128,12 +128,40 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets])
 
 
-def words(texts: Texts, word_bytes: np.ndarray = SPACED, lower: bool = False) -> Words:
-    """Find and hash the words of every text."""
+# Code points of scripts written without spaces between words: Thai, Lao, Tibetan and Burmese, Khmer, kana, Han.
+_UNSPACED = np.array([0xE00, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x31F0, 0x3200, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+# Punctuation of these scripts, and the wide forms of ASCII punctuation.
+_WIDE_MARKS = np.array([0x3000, 0x3005, 0x3008, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, lengths and code points of the characters of three or four bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    long = data[at] >= 0xF0
+    point = data[at].astype(np.int64) & np.where(long, 7, 15)
+    for step in (1, 2):
+        point = point << 6 | data[at + step] & 63
+    point[long] = point[long] << 6 | data[at[long] + 3] & 63
+    return at, 3 + long, point
+
+
+def words(texts: Texts, word_bytes: np.ndarray = SPACED, lower: bool = False, split: bool = False) -> Words:
+    """Find and hash the words of every text.
+
+    With ``split``, each character of a script without spaces is a word, and
+    the punctuation of such scripts separates words.
+    """
     data = LOWER[texts.data] if lower else texts.data
     inside = word_bytes[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[texts.offsets] = True
+    if split:
+        at, size, point = _wide_characters(data)
+        alone = np.searchsorted(_UNSPACED, point, side="right") % 2 == 1
+        begins[at[alone]] = begins[(at + size)[alone]] = True
+        mark = at[np.searchsorted(_WIDE_MARKS, point, side="right") % 2 == 1]
+        for step in range(3):
+            inside[mark + step] = False
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     after = np.zeros(len(data), bool)

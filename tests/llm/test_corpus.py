@@ -92,10 +92,20 @@ def test_leaks_in_any_order(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "b1")], "item_id long, text string")
     found = decontamination.find_leaks(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in found) == [(1, 7, 1, 1.0), (2, 7, 2, 1.0)]
+    whole = [(i, 9, 1, 1.0) for i in (1, 2, 3, 5, 6)]
+    assert sorted((r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in found) == sorted([(1, 7, 1, 1.0), (2, 7, 2, 1.0), *whole])
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions.
+    items = [(1, "Who wrote Hamlet?"), (2, "who wrote hamlet"), (3, "水の沸点は何度ですか。"), (4, "世界上最高的山峰是哪一座？"), (5, "…?")]
+    texts = ["Quiz: who wrote Hamlet, and who wrote Hamlet first", "who wrote Macbeth or Hamlet", "問い、水の沸点は何度ですか？答えは百度", "请问世界上最高的山峰，在哪里", "水 何"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.item_words, r.tiled_words) for r in found) == [(0, 1, 3, 3), (0, 2, 3, 3), (2, 3, 10, 10), (3, 4, 12, 8)]
+
+
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.find_duplicates(none).count() == 0
