@@ -161,6 +161,27 @@ def test_licence_phrases(spark):
     assert got[len(texts) - 1].labels == "mit" and got[len(texts) - 1].score == 1
 
 
+def test_licence_texts(spark):
+    full = dict(licences.known_templates()[len(licences.NOTICES) :])
+    paragraph = full["mit"].split("\n\n")[4]
+    quoted = {
+        **{label: text for label, text in full.items()},
+        "mit": f"Some words before. {paragraph} And after.",
+        "lgpl-3": "Licensed under the GNU Lesser General Public License version 3",
+        "agpl-3": "licensed under the GNU Affero General Public License, version 3.",
+        "": "licensed by us or under some other terms the gnu of the general store has a public license but no version 3",
+    }
+    docs = spark.createDataFrame(list(enumerate(quoted.values())), "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
+    for i, label in enumerate(quoted):
+        assert (label in got[i].labels.split(",")) and (len(quoted[label]) > 2000 or got[i].labels == label), (label, got[i].labels)
+    spans = got[list(quoted).index("mit")].spans
+    assert [(s.first_word, s.last_word, s.label) for s in spans] == [(3, got[list(quoted).index("mit")].n_words - 3, "mit")]
+    own = spark.createDataFrame([("house", "you may read this at home")], "label string, text string")
+    asked = spark.createDataFrame([(1, "Note: you may read this at home, only"), (2, paragraph)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licences.scan_licences(asked, own).collect()} == {1: "house", 2: ""}
+
+
 def test_chat_reads_back(spark):
     draw = random.Random(4)
     # Made-up turns full of control strings and backslashes.
