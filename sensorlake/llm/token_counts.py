@@ -3,7 +3,7 @@
 Counts grow by addition: the tokens of a prefix are those of the prefix one
 piece shorter plus that piece's own.  One pass over a text therefore gives the
 count at every piece boundary, and truncation or budget questions are answered
-from these numbers without encoding again.
+from these numbers; only the piece in which a limit is passed is encoded again.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     """One row per document: doc_id, n_bytes, n_tokens, over_limit and fit_bytes.
 
     ``tokenizer`` is the path of a tokenizers JSON file present on every node.
-    ``fit_bytes`` is the length in UTF-8 bytes of the longest stored prefix
-    with at most ``limit`` tokens: all of the text when it fits.
+    ``fit_bytes`` is the length in UTF-8 bytes of the longest prefix of whole
+    characters with at most ``limit`` tokens: all of the text when it fits.
 
     Null and empty texts have no tokens.  Repeated rows are each counted, and
     other columns are ignored.
@@ -37,7 +37,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
             total = np.r_[0, counts][np.where(np.diff(offsets) > 0, offsets[1:], 0)]
             # Counts never fall along a text, so the prefixes that fit come first.
             fitting = ta.per_text(counts <= limit, offsets)
-            fit = np.r_[0, ends][np.where(fitting > 0, offsets[:-1] + fitting, 0)]
+            last = np.where(fitting > 0, offsets[:-1] + fitting, 0)
+            fit, used = np.r_[0, ends][last], np.r_[0, counts][last]
+            for i in np.flatnonzero(total > limit).tolist():
+                low, high = texts.offsets[i] + fit[i], texts.offsets[i] + ends[offsets[i] + fitting[i]]
+                piece = texts.data[low:high].tobytes().decode()
+                fit[i] += len(piece[: encoder.longest_prefix(piece, limit - int(used[i]))].encode())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").cast(pa.int64()), pa.array(np.diff(texts.offsets)), pa.array(total), pa.array(total > limit), pa.array(fit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_bytes"],

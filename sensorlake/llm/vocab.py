@@ -84,6 +84,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.longest = max(map(len, self.tokenizer.get_vocab()))
         self._clear()
 
     def _clear(self) -> None:
@@ -182,6 +183,31 @@ class PieceEncoder:
         ends = ends - np.repeat(texts.offsets[:-1], np.diff(offsets))
         return ends[keep], counts[keep], np.r_[0, np.cumsum(keep)][offsets]
 
+    def longest_prefix(self, text: str, limit: int) -> int:
+        """Characters of the longest prefix with at most ``limit`` tokens, inside pieces too.
+
+        A longer prefix can have fewer tokens, as its last characters merge.
+        But without its last token it is a prefix with one token less, so the
+        search ends where all prefixes within a token's length are too long.
+        """
+        # A prefix that fits has no more characters than this, so the rest need not be encoded.
+        text = text[: (limit + 1) * self.longest]
+        offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets
+        if len(offsets) <= limit:
+            return len(text)
+        best, token = 0, limit
+        while not best and token > 0:
+            token = max(0, token - 8)
+            at = best = offsets[token][0]
+            if best and len(self._ids([text[:best]])[0]) > limit:
+                best = 0
+        at = best
+        while at < len(text) and at <= best + 2 * self.longest:
+            ends = range(at + 1, min(at + 32, len(text)) + 1)
+            best = max([best, *(end for end, ids in zip(ends, self._ids([text[:end] for end in ends])) if len(ids) <= limit)])
+            at = ends[-1]
+        return best
+
     def encode(self, texts: ta.Texts, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end`` after each if given, and each text's offset."""
         _, places, offsets = self.pieces(texts)

@@ -91,6 +91,21 @@ def test_token_counts(docs, rows):
         assert got[i].fit_bytes == got[i].n_bytes or n > 20
 
 
+def test_longest_prefix_inside_a_piece(spark):
+    path = vocab.tokenizer_path("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    draw = random.Random(8)
+    # Made-up texts: no spaces, long words, and special strings between words.
+    texts = ["".join(draw.choices("水火山川日月人大小上下", k=90)), "".join(draw.choices("abcdefghijkLMNOP0123", k=150)), "one two <|endoftext|> three four " * 6]
+    texts += ["internationalisation of counterrevolutionaries " * 8, "<|endoftext|>" * 30, " " * 40 + "x" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for limit in (1, 20):
+        got = {r.doc_id: r.fit_bytes for r in token_counts.count_tokens(docs, path, limit).collect()}
+        for i, text in enumerate(texts):
+            fits = [k for k in range(len(text) + 1) if len(tokenizer.encode(text[:k], add_special_tokens=False).ids) <= limit]
+            assert got[i] == len(text[: fits[-1]].encode()), (i, limit)
+
+
 def test_token_store_round_trip(spark, docs, rows, tmp_path):
     path = vocab.tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
