@@ -11,7 +11,8 @@ storage Spark can write to will do.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,13 +114,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ordered.mapInArrow(run, _SEGMENT).write.parquet(path)
 
 
+def _sequences(row: dict) -> tuple[EliasFano, EliasFano]:
+    """Boundaries and doc_ids of a segment."""
+    counts = {"bounds": row["n_docs"], "docs": row["n_docs"] - row["n_null"]}
+    bounds, known = (EliasFano(n, *(row[f"{name}_{part}"] for part in ("width", "low", "high", "samples"))) for name, n in counts.items())
+    return bounds, known
+
+
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            bounds, known = (
-                EliasFano(n, *(row[f"{name}_{part}"] for part in ("width", "low", "high", "samples")))
-                for name, n in (("bounds", row["n_docs"]), ("docs", row["n_docs"] - row["n_null"]))
-            )
+            bounds, known = _sequences(row)
             ends = bounds.values()
             starts = np.r_[0, ends[:-1]]
             ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
@@ -149,3 +154,31 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     documents = store.mapInArrow(_documents, "shard int, segment int, doc_id long, start long, n_tokens long, ids_crc32 long")
     start = F.col("shard_start") + F.col("segment_start") + F.col("start")
     return documents.join(segments, ["shard", "segment"]).select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+
+
+def fetch_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """Token ids of the given documents: doc_id and ids, without decoding the others' boundaries.
+
+    Rows that repeat a doc_id are all returned; documents that the store lacks are not.
+    """
+    wanted = sorted(set(doc_ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                bounds, known = _sequences(row)
+                ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+                found = []
+                last = row["first_doc"] + known.select(known.count - 1) if known.count else row["first_doc"] - 1
+                for doc_id in wanted[bisect_left(wanted, row["first_doc"]) : bisect_right(wanted, last)]:
+                    place = bisect_left(range(known.count), doc_id - row["first_doc"], key=known.select)
+                    while place < known.count and known.select(place) == doc_id - row["first_doc"]:
+                        at = row["n_null"] + place
+                        found.append((doc_id, ids[bounds.select(at - 1) if at else 0 : bounds.select(at)].astype(np.int64)))
+                        place += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([d for d, _ in found], pa.int64()), pa.array([x for _, x in found], pa.list_(pa.int64()))], ["doc_id", "ids"]
+                )
+
+    store = spark.read.schema(_SEGMENT).parquet(path).where(F.col("first_doc") <= max(wanted, default=0))
+    return store.mapInArrow(run, "doc_id long, ids array<long>")

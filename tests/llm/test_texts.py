@@ -118,6 +118,18 @@ def test_token_store_round_trip(spark, docs, rows, tmp_path):
         start += len(ids)
 
 
+def test_fetch_single_documents(spark, tmp_path):
+    path = vocab.tokenizer_path("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rows = [(None, "no id"), (None, ""), *((3 * i - 300, f"text number {i}") for i in range(700)), (9, "again")]
+    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "store"), path, 2)
+    wanted = [-300, 9, 10, 1200, 1797, 5000]
+    got = token_store.fetch_documents(spark, str(tmp_path / "store"), wanted).collect()
+    want = [(i, [*tokenizer.encode(text, add_special_tokens=False).ids, 2]) for i, text in rows if i in wanted]
+    assert sorted((r.doc_id, r.ids) for r in got) == sorted(want)
+    assert token_store.fetch_documents(spark, str(tmp_path / "store"), []).count() == 0
+
+
 def test_elias_fano():
     for values in ([], [0], [5, 5, 5], sorted(random.Random(1).choices(range(10**9), k=3000)), list(range(2000))):
         packed = token_store.EliasFano.of(np.array(values, np.int64))
