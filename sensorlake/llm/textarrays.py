@@ -17,20 +17,38 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 
-_BASE = 0x9E3779B97F4A7C15
+# Hashes are polynomials modulo this prime; modulo a power of two, some long texts would always collide.
+_PRIME = (1 << 61) - 1
+_BASE = 0x1E3779B97F4A7C15
+_LOW = np.uint64((1 << 31) - 1)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit values modulo the prime."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
+    return x - (x >= np.uint64(_PRIME)) * np.uint64(_PRIME)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of values below it, from halves of 31 bits."""
+    a1, a0, b1, b0 = a >> np.uint64(31), a & _LOW, b >> np.uint64(31), b & _LOW
+    middle = a1 * b0 + a0 * b1
+    carried = (middle >> np.uint64(30)) + ((middle & (_LOW >> np.uint64(1))) << np.uint64(31))
+    return _reduced(np.uint64(2) * (a1 * b1) + carried + a0 * b0)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base modulo 2^64, and their inverses."""
+    """The first ``n`` powers of the hash base modulo the prime, and their inverses."""
     global _powers
     if len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES + 1)
         pair = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            pair.append(np.cumprod(steps, dtype=np.uint64))
+        for base in (_BASE, pow(_BASE, -1, _PRIME)):
+            steps = np.ones(1, np.uint64)
+            while len(steps) < size:
+                steps = np.r_[steps, _times(steps, np.uint64(pow(base, len(steps), _PRIME)))]
+            pair.append(steps[:size])
         _powers = (pair[0], pair[1])
     return _powers[0][:n], _powers[1][:n]
 
@@ -52,12 +70,23 @@ class RangeHash:
 
     def __init__(self, values: np.ndarray):
         up, _ = powers(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=self.sums[1:])
+        up = up[: len(values)]
+        self.sums = np.zeros((2, len(values) + 1), np.uint64)
+        # The halves of the terms are summed apart, so that no sum passes 64 bits.
+        if values.dtype == np.uint8 and len(values) < 1 << 24:
+            values = values.astype(np.uint64) + np.uint64(1)
+            high, low = (up >> np.uint64(31)) * values, (up & _LOW) * values
+        else:
+            terms = _times(_reduced(_reduced(values.astype(np.uint64)) + np.uint64(1)), up)
+            high, low = terms >> np.uint64(31), terms & _LOW
+        np.cumsum(high, out=self.sums[0, 1:])
+        np.cumsum(low, out=self.sums[1, 1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        _, down = powers(len(self.sums))
-        return mix((self.sums[ends] - self.sums[starts]) * down[starts])
+        _, down = powers(self.sums.shape[1])
+        high, low = (_reduced(sums[ends] - sums[starts]) for sums in self.sums)
+        shifted = ((high << np.uint64(31)) & np.uint64(_PRIME)) | (high >> np.uint64(30))
+        return mix(_times(_reduced(shifted + low), down[starts]))
 
 
 def _classes(separators: bytes) -> np.ndarray:

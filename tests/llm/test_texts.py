@@ -91,6 +91,27 @@ def test_token_counts(docs, rows):
         assert got[i].fit_bytes == got[i].n_bytes or n > 20
 
 
+def doubled(count=10):
+    """Two made-up strings, each the other with a and b swapped, that hashes modulo a power of two take for equal."""
+    one, two = "a", "b"
+    for _ in range(count):
+        one, two = one + two, two + one
+    return one, two
+
+
+def test_swapped_strings_are_told_apart(spark):
+    path = vocab.tokenizer_path("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    one, two = doubled()
+    rows = [(1, one), (2, two), (3, f"{one}\n{two}"), (4, f"{one}\n{one}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()}
+    assert counts == {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in rows}
+    ids, at = vocab.PieceEncoder.open(path).encode(ta.Texts.of(pa.array([one, two])))
+    assert ids[at[1] :].tolist() == tokenizer.encode(two, add_special_tokens=False).ids
+    assert {r.doc_id: r.n_dup_lines for r in repetition.judge_quality(docs).collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def test_longest_prefix_inside_a_piece(spark):
     path = vocab.tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
