@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import near_duplicates as near_duplicate_groups
-from sensorlake.llm import chat, decontamination, licences, packing, repetition, rule_ensemble, token_counts, token_store
+from sensorlake.llm import chat, decontamination, fingerprints, licences, packing, repetition, rule_ensemble, token_counts, token_store
 from sensorlake.llm import repeated_windows as windows
 from sensorlake.llm.vocab import tokenizer_path
 from sensorlake.session import checkpoint_root
@@ -78,3 +78,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Quality score of each document; a quarter of the doc_ids is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return rule_ensemble.score_quality(table(spark, source, "documents"), table(spark, source, "labels"), held_out)
+
+
+def edited_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of each document and of a half-replaced copy, with their likeness."""
+    compared = fingerprints.compare_edits(spark, table(spark, source, "documents"))
+    text = {name: fingerprints.as_text(F.col(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return compared.withColumns(text).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
