@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import near_duplicates as near_duplicate_groups
-from sensorlake.llm import chat, decontamination, fingerprints, licences, packing, repetition, rule_ensemble, token_counts, token_store
+from sensorlake.llm import chat, decontamination, fingerprints, licences, packing, repetition, rule_ensemble, token_counts, token_store, whitening
 from sensorlake.llm import repeated_windows as windows
 from sensorlake.llm.vocab import tokenizer_path
 from sensorlake.session import checkpoint_root
@@ -87,3 +87,10 @@ def edited_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     return compared.withColumns(text).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
     )
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The first 32 whitened principal components of every usable embedding."""
+    checkpoint_root(spark)
+    vectors = table(spark, source, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("vector"))
+    return whitening.whiten(vectors, components=32).withColumn("deviation", F.col("deviation").cast("long"))
