@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import near_duplicates as near_duplicate_groups
-from sensorlake.llm import chat, decontamination, fingerprints, licences, packing, repetition, rule_ensemble, token_counts, token_store, whitening
+from sensorlake.llm import chat, collocations, decontamination, fingerprints, licences, packing, repetition, rule_ensemble, token_counts, token_store, whitening
 from sensorlake.llm import repeated_windows as windows
 from sensorlake.llm.vocab import tokenizer_path
 from sensorlake.session import checkpoint_root
@@ -94,3 +94,8 @@ def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
     checkpoint_root(spark)
     vectors = table(spark, source, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("vector"))
     return whitening.whiten(vectors, components=32).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.find_collocations(table(spark, source, "documents"))
