@@ -9,7 +9,7 @@ use single quotes, and numbers may arrive as numeric strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import config, schemas
@@ -28,33 +28,40 @@ _SIX_INTEGERS = r"^\[-?[0-9]+(,-?[0-9]+){5}[,\]]"
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A text value that begins with a bracket: it must not pass for the array it spells.
 _QUOTED_ARRAY = r"""["'](\[|\\u005[bB])"""
+# The end of an object with more behind it, in the body or after it.
+_OBJECT_AND_COMMA = r"\}\s*,"
 # Raw text of an array whose items are all JSON integers (or that is empty).
 _ALL_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a body into a struct of raw field texts, null unless it is one JSON object.
+def with_parsed_body(messages: DataFrame, name: str = "_p") -> DataFrame:
+    """Add ``name``, a struct of the body's raw field texts, null unless the body is one JSON object.
 
     The body is parsed as a field of a larger object with a field after it.
     That field is only reached if the body ends where it should, so truncated
-    bodies and text after the object are found out; white space is not.
-
-    Raw texts do not tell the array ``[1, 2]`` from the string ``"[1, 2]"``.
-    The few bodies with such a string are parsed once more with the times'
-    types kept, and a time that is no array becomes null.
+    bodies and most text after the object are found out; white space is not.
+
+    Two kinds of body are parsed once more.  Where a comma follows a closing
+    brace, the body may be an object with more fields or objects behind it; as
+    the first item of an array, it must then be the only one.  And raw texts do
+    not tell the array ``[1, 2]`` from the string ``"[1, 2]"``, so bodies with
+    such a string are parsed with the times' types kept, and a time that is no
+    array becomes null.
     """
+    body, framed = F.col("body"), F.col(f"{name}_framed")
     text = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
-    framed = F.from_json(text, schemas.FRAMED_BODY, JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), schemas.LISTED_BODIES, JSON_OPTIONS)
     typed = F.from_json(text, schemas.TYPED_TIMES, JSON_OPTIONS)["body"]
     fields = [
-        F.when(F.to_json(typed[name]).startswith("["), framed["body"][name]).alias(name)
-        if name in schemas.TIME_FIELDS
-        else framed["body"][name].alias(name)
-        for name in schemas.RAW_BODY.fieldNames()
+        F.when(F.to_json(typed[field]).startswith("["), framed["body"][field]).alias(field)
+        if field in schemas.TIME_FIELDS
+        else framed["body"][field].alias(field)
+        for field in schemas.RAW_BODY.fieldNames()
     ]
-    return F.when(body.rlike(_QUOTED_ARRAY), F.when(framed["end"] == 1, F.struct(*fields))).otherwise(
-        F.when(framed["end"] == 1, framed["body"])
-    )
+    whole = (framed["end"] == 1) & framed["body"].isNotNull() & (~body.rlike(_OBJECT_AND_COMMA) | (F.size(listed) == 2))
+    parsed = F.when(whole, F.when(body.rlike(_QUOTED_ARRAY), F.struct(*fields)).otherwise(framed["body"]))
+    # In a column of its own the parser runs once, however often its result is used.
+    return messages.withColumn(f"{name}_framed", F.from_json(text, schemas.FRAMED_BODY, JSON_OPTIONS)).withColumn(name, parsed).drop(f"{name}_framed")
 
 
 def to_finite_double(raw: Column) -> Column:

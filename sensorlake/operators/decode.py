@@ -78,8 +78,7 @@ def judge_messages(
     if on_error not in ("reject", "fail"):
         raise ValueError(f"on_error is 'reject' or 'fail', not {on_error!r}")
     p = F.col("_p")
-    df = messages.withColumn("_p", wire.parse_body(F.col("body")))
-    df = df.withColumn("_area_raw", p["area"])
+    df = wire.with_parsed_body(messages).withColumn("_area_raw", p["area"])
     df = with_zone(df, F.col("_area_raw"), feed_config, areas)
     words = wire.key_words(F.col("routing_key"))
     sender = wire.to_sender(p["sender_no"])
@@ -171,7 +170,7 @@ def sender_values(judged: DataFrame) -> DataFrame:
 
 def parsed_objects(messages: DataFrame) -> DataFrame:
     """Log rows whose body is one JSON object, with the parsed body in ``_p``."""
-    df = messages.withColumn("_p", wire.parse_body(F.col("body")))
+    df = wire.with_parsed_body(messages)
     return df.where(F.col("_p").isNotNull())
 
 

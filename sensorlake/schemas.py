@@ -113,6 +113,7 @@ RAW_BODY = T.StructType(
     ]
 )
 FRAMED_BODY = T.StructType([T.StructField("body", RAW_BODY), T.StructField("end", T.IntegerType())])
+LISTED_BODIES = T.ArrayType(T.StructType([T.StructField("area", T.StringType())]))
 TIME_FIELDS = ("created_timestamp", "event_timestamp")
 TYPED_TIMES = T.StructType([T.StructField("body", T.StructType([T.StructField(name, T.VariantType()) for name in TIME_FIELDS]))])
 

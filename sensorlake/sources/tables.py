@@ -19,26 +19,23 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+# Tasks that decode the message log; unset, one per input split.
+PARALLELISM_CONF = "spark.sensorlake.ingest.parallelism"
 
-    A log held in a few large row groups would otherwise be decoded by a few
-    tasks.  A scan with at least one split per core is returned unchanged, so
-    large inputs are never shuffled here.
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal messages out over as many tasks as ``spark.sensorlake.ingest.parallelism`` says, if it is set.
+
+    Decoding is CPU bound.  The setting pays for its shuffle of the raw rows
+    when the log arrives in few, large splits (a topic with few partitions,
+    files of one row group).
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    parallelism = messages.sparkSession.conf.get(PARALLELISM_CONF, None)
+    return messages.repartition(int(parallelism)) if parallelism else messages
 
 
 def wire_messages(spark: SparkSession, source: str) -> DataFrame:
-    """The message log; JSON decoding is CPU bound, so the scan is spread over the cores."""
+    """The message log."""
     return spread(read_table(spark, source, "wire_messages"))
 
 

@@ -52,21 +52,9 @@ def judged_path(spark: SparkSession, source: str) -> str:
     return runner.job_dir(spark, source, "ingest", "judged")
 
 
-PARALLELISM_CONF = "spark.sensorlake.ingest.parallelism"
-
-
 def ingest(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
-    """Bring the judged log up to date with the message log; return its path.
-
-    Decoding is CPU bound.  When the log arrives in few, large splits (a topic
-    with few partitions, files of one row group), setting
-    ``spark.sensorlake.ingest.parallelism`` spreads each micro-batch over that
-    many tasks before decoding, at the cost of one shuffle of the raw rows.
-    """
-    log = runner.log_stream(spark, source, max_files_per_trigger)
-    parallelism = spark.conf.get(PARALLELISM_CONF, None)
-    if parallelism:
-        log = log.repartition(int(parallelism))
+    """Bring the judged log up to date with the message log; return its path."""
+    log = tables.spread(runner.log_stream(spark, source, max_files_per_trigger))
     judged = decode.judge_messages(log, tables.feed_config(spark, source))
     outcome = F.coalesce(F.col("lane"), F.lit("rejected"))
     # Valid rows are kept as decoded fields; the raw text stays in the log and

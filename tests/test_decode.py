@@ -170,6 +170,14 @@ GOOD = '{"sender_no": 1, "area": "A", "value": 2.5, "created_timestamp": [2025,2
         (GOOD.replace("2.5", '"2.5"'), None),
         (GOOD.replace("2.5", '"-1e3"'), None),
         (GOOD + GOOD, "malformed_json"),
+        (GOOD + ',"x":1', "malformed_json"),
+        (GOOD + ", 'x': {'y': 1}", "malformed_json"),
+        (GOOD + ',"body":' + GOOD.replace("2.5", "7"), "malformed_json"),
+        (GOOD + ' , "end":1', "malformed_json"),
+        (GOOD + "," + GOOD, "malformed_json"),
+        (GOOD + ",", "malformed_json"),
+        (GOOD.replace('"value"', '"diag": {"a": {"b": 1}, "c": [{}, {}]} , "value"'), None),
+        (GOOD.replace("}", ', "note": "},{"}'), None),
         (GOOD + "junk}", "malformed_json"),
         (GOOD[:-1], "malformed_json"),
         ("[" + GOOD + "]", "malformed_json"),
