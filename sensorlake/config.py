@@ -50,3 +50,11 @@ ONTIME_WATERMARK = "4 hours"
 
 # Collection the raw archive writes to by default.
 RAW_COLLECTION = "rawPoints"
+
+# Queues that carry on-time readings, and the routing key of their lines.
+ONTIME_QUEUES = {
+    "ontime_temperature": "ontime.temp",
+    "ontime_humidity": "ontime.hum",
+    "ontime_ups_battery": "ontime.ups",
+    "ontime_air_quality_index": "ontime.aqi",
+}

@@ -33,6 +33,16 @@ def message_log(spark: SparkSession, folder: str, glob: str | None = None, max_f
     return reader.parquet(folder)
 
 
+def relay_frames(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of deliveries taken from queues as a stream, with the declared schema."""
+    reader = spark.readStream.schema(schemas.RELAY_FRAMES)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def relay_lines(
     spark: SparkSession,
     folder: str,

@@ -71,15 +71,9 @@ def _store_hours(readings: DataFrame, points: str, closed: str, checkpoint: str,
         n = batch.agg(F.sum("n")).first()[0]
         if n is None:
             return
-        # Streams run without adaptive execution for the sake of their state; these writes have none.
-        conf = batch.sparkSession.conf
-        before = conf.get("spark.sql.adaptive.enabled")
-        conf.set("spark.sql.adaptive.enabled", "true")
-        try:
+        with runner.adaptive(batch.sparkSession):
             store.merge(dated_points(batch), points, ["collection", "date"], POINT_KEY, POINTS)
             store.replace_partitions(batch.sparkSession.createDataFrame([(n, batch_id)], CLOSED), closed, ["batch"])
-        finally:
-            conf.set("spark.sql.adaptive.enabled", before)
 
     writer = hours.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or runner.TO_END)).start()

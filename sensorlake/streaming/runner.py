@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -86,3 +87,18 @@ def ensure_table(spark: SparkSession, path: str, schema) -> str:
     if not store.exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return path
+
+
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Plan batch work inside a stream adaptively.
+
+    Streams run without adaptive execution for the sake of their state; the
+    tables a batch writes have none.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -1,14 +1,21 @@
 """Relay payloads to lines, and wall clocks to UTC, against the rules applied in Python."""
 
+import codecs
+import random
+
 import pytest
 
+from sensorlake.operators.relay import payload_line
 from sensorlake.plans import readings, relay
 from tests import brute
 
 
+codecs.register_error("each", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
+
 def _line(payload: bytes) -> str:
-    text = payload.decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
+    text = payload.decode("utf-8", errors="each")
+    if text.startswith("\ufeff"):
         text = text[1:]
     return text.rstrip("\r\n")
 
@@ -25,6 +32,15 @@ def test_relay_lines(spark, request, folder):
         assert (r.queue, r.redelivered) == (f["queue"], f["redelivered"])
 
 
+def test_lines_of_broken_bytes(spark):
+    draw = random.Random(1)
+    parts = [b"\xe2\x82", b"\xe2\x82\xac", b"\n", b"\r", "\u2028".encode(), b"abc", b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xf0\x9f\x98\x80", b"\xf4\x90\x80\x80", b"\xef\xbb\xbf", "é".encode()]
+    payloads = [b"", b"abc\n\xe2\x80\xa8", b"\xe2\x82", *(b"".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(500)), "é日 ".encode() * 20000 + b"\xff"]
+    frames = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "id long, payload binary")
+    got = {r.id: r.line for r in frames.select("id", payload_line(frames.payload).alias("line")).collect()}
+    assert got == {i: _line(p) for i, p in enumerate(payloads)}
+
+
 def test_relay_queue_filter(spark, small):
     queues = {f["queue"] for f in brute.table(small, "relay_frames")}
     one = sorted(queues)[0]
