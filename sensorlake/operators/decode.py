@@ -22,7 +22,7 @@ and unchanged inside a streaming query.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,17 +68,25 @@ def judge_messages(
     types: Sequence[str] = config.SENSOR_TYPES,
     lanes: Sequence[str] = config.LANES,
     on_error: str = "reject",
+    area_aliases: Mapping[str, str] | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """All message columns, the decoded reading and ``reject_reason``.
 
     Valid rows have a null ``reject_reason``; on rejected rows every decoded
     column is null.  The accepted areas, types and lanes are parameters.  With
     ``on_error="fail"`` the first rejected row stops the job instead.
+    ``area_aliases`` names areas by which others are known.  Columns named in
+    ``carried`` are kept beside the message columns.
     """
     if on_error not in ("reject", "fail"):
         raise ValueError(f"on_error is 'reject' or 'fail', not {on_error!r}")
     p = F.col("_p")
-    df = wire.with_parsed_body(messages).withColumn("_area_raw", p["area"])
+    area = p["area"]
+    if area_aliases:
+        area = F.coalesce(F.create_map(*(F.lit(x) for pair in area_aliases.items() for x in pair))[area], area)
+    kept = (*MESSAGE_COLUMNS, *carried)
+    df = wire.with_parsed_body(messages).withColumn("_area_raw", area)
     df = with_zone(df, F.col("_area_raw"), feed_config, areas)
     words = wire.key_words(F.col("routing_key"))
     sender = wire.to_sender(p["sender_no"])
@@ -87,7 +95,7 @@ def judge_messages(
     created = wire.instant_in_zone(wire.time_parts(p["created_timestamp"]), zone)
     event = wire.instant_in_zone(wire.time_parts(p["event_timestamp"]), zone)
     df = df.select(
-        *MESSAGE_COLUMNS,
+        *kept,
         F.get(words, 0).alias("_lane"),
         F.get(words, 1).alias("_type"),
         sender.alias("_sender"),
@@ -123,7 +131,7 @@ def judge_messages(
     # The decoded columns come out of a generator so that later filters on
     # them (such as "valid rows only") stay above it instead of being pushed
     # down and re-evaluating the whole decoder inside the filter.
-    return df.select(*MESSAGE_COLUMNS, F.inline(F.array(decoded)))
+    return df.select(*kept, F.inline(F.array(decoded)))
 
 
 def valid(judged: DataFrame) -> DataFrame:

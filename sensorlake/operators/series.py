@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake import config
 from sensorlake.functions import timecols
 
 _STAT_NAMES = ("Max", "Min", "Sum", "Avg")
@@ -123,3 +124,25 @@ def compact(points: DataFrame) -> DataFrame:
     """
     kept = points.groupBy("collection", "metadata", "timestamp", "value").agg(F.min("doc_id").alias("doc_id"))
     return kept.select("doc_id", "collection", "metadata", "timestamp", "value")
+
+
+def split_usable(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Statistic points with the metadata of their collection's type, and those without."""
+    kinds = {f"{kind}{stat}": kind for kind in config.SENSOR_TYPES for stat in _STAT_NAMES}
+    points = points.where(F.col("collection").isin(list(kinds)))
+    kind = F.create_map(*(F.lit(x) for pair in kinds.items() for x in pair))[F.col("collection")]
+    usable = F.coalesce(F.col("metadata.sender_no").isNotNull() & (F.col("metadata.type") == kind), F.lit(False))
+    return points.where(usable), points.where(~usable)
+
+
+def unify(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One point per collection, metadata and timestamp of either side, with its ``origin``.
+
+    A new point (``log``) wins over a stored one; of several stored ones that
+    with the greatest ``doc_id``, compared as text.
+    """
+    place = ["collection", "metadata", "timestamp"]
+    stored = stored.select(*place, F.struct(F.lit("").alias("log"), "doc_id", "value").alias("point"))
+    new = new.select(*place, F.struct(F.lit("log").alias("log"), F.lit("").alias("doc_id"), "value").alias("point"))
+    best = stored.unionByName(new).groupBy(*place).agg(F.max("point").alias("point"))
+    return best.select(*place, F.col("point.value").alias("value"), F.when(F.col("point.log") == "log", "log").otherwise("stored").alias("origin"))

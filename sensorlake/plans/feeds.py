@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import timecols, wire
@@ -159,3 +159,20 @@ def publish_messages(spark: SparkSession, source: str) -> DataFrame:
     store.overwrite(deliveries, path, partition_by=("queue",))
     # Declared types: a queue may be named like a number, and there may be no delivery to infer them from.
     return store.read(spark, path, deliveries.schema).select("queue", "log_offset", "routing_key", "body")
+
+
+def queue_consumer_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Per queue and UTC hour, how many deliveries the relay has not passed on as lines by then.
+
+    ``lag`` is the running difference of the queue's deliveries and its relayed
+    lines from the start of the data; redelivered frames only repeat a line.
+    Both sides are counted per hour first, so the running total reads one row
+    per queue and hour.
+    """
+    delivered = queue_hourly_depth(spark, source).select("queue", "hour_start", F.col("n").alias("n_delivered"), F.lit(0).cast("long").alias("n_relayed"))
+    frames = tables.relay_frames(spark, source).where(~F.col("redelivered"))
+    relayed = frames.groupBy("queue", timecols.utc_hour(F.col("delivered_at")).alias("hour_start")).agg(F.count(F.lit(1)).alias("n_relayed"))
+    both = delivered.unionByName(relayed.withColumn("n_delivered", F.lit(0).cast("long")))
+    hours = both.groupBy("queue", "hour_start").agg(F.sum("n_delivered").alias("n_delivered"), F.sum("n_relayed").alias("n_relayed"))
+    so_far = Window.partitionBy("queue").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hours.withColumn("lag", F.sum(F.col("n_delivered") - F.col("n_relayed")).over(so_far))

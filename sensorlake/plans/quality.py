@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sensorlake.functions import timecols
+from sensorlake import config
+from sensorlake.functions import timecols, wire
 from sensorlake.operators import decode, distribution
 from sensorlake.plans.common import judged_log, late_readings, readings
 from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import store_dir
-from sensorlake.sources import store
+from sensorlake.sources import store, tables
 
 
 # Quality reports over the judged log (DuckDB).
@@ -169,29 +170,128 @@ def preview(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
 QUARANTINE_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at", "reject_reason")
 
 
+READINGS = T.StructType(
+    [
+        T.StructField("lane", T.StringType()),
+        T.StructField("sensor_type", T.StringType()),
+        T.StructField("sender_no", T.IntegerType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("created_timestamp", T.TimestampType()),
+        T.StructField("event_timestamp", T.TimestampType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("first_reason", T.StringType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def _store_readings(rows: DataFrame, path: str, origin: str) -> None:
+    """Replace the readings that came in by way of ``origin``."""
+    rows = rows.withColumn("date", timecols.utc_day(F.col("created_timestamp")))
+    store.overwrite(rows.select(*(n for n in READINGS.fieldNames() if n != "origin")), f"{path}/origin={origin}", partition_by=("lane", "date"))
+
+
 def ingest_quarantine_job(spark: SparkSession, source: str) -> DataFrame:
     """Batch ingest of the log into a typed readings table and a quarantine table.
 
-    Valid readings are written partitioned by lane and UTC date of
+    Valid readings are written partitioned by origin, lane and UTC date of
     measurement; rejected rows, unchanged and with their reason, go to the
     quarantine.  Both writes replace earlier output, so a rerun never
     duplicates.  The job fails if readings plus quarantine do not add up to
     the input.  Returns the stored quarantine.
     """
-    judged = judged_log(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decode.valid(judged).select(
-            *decode.DECODED_COLUMNS, "log_offset", timecols.utc_day(F.col("created_timestamp")).alias("date")
-        )
-        readings_path = store_dir(spark, source, "readings")
-        quarantine_path = store_dir(spark, source, "quarantine")
-        store.overwrite(good, readings_path, partition_by=("lane", "date"))
-        store.overwrite(decode.rejected(judged).select(*QUARANTINE_COLUMNS), quarantine_path)
-        n_in = judged.count()
-    finally:
-        judged.unpersist()
-    n_good = store.read(spark, readings_path).count()
+    judged = judged_log(spark, source)
+    readings_path = store_dir(spark, source, "readings")
+    quarantine_path = store_dir(spark, source, "quarantine")
+    _store_readings(decode.valid(judged).withColumn("first_reason", F.lit(None).cast("string")), readings_path, "log")
+    store.overwrite(decode.rejected(judged).select(*QUARANTINE_COLUMNS), quarantine_path)
+    n_in = tables.read_table(spark, source, "wire_messages").count()
+    n_good = store.read(spark, readings_path, READINGS).where("origin = 'log'").count()
     n_bad = store.read(spark, quarantine_path).count()
     if n_good + n_bad != n_in:
         raise RuntimeError(f"ingest lost rows: {n_good} readings + {n_bad} rejected != {n_in} input rows")
     return store.read(spark, quarantine_path).select(*QUARANTINE_COLUMNS)
+
+
+# Areas as some producers write them.
+AREA_HABITS = {area.lower(): area for area in config.AREAS}
+
+
+def quarantine_replay_job(spark: SparkSession, source: str) -> DataFrame:
+    """Mend rejected rows whose only fault is a known habit of producers; move them to the readings.
+
+    Routing keys lose what follows their first two words (``late.temp.A``), and
+    areas may be in lower case.  Rows that are valid after that join the
+    readings with the reason they were first rejected for; the rest is the new
+    quarantine.
+
+    Both tables are replaced by what the log gives, whatever they held.  A run
+    that stops between the two writes leaves rows in both tables, never in
+    none, and the next run sets this right.  Returns the recovered readings.
+    """
+    rejected = decode.rejected(judged_log(spark, source)).withColumn("first_reason", F.col("reject_reason"))
+    first_two = F.substring_index("routing_key", ".", 2)
+    mended = rejected.withColumns({"_key": F.col("routing_key"), "routing_key": first_two}).drop("reject_reason")
+    again = decode.judge_messages(mended, tables.feed_config(spark, source), area_aliases=AREA_HABITS, carried=("first_reason", "_key"))
+    again = again.checkpoint()
+    readings_path = store_dir(spark, source, "readings")
+    _store_readings(decode.valid(again), readings_path, "replay")
+    left = decode.rejected(again).withColumns({"routing_key": F.col("_key"), "reject_reason": F.col("first_reason")})
+    store.overwrite(left.select(*QUARANTINE_COLUMNS), store_dir(spark, source, "quarantine"))
+    recovered = store.read(spark, readings_path, READINGS).where("origin = 'replay'")
+    return recovered.select("log_offset", *decode.DECODED_COLUMNS, "first_reason")
+
+
+LOADS = T.StructType(
+    [
+        T.StructField("batch_start", T.TimestampType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("sender_no", T.IntegerType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("created_timestamp", T.TimestampType()),
+        T.StructField("event_timestamp", T.TimestampType()),
+        T.StructField("lane", T.StringType()),
+        T.StructField("sensor_type", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+BATCH = ("lane", "sensor_type", "batch_start")
+
+
+def strict_load_job(spark: SparkSession, source: str, on_error: str = "skip") -> DataFrame:
+    """Load readings in hourly batches, each as a whole or not at all.
+
+    A batch is one lane and sensor type received in one UTC hour.  One rejected
+    row fails its batch; messages whose key names no lane and type belong to
+    none.  Failed batches are recorded in ``failed_batches`` with their number
+    of rejected rows and the first of these by log offset.  With
+    ``on_error="fail"`` only batches before the first failed one are stored,
+    and the job ends with an error that names it.
+
+    Both tables are replaced, and a day of arrival, which holds its batches
+    whole, appears in one step.  Returns the stored readings.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError(f"on_error is 'skip' or 'fail', not {on_error!r}")
+    words = wire.key_words(F.col("routing_key"))
+    judged = judged_log(spark, source).where("reject_reason is null or reject_reason != 'bad_type'")
+    judged = judged.withColumns({"lane": F.get(words, 0), "sensor_type": F.get(words, 1), "batch_start": timecols.utc_hour(F.col("received_at"))})
+    # Written down, so that both passes judge the log once.
+    judged = judged.select(*BATCH, "log_offset", "sender_no", "area", "value", "created_timestamp", "event_timestamp", "reject_reason").checkpoint()
+    failed_path = store_dir(spark, source, "failed_batches")
+    failed = decode.rejected(judged).groupBy(*BATCH).agg(F.count(F.lit(1)).alias("n_rejected"), F.min(F.struct("log_offset", "reject_reason")).alias("first"))
+    store.overwrite(failed.select(*BATCH, "n_rejected", F.col("first.log_offset").alias("first_offset"), F.col("first.reject_reason").alias("reason")), failed_path)
+    failed = store.read(spark, failed_path)
+    loaded = judged.join(failed.select(*BATCH), list(BATCH), "left_anti")
+    first = failed.orderBy("batch_start", "first_offset").first() if on_error == "fail" else None
+    if first:
+        loaded = loaded.where(F.col("batch_start") < F.lit(first.batch_start))
+    path = store_dir(spark, source, "loads")
+    loaded = loaded.withColumn("date", timecols.utc_day(F.col("batch_start")))
+    store.overwrite(loaded.select(*LOADS.fieldNames()), path, partition_by=("date",))
+    if first:
+        raise RuntimeError(f"batch {first.lane}.{first.sensor_type} of {first.batch_start} failed: row {first.first_offset} is {first.reason}")
+    return store.read(spark, path, LOADS).select("batch_start", "log_offset", *decode.DECODED_COLUMNS)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake import schemas
+from sensorlake.functions import timecols
 from sensorlake.operators import series
+from sensorlake.plans import stats
 from sensorlake.session import store_dir, use_utc
 from sensorlake.sources import store, tables
 
@@ -82,6 +85,10 @@ def dashboard_series_read(
     The filters reach the parquet scan, nested metadata fields included.
     """
     points = tables.series_points(spark, source)
+    return _panel(points, collection, sender_no, sensor_type, start, end).select("doc_id", "timestamp", "value").orderBy("timestamp", "doc_id")
+
+
+def _panel(points: DataFrame, collection: str, sender_no: int, sensor_type: str, start: datetime | None, end: datetime | None) -> DataFrame:
     cond = (
         (F.col("collection") == collection)
         & (F.col("metadata.sender_no") == sender_no)
@@ -91,7 +98,61 @@ def dashboard_series_read(
         cond = cond & (F.col("timestamp") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("timestamp") < F.lit(end))
-    return points.where(cond).select("doc_id", "timestamp", "value").orderBy("timestamp", "doc_id")
+    return points.where(cond)
+
+
+UNIFIED = T.StructType(
+    [
+        T.StructField("metadata", schemas.POINT_METADATA),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("collection", T.StringType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
+def _month(ts: Column) -> Column:
+    return F.trunc(timecols.utc_day(ts), "month")
+
+
+def unified_series_job(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the stored points of an earlier deployment with the log's hourly points into one series.
+
+    The series is stored by collection and UTC month, for ``unified_series_read``.
+    Where both have a point, the log's counts.  Statistic points whose metadata
+    does not fit their collection are set aside in ``series_unusable``; other
+    collections, such as raw points, stay out.  Both tables are replaced, so a
+    rerun changes nothing.
+    """
+    usable, unusable = series.split_usable(tables.series_points(spark, source))
+    unified = series.unify(usable, stats.to_points(spark, source)).withColumn("month", _month(F.col("timestamp")))
+    path = store_dir(spark, source, "series")
+    store.overwrite(unified.select(*UNIFIED.fieldNames()), path, partition_by=("collection", "month"))
+    store.overwrite(unusable, store_dir(spark, source, "series_unusable"))
+    return store.read(spark, path, UNIFIED).select("collection", "metadata", "timestamp", "value", "origin")
+
+
+def unified_series_read(
+    spark: SparkSession,
+    source: str,
+    collection: str = "tempAvg",
+    sender_no: int = 0,
+    sensor_type: str = "temp",
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """One series of the unified store over ``[start, end)``, ordered by time.
+
+    Only the collection's folder is read, and of it the months of the range.
+    """
+    points = store.read(spark, store_dir(spark, source, "series"), UNIFIED)
+    if start is not None:
+        points = points.where(F.col("month") >= _month(F.lit(start)))
+    if end is not None:
+        points = points.where(F.col("month") <= _month(F.lit(end)))
+    return _panel(points, collection, sender_no, sensor_type, start, end).select("timestamp", "value", "origin").orderBy("timestamp")
 
 
 def series_point_dedup(spark: SparkSession, source: str) -> DataFrame:

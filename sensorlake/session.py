@@ -19,7 +19,7 @@ _STORE_CONF = "spark.sensorlake.store.dir"
 # Version of the store and checkpoint layout.  It is part of every store
 # folder's key, so output and streaming checkpoints written by an older layout
 # are never read or resumed by code expecting a newer one.
-STORE_LAYOUT = "5"
+STORE_LAYOUT = "6"
 
 
 def build_session(
