@@ -13,7 +13,7 @@ from sensorlake.operators import aggregate
 from sensorlake.plans import stats
 from sensorlake.plans.judged_sql import with_readings
 from sensorlake.session import checkpoint_root, store_dir, use_utc
-from sensorlake.sources import store
+from sensorlake.sources import store, tables
 
 # Daily statistics per sensor from valid on-time readings (DuckDB).
 DAILY_ROLLUP_JOB_SQL = with_readings("""
@@ -107,7 +107,9 @@ def late_inclusive_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
     path = _hourly_table(spark, source)
     fresh = stats.late_inclusive_stats(spark, source).withColumn("day", timecols.utc_day(F.col("window_start")))
     stored = store.read(spark, path, schema=HOURLY_SCHEMA)
-    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in HOURLY_COLUMNS]
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in HOURLY_COLUMNS if c not in ("sum_value", "avg_value")]
+    # Sums of the same values differ in their last digits with the order of adding.
+    same += [F.coalesce(F.abs(F.col("f.sum_value") - F.col("s.sum_value")) <= 1e-9 * F.greatest(F.abs("f.sum_value"), F.lit(1.0)), F.lit(False))]
     unchanged = same[0]
     for c in same[1:]:
         unchanged = unchanged & c
@@ -116,6 +118,7 @@ def late_inclusive_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
         .join(stored.alias("s"), [F.col(f"f.{k}") == F.col(f"s.{k}") for k in HOURLY_KEY], "left")
         .where(~unchanged)
         .select("f.*")
+        .checkpoint()
     )
     days = changed.select("day").distinct()
     kept = stored.join(days, "day", "left_semi").join(changed.select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
@@ -140,8 +143,8 @@ def series_backfill_job(
     window start; only the partitions of the range are overwritten, so
     running the job twice leaves exactly these points and other days
     untouched.  A stored partition of the range that has no points any more is
-    overwritten with one empty row, which readers skip.  Days default to the first and last day with on-time data
-    (days without it have no points to write).
+    overwritten with one empty row, which readers skip.  Days default to the
+    first and last day of the log, by arrival or measurement.
     """
     use_utc(spark)
     checkpoint_root(spark)
@@ -150,7 +153,8 @@ def series_backfill_job(
     hourly = stats.hourly_sensor_stats(spark, source).withColumn("date", timecols.utc_day(F.col("window_start")))
     hourly = hourly.checkpoint()
     if from_day is None or to_day is None:
-        span = hourly.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        arrived = tables.read_table(spark, source, "wire_messages").select(timecols.utc_day(F.col("received_at")).alias("date"))
+        span = hourly.select("date").unionByName(arrived).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
         from_day = from_day or span["lo"]
         to_day = to_day or span["hi"]
     in_range = hourly.where(F.col("date").between(F.lit(from_day), F.lit(to_day)))

@@ -48,6 +48,10 @@ JUDGED = T.StructType(
 QUARANTINE_COLUMNS = ("log_offset", "feed", "routing_key", "body", "received_at", "reject_reason")
 
 
+# Most files that one batch writes per outcome and day.
+FILES = 8
+
+
 def judged_path(spark: SparkSession, source: str) -> str:
     return runner.job_dir(spark, source, "ingest", "judged")
 
@@ -65,6 +69,8 @@ def ingest(spark: SparkSession, source: str, max_files_per_trigger: int | None =
         .withColumn("outcome", outcome)
         .withColumn("date", timecols.utc_day(F.col("received_at")))
     )
+    # A day's rows of one outcome meet in a few tasks, so a batch writes few files however many tasks decode it.
+    rows = rows.repartition("outcome", "date", F.pmod("log_offset", F.lit(FILES)))
     path = judged_path(spark, source)
     runner.run_to_end(
         runner.file_sink(rows, path, runner.job_dir(spark, source, "ingest", "_ck"), ("outcome", "date"))

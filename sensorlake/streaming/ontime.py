@@ -1,11 +1,15 @@
 """The on-time job: hourly statistics per sensor by measurement time, stored as points.
 
 The job reads the message log itself, in the order its files arrived, so the
-watermark moves with the log; rejected rows are the ingest's concern.  Valid
-on-time readings are grouped into UTC hours of their
-measurement time per sender and type (areas merged) under a watermark, and
-each closed hour becomes four points (Max, Min, Sum, Avg) merged into a store
-partitioned by collection and date, so a repeated batch adds nothing.  Late-lane rows never count.
+watermark moves with the log.  Valid on-time readings are grouped into UTC
+hours of their measurement time per sender and type (areas merged) under a
+watermark, and each closed hour becomes four points (Max, Min, Sum, Avg) merged
+into a store partitioned by collection and date, so a repeated batch adds
+nothing.  Late-lane rows never count.
+
+A second query beside it, the audit, sets rejected messages aside with their
+reason, and in the same pass notes how many on-time readings there were and how
+late they were measured.
 
 A window closes once the watermark, the latest measurement time seen minus
 the delay, passes its end.  At the end of a bounded replay the job appends a
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +54,18 @@ POINTS = T.StructType(
 
 POINT_KEY = ["collection", "metadata", "timestamp"]
 CLOSED = "n long, batch long"
+AUDIT = "n long, latest timestamp, batch long"
+REJECTED = T.StructType(
+    [
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("routing_key", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 
 
 def dated_points(hours: DataFrame) -> DataFrame:
@@ -79,6 +95,37 @@ def _store_hours(readings: DataFrame, points: str, closed: str, checkpoint: str,
     return writer.trigger(**(trigger or runner.TO_END)).start()
 
 
+def start_audit(messages: DataFrame, feed_config: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start setting the rejected messages of a stream aside; return the query's handle.
+
+    They go to ``folder/rejected``, and each batch's number and latest
+    measurement of valid on-time readings to ``folder/audit``.  A repeated batch
+    replaces what it wrote.
+    """
+    checkpoint_root(messages.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = Observation()
+        ontime = F.col("lane") == "ontime"
+        counted = [F.count(F.when(ontime, 1)).alias("n"), F.max(F.when(ontime, F.unix_micros("created_timestamp"))).alias("latest")]
+        judged = decode.judge_messages(batch, feed_config).observe(seen, *counted)
+        rejected = decode.rejected(judged).withColumn("batch", F.lit(batch_id).cast("long"))
+        rejected.select(*REJECTED.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{folder}/rejected")
+        row = spark.createDataFrame([(seen.get["n"], seen.get["latest"], batch_id)], "n long, latest long, batch long")
+        store.replace_partitions(row.withColumn("latest", F.timestamp_micros("latest")), f"{folder}/audit", ["batch"])
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/_audit")
+    return writer.trigger(**(trigger or runner.TO_END)).start()
+
+
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the audit writing to ``folder`` set aside, with their reasons."""
+    if not store.exists(spark, f"{folder}/rejected"):
+        return spark.createDataFrame([], REJECTED).drop("batch")
+    return store.read(spark, f"{folder}/rejected", REJECTED).drop("batch")
+
+
 def start_ontime(
     messages: DataFrame,
     feed_config: DataFrame,
@@ -106,20 +153,14 @@ def _ontime(messages: DataFrame, feed_config: DataFrame, on_error: str = "reject
     return decode.valid(decode.judge_messages(keyed, feed_config, on_error=on_error)).select(*HEARTBEAT.fieldNames())
 
 
-def _closing_time(spark: SparkSession, source: str, delay: str, duration: str) -> tuple[datetime | None, int]:
-    """A measurement time late enough to close every window of the log, and the log's on-time readings.
-
-    Read once the stream has consumed the log, so no unread row can fall
-    behind the watermark it sets.
-    """
-    log = _ontime(tables.read_table(spark, source, "wire_messages"), tables.feed_config(spark, source))
-    latest, n = log.agg(F.max("created_timestamp"), F.count("*")).first()
+def _closing_time(latest: datetime | None, delay: str, duration: str) -> datetime | None:
+    """A measurement time late enough to close every window up to the one that holds ``latest``."""
     if latest is None:
-        return None, 0
+        return None
     step = timecols.duration_seconds(duration)
     epoch = latest.replace(tzinfo=timezone.utc).timestamp()
     window_end = datetime.fromtimestamp(epoch - epoch % step + step, tz=timezone.utc)
-    return window_end + timedelta(seconds=timecols.duration_seconds(delay)), n
+    return window_end + timedelta(seconds=timecols.duration_seconds(delay))
 
 
 def ontime_hourly_job(
@@ -135,7 +176,8 @@ def ontime_hourly_job(
     by closing them, which declares the input complete: later readings of those
     hours are dropped.  The number of readings that the watermark dropped, which
     is known then, is stored in the job's report.  ``max_files_per_trigger``
-    caps the log files read per micro-batch.
+    caps the log files read per micro-batch.  Rejected messages are set aside
+    with their reason (see ``quarantine``).
 
     The store is the one that ``series_backfill_job`` repairs.
     """
@@ -147,12 +189,19 @@ def ontime_hourly_job(
     points = store_dir(spark, source, "points")
     closed = runner.job_dir(spark, source, "ontime", "closed")
 
+    folder = runner.job_dir(spark, source, "ontime")
+
     def run() -> None:
         runner.run_to_end(_store_hours(readings, points, closed, runner.job_dir(spark, source, "ontime", "_ck"), delay, None))
 
     run()
+    # The audit runs last, so the log it has read includes all that the readings came from.
+    runner.run_to_end(start_audit(tables.spread(runner.log_stream(spark, source, max_files_per_trigger)), tables.feed_config(spark, source), folder))
     if flush:
-        beat, n = _closing_time(spark, source, delay, "1 hour")
+        latest, n = None, 0
+        if store.exists(spark, f"{folder}/audit"):
+            latest, n = store.read(spark, f"{folder}/audit", AUDIT).agg(F.max("latest"), F.sum("n")).first()
+        beat = _closing_time(latest, delay, "1 hour")
         last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
         if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
             spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)
@@ -203,7 +252,8 @@ def stream_daily_rollup(spark: SparkSession, source: str, delay: str = config.ON
 
     run()
     if flush:
-        beat, _ = _closing_time(spark, source, delay, "1 day")
+        latest = store.read(spark, ingest.judged_path(spark, source), ingest.JUDGED).where("outcome = 'ontime'").agg(F.max("created_timestamp")).first()[0]
+        beat = _closing_time(latest, delay, "1 day")
         last = spark.read.schema(HEARTBEAT).parquet(heartbeat_path).agg(F.max("created_timestamp")).first()[0]
         if beat is not None and (last is None or last.replace(tzinfo=timezone.utc) < beat):
             spark.createDataFrame([(None, None, None, beat)], HEARTBEAT).write.mode("append").parquet(heartbeat_path)

@@ -2,6 +2,7 @@
 
 import collections
 import math
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -298,3 +299,16 @@ def test_live_jobs_on_relayed_lines(spark, small, tmp_path):
     assert sorted(r.collection for r in points) == ["tempAvg", "tempMax", "tempMin", "tempSum"]
     assert {r.value for r in points} == {1.0}
     assert store.read(spark, f"{out}/late", schema=capture.LATE_SCHEMA).count() == 2
+
+
+def test_ontime_job_sets_rejected_rows_aside(spark, odd, tmp_path):
+    from tests import brute
+
+    shutil.copytree(odd, tmp_path / "log")
+    path = str(tmp_path / "log")
+    ontime.ontime_hourly_job(spark, path, flush=True)
+    for _ in range(2):
+        kept = ontime.quarantine(spark, ontime.runner.job_dir(spark, path, "ontime")).collect()
+        want = [(r["log_offset"], r["body"], r["reject_reason"]) for r in brute.judged_log(path) if r["reject_reason"]]
+        assert sorted((r.log_offset, r.body, r.reject_reason) for r in kept) == sorted(want)
+        ontime.ontime_hourly_job(spark, path)
