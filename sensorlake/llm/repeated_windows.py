@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.llm import textarrays as ta
 
@@ -78,7 +79,7 @@ def _remove(size: int, names: list[str]):
         for block in ta.blocks(batches):
             found = ta.words(ta.Texts.of(block.column("text")))
             hashes, starts = ta.windows(found, size)
-            repeated = starts[_in_lists(hashes, found.text_of()[starts], block.column("windows"))]
+            repeated = starts[_in_lists(hashes, found.text_of()[starts], block.column("repeated windows"))]
             gone = ta.covered(repeated, repeated + size, len(found.hashes))
             removed = ta.per_text(gone, found.offsets)
             kept = []
@@ -114,7 +115,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     by_doc = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     windows = texts.join(by_doc, "doc_id", "left").select("text", "doc_id", "anchors").mapInArrow(_windows(size), "window long, doc_id long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
+    repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("repeated windows"))
     joined = docs.join(repeated, "doc_id", "left")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "n_words long, n_removed long, kept_text string"])
-    return joined.select(*docs.columns, "windows").mapInArrow(_remove(size, docs.columns), schema)
+    schema = T.StructType([*docs.schema, *T.StructType.fromDDL("n_words long, n_removed long, kept_text string")])
+    return joined.select(*(docs[name] for name in docs.columns), "repeated windows").mapInArrow(_remove(size, docs.columns), schema)

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.llm import textarrays as ta
 
@@ -146,7 +147,7 @@ def judge_quality(
     result as they are; others are ignored.
     """
     carried = [name for name in carried if name != "doc_id"]
-    schema = ", ".join([SCHEMA, *(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)])
+    schema = T.StructType([*T.StructType.fromDDL(SCHEMA), *(T.StructField(name, docs.schema[name].dataType) for name in carried)])
     measured = docs.select("doc_id", "text", *(name for name in carried if name != "text")).mapInArrow(_measure(min_repeat, carried), schema)
     n = F.col("n_words")
     failed = (n < min_words) | (100 * F.col("n_repeat_words") > 50 * n)
