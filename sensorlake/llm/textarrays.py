@@ -27,15 +27,30 @@ _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 def _reduced(x: np.ndarray) -> np.ndarray:
     """64-bit values modulo the prime."""
     x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
-    return x - (x >= np.uint64(_PRIME)) * np.uint64(_PRIME)
+    # Below the prime the difference wraps around to a greater value.
+    return np.minimum(x, x - np.uint64(_PRIME), out=x)
+
+
+def _shifted(x: np.ndarray) -> np.ndarray:
+    """A value below 2^62 that equals x times 2^31 modulo the prime."""
+    high = x >> np.uint64(30)
+    low = x & (_LOW >> np.uint64(1))
+    low <<= np.uint64(31)
+    low += high
+    return low
 
 
 def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Products modulo the prime of values below it, from halves of 31 bits."""
     a1, a0, b1, b0 = a >> np.uint64(31), a & _LOW, b >> np.uint64(31), b & _LOW
-    middle = a1 * b0 + a0 * b1
-    carried = (middle >> np.uint64(30)) + ((middle & (_LOW >> np.uint64(1))) << np.uint64(31))
-    return _reduced(np.uint64(2) * (a1 * b1) + carried + a0 * b0)
+    middle = a1 * b0
+    middle += a0 * b1
+    a1 *= b1
+    a0 *= b0
+    a0 += a1
+    a0 += a1
+    a0 += _shifted(middle)
+    return _reduced(a0)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,21 +87,23 @@ class RangeHash:
         up, _ = powers(len(values) + 1)
         up = up[: len(values)]
         self.sums = np.zeros((2, len(values) + 1), np.uint64)
+        high, low = self.sums[:, 1:]
         # The halves of the terms are summed apart, so that no sum passes 64 bits.
         if values.dtype == np.uint8 and len(values) < 1 << 24:
-            values = values.astype(np.uint64) + np.uint64(1)
-            high, low = (up >> np.uint64(31)) * values, (up & _LOW) * values
+            values = np.add(values, 1, dtype=np.uint64)
         else:
-            terms = _times(_reduced(_reduced(values.astype(np.uint64)) + np.uint64(1)), up)
-            high, low = terms >> np.uint64(31), terms & _LOW
-        np.cumsum(high, out=self.sums[0, 1:])
-        np.cumsum(low, out=self.sums[1, 1:])
+            up, values = _times(_reduced(_reduced(values.astype(np.uint64)) + np.uint64(1)), up), np.uint64(1)
+        for half, part in ((high, up >> np.uint64(31)), (low, up & _LOW)):
+            np.multiply(part, values, out=part)
+            np.cumsum(part, out=half)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         _, down = powers(self.sums.shape[1])
-        high, low = (_reduced(sums[ends] - sums[starts]) for sums in self.sums)
-        shifted = ((high << np.uint64(31)) & np.uint64(_PRIME)) | (high >> np.uint64(30))
-        return mix(_times(_reduced(shifted + low), down[starts]))
+        high, low = (sums[ends] - sums[starts] for sums in self.sums)
+        total = _shifted(high)
+        total += low & np.uint64(_PRIME)
+        total += low >> np.uint64(61)
+        return mix(_times(_reduced(total), down[starts]))
 
 
 def _classes(separators: bytes) -> np.ndarray:
