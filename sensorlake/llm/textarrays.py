@@ -21,6 +21,8 @@ BLOCK_BYTES = 2 << 20
 _PRIME = (1 << 61) - 1
 _BASE = 0x1E3779B97F4A7C15
 _LOW = np.uint64((1 << 31) - 1)
+# Values hashed at a time, so that all steps of the arithmetic stay in the processor's cache.
+_STEP = 1 << 13
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -87,23 +89,31 @@ class RangeHash:
         up, _ = powers(len(values) + 1)
         up = up[: len(values)]
         self.sums = np.zeros((2, len(values) + 1), np.uint64)
-        high, low = self.sums[:, 1:]
+        small = values.dtype == np.uint8 and len(values) < 1 << 24
         # The halves of the terms are summed apart, so that no sum passes 64 bits.
-        if values.dtype == np.uint8 and len(values) < 1 << 24:
-            values = np.add(values, 1, dtype=np.uint64)
-        else:
-            up, values = _times(_reduced(_reduced(values.astype(np.uint64)) + np.uint64(1)), up), np.uint64(1)
-        for half, part in ((high, up >> np.uint64(31)), (low, up & _LOW)):
-            np.multiply(part, values, out=part)
-            np.cumsum(part, out=half)
+        for at in range(0, len(values), _STEP):
+            some = slice(at, at + _STEP)
+            power = up[some]
+            if small:
+                factor = np.add(values[some], 1, dtype=np.uint64)
+            else:
+                power, factor = _times(_reduced(_reduced(values[some].astype(np.uint64)) + np.uint64(1)), power), np.uint64(1)
+            for sums, part in zip(self.sums, (power >> np.uint64(31), power & _LOW)):
+                part *= factor
+                part[0] += sums[at]
+                np.cumsum(part, out=sums[at + 1 : at + 1 + len(part)])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         _, down = powers(self.sums.shape[1])
-        high, low = (sums[ends] - sums[starts] for sums in self.sums)
-        total = _shifted(high)
-        total += low & np.uint64(_PRIME)
-        total += low >> np.uint64(61)
-        return mix(_times(_reduced(total), down[starts]))
+        hashes = np.empty(len(starts), np.uint64)
+        for at in range(0, len(starts), _STEP):
+            first, last = starts[at : at + _STEP], ends[at : at + _STEP]
+            high, low = (sums[last] - sums[first] for sums in self.sums)
+            total = _shifted(high)
+            total += low & np.uint64(_PRIME)
+            total += low >> np.uint64(61)
+            hashes[at : at + _STEP] = mix(_times(_reduced(total), down[first]))
+        return hashes
 
 
 def _classes(separators: bytes) -> np.ndarray:
