@@ -15,16 +15,16 @@ from __future__ import annotations
 
 import argparse
 
-from sensorlake.plans import approx, devices, faults, feeds, jobs, models, quality, readings, relay, sensors, series, stats
+from sensorlake.plans import approx, devices, faults, feeds, history, jobs, models, producers, quality, readings, relay, sensors, series, stats
 from sensorlake.session import build_session
 from sensorlake.streaming import arrival, capture, last_value, ontime, relayed
 from sensorlake.streaming import feeds as stream_feeds
 
 MODULES = (
-    readings, stats, jobs, feeds, devices, series, quality, sensors, faults, approx, models, relay,
+    readings, stats, jobs, feeds, devices, series, quality, sensors, faults, approx, models, relay, history, producers,
     ontime, relayed, capture, stream_feeds, last_value, arrival,
 )
-HIDDEN = {"registry_intervals", "late_inclusive_stats", "daily_stats", "judged_log", "readings"}
+HIDDEN = {"registry_intervals", "late_inclusive_stats", "daily_stats", "judged_log", "readings", "point_history_read"}
 
 
 def catalog() -> dict:

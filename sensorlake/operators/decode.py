@@ -70,6 +70,7 @@ def judge_messages(
     on_error: str = "reject",
     area_aliases: Mapping[str, str] | None = None,
     carried: Sequence[str] = (),
+    event_clock: bool = False,
 ) -> DataFrame:
     """All message columns, the decoded reading and ``reject_reason``.
 
@@ -77,7 +78,8 @@ def judge_messages(
     column is null.  The accepted areas, types and lanes are parameters.  With
     ``on_error="fail"`` the first rejected row stops the job instead.
     ``area_aliases`` names areas by which others are known.  Columns named in
-    ``carried`` are kept beside the message columns.
+    ``carried`` are kept beside the message columns.  ``event_clock`` adds a
+    column of that name: the send time as the producer's clock showed it.
     """
     if on_error not in ("reject", "fail"):
         raise ValueError(f"on_error is 'reject' or 'fail', not {on_error!r}")
@@ -87,6 +89,9 @@ def judge_messages(
         area = F.coalesce(F.create_map(*(F.lit(x) for pair in area_aliases.items() for x in pair))[area], area)
     kept = (*MESSAGE_COLUMNS, *carried)
     df = wire.with_parsed_body(messages).withColumn("_area_raw", area)
+    if event_clock:
+        df = df.withColumn("event_clock", wire.wall_clock(wire.time_parts(p["event_timestamp"])))
+        kept = (*kept, "event_clock")
     df = with_zone(df, F.col("_area_raw"), feed_config, areas)
     words = wire.key_words(F.col("routing_key"))
     sender = wire.to_sender(p["sender_no"])

@@ -74,28 +74,34 @@ def consistency(points: DataFrame) -> DataFrame:
     return h.select("sender_no", "type", "timestamp", "n_points", status.alias("status"))
 
 
-def daily_from_points(points: DataFrame) -> DataFrame:
-    """Daily statistics per series from complete, single-valued stored hours.
-
-    A point's timestamp is its hour's end, so the day is that of
-    ``timestamp - 1 hour``.  An hour's count is recovered as ``sum / avg``
-    rounded; hours with a missing or conflicting statistic, or ``avg = 0``,
-    are left out.
-    """
+def countable_hours(points: DataFrame) -> DataFrame:
+    """Series-hours that can be rolled up, with their UTC day and recovered count ``_n``."""
     h = series_hours(points)
     usable = F.lit(True)
     for s in _STAT_NAMES:
         usable = usable & (F.col(f"n_{s.lower()}") == 1)
     h = h.where(usable & (F.col("avg_v") != 0))
-    h = h.select(
+    return h.select(
         "sender_no",
         "type",
+        "timestamp",
         timecols.utc_day(timecols.add_seconds(F.col("timestamp"), -3600)).alias("day"),
         "max_v",
         "min_v",
         "sum_v",
         F.round(F.col("sum_v") / F.col("avg_v")).cast("long").alias("_n"),
     )
+
+
+def daily_from_points(points: DataFrame) -> DataFrame:
+    """Daily statistics per series from complete, single-valued stored hours.
+
+    A point's timestamp is its hour's end, so the day is that of
+    ``timestamp - 1 hour``.  An hour's count is recovered as ``sum / avg``
+    rounded; hours with a missing or conflicting statistic, or ``avg = 0``,
+    are left out.
+    """
+    h = countable_hours(points)
     out = h.groupBy("sender_no", "type", "day").agg(
         F.max("max_v").alias("max_value"),
         F.min("min_v").alias("min_value"),
@@ -116,6 +122,42 @@ def daily_from_points(points: DataFrame) -> DataFrame:
     )
 
 
+def retain(points: DataFrame, keep_days: int = 28) -> DataFrame:
+    """Points with those of old days replaced by daily ones; ``resolution`` tells them apart.
+
+    A day is old if it lies ``keep_days`` or more before the latest day that
+    ``daily_from_points`` has.  Its hours that can be rolled up give one point
+    per series and statistic, stamped with the day's end, under the smallest
+    ``doc_id`` it replaces.  All other points stay as they are (``original``).
+    Points that are daily already (``day``) are never rolled up again, so
+    repeating this changes nothing.
+    """
+    if "resolution" not in points.columns:
+        points = points.withColumn("resolution", F.lit("original"))
+    hourly = points.where("resolution = 'original'")
+    hours = countable_hours(hourly).select("sender_no", "type", F.col("timestamp").alias("_end"), "day")
+    latest = hours.agg(F.max("day").alias("_latest"))
+    hours = hours.join(F.broadcast(latest), F.col("day") <= F.date_sub("_latest", keep_days)).drop("_latest")
+    of_hour = (
+        F.col("metadata.sender_no").eqNullSafe(F.col("sender_no"))
+        & (F.col("metadata.type") == F.col("type"))
+        & (F.col("timestamp") == F.col("_end"))
+        & (F.regexp_extract("collection", _COLLECTION, 1) == F.col("type"))
+        & (F.col("resolution") == "original")
+    )
+    placed = points.join(hours, of_hour, "left")
+    stat = F.regexp_extract("collection", _COLLECTION, 2)
+    replaced = placed.where("day is not null").groupBy("collection", "metadata", "day").agg(F.min("doc_id").alias("doc_id"))
+    daily = daily_from_points(hourly).withColumnRenamed("day", "_day")
+    same = F.col("metadata.sender_no").eqNullSafe(F.col("sender_no")) & (F.col("metadata.type") == F.col("type")) & (F.col("day") == F.col("_day"))
+    value = F.coalesce(*(F.when(stat == s, F.col(f"{s.lower()}_value")) for s in _STAT_NAMES))
+    rolled = replaced.join(daily, same).select(
+        "doc_id", "collection", "metadata", timecols.day_start(F.date_add("day", 1)).alias("timestamp"), value.alias("value"), F.lit("day").alias("resolution")
+    )
+    columns = ["doc_id", "collection", "metadata", "timestamp", "value", "resolution"]
+    return placed.where("day is null").select(*columns).unionByName(rolled)
+
+
 def compact(points: DataFrame) -> DataFrame:
     """One point per set of copies (equal collection, metadata, timestamp and value).
 

@@ -164,3 +164,17 @@ def series_point_dedup(spark: SparkSession, source: str) -> DataFrame:
     path = store_dir(spark, source, "series_compacted")
     store.overwrite(compacted, path, partition_by=("collection",))
     return store.read(spark, path, schema=schemas.SERIES_POINTS).select(*schemas.SERIES_POINTS.fieldNames())
+
+
+def series_retention_job(spark: SparkSession, source: str, keep_days: int = 28) -> DataFrame:
+    """Keep recent statistics hourly and replace older ones by daily points.
+
+    The result replaces the retained series, which is stored by collection.
+    It is made from the stored points, which stay untouched, so a run that
+    stops midway is made good by the next.
+    """
+    use_utc(spark)
+    path = store_dir(spark, source, "series_retained")
+    store.overwrite(series.retain(tables.series_points(spark, source), keep_days), path, partition_by=("collection",))
+    columns = [*schemas.SERIES_POINTS.fieldNames(), "resolution"]
+    return store.read(spark, path, T.StructType([*schemas.SERIES_POINTS, T.StructField("resolution", T.StringType())])).select(*columns)
