@@ -23,35 +23,54 @@ _FILTER = 1 << 22
 _COLUMNS = ["doc_id", "item_id", "item_words", "tiled_words", "n_tiles", "longest_tile"]
 
 
-def tile(text: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:
+class _Free:
+    """Words of a text or an item that no tile has taken yet."""
+
+    def __init__(self, words: np.ndarray, places: np.ndarray):
+        self.hashes, self.places = ta.RangeHash(words), places
+        self.free = np.ones(len(words), bool)
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``size`` free words stand together, and their Karp-Rabin hashes."""
+        taken = np.r_[0, np.cumsum(~self.free)]
+        together = self.places[size - 1 :] - self.places[: len(self.places) - size + 1] == size - 1
+        starts = np.flatnonzero(together & (taken[size:] == taken[:-size]))
+        return starts, self.hashes.of(starts, starts + size)
+
+    def take(self, start: int, size: int) -> int:
+        self.free[start : start + size] = False
+        return int(self.places[start])
+
+
+def tile(text: np.ndarray, places: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Tiles of two word sequences as (place in text, place in item, length), longest first.
 
-    ``seeds`` are the places where ``least`` words agree.  Of equally long
-    matches, the first in the text wins.
+    ``places`` are those of the given words in their text; only words with
+    consecutive places stand together.  A run that both sides have contains
+    shorter ones that both have, so the longest length is found by halving.
+    Of equally long matches, the first in the text wins.
     """
-    free_text, free_item = np.ones(len(text) + 1, bool), np.ones(len(item) + 1, bool)
-    free_text[-1] = free_item[-1] = False
+    own, wanted = _Free(text, places), _Free(item, np.arange(len(item)))
+
+    def shared(size: int) -> tuple[int, int] | None:
+        (starts, hashes), (places, known) = own.runs(size), wanted.runs(size)
+        found = np.isin(hashes, known)
+        if not found.any():
+            return None
+        first = int(found.argmax())
+        return int(starts[first]), int(places[(known == hashes[first]).argmax()])
+
     tiles = []
-    while True:
-        best = (0, 0, 0)
-        alive = []
-        for i, j in seeds:
-            if not (free_text[i : i + least].all() and free_item[j : j + least].all()):
-                continue
-            alive.append((i, j))
-            if i and j and free_text[i - 1] and free_item[j - 1] and text[i - 1] == item[j - 1]:
-                continue
-            k = least
-            while free_text[i + k] and free_item[j + k] and text[i + k] == item[j + k]:
-                k += 1
-            if k > best[2]:
-                best = (i, j, k)
-        if not best[2]:
-            return tiles
-        i, j, k = best
-        free_text[i : i + k] = free_item[j : j + k] = False
-        tiles.append(best)
-        seeds = alive
+    longest = min(len(text), len(item))
+    while longest >= least:
+        low = least - 1
+        while low < longest:
+            size = (low + longest + 1) // 2
+            low, longest = (size, longest) if shared(size) else (low, size - 1)
+        while longest >= least and (match := shared(longest)):
+            tiles.append((own.take(match[0], longest), wanted.take(match[1], longest), longest))
+        longest -= 1
+    return tiles
 
 
 class _Runs:
@@ -64,50 +83,51 @@ class _Runs:
         if whole:
             short = wanted.counts[owner] == size
             hashes, starts, owner = hashes[short], starts[short], owner[short]
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.starts, self.owner = hashes[order], starts[order], owner[order]
+        order = np.lexsort((owner, hashes))
+        hashes, owner = hashes[order], owner[order]
+        # An item that repeats a run has it once.
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        self.hashes, self.owner = hashes[new], owner[new]
         self.rough = np.zeros(_FILTER, bool)
         self.rough[hashes & np.uint64(_FILTER - 1)] = True
 
-    def find(self, found: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words of the texts where a run stands, and the first and last place it has here."""
+    def find(self, found: ta.Words) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the texts where a run stands, once for each item that has it, and these items."""
         own, at = ta.windows(found, self.size)
         maybe = self.rough[own & np.uint64(_FILTER - 1)]
         own, at = own[maybe], at[maybe]
         low, high = np.searchsorted(self.hashes, own, "left"), np.searchsorted(self.hashes, own, "right")
-        hit = high > low
-        return at[hit], low[hit], high[hit]
-
-    def whole_items(self, found: ta.Words) -> np.ndarray:
-        """Distinct pairs of a text and an item that it has."""
-        at, low, high = self.find(found)
-        pairs = np.unique(np.stack([found.text_of()[at], low, high], axis=1), axis=0)
-        uses = pairs[:, 2] - pairs[:, 1]
-        place = np.arange(uses.sum()) + np.repeat(pairs[:, 1] - (np.cumsum(uses) - uses), uses)
-        return np.stack([np.repeat(pairs[:, 0], uses), self.owner[place]], axis=1)
+        uses = high - low
+        place = np.arange(uses.sum()) + np.repeat(low - (np.cumsum(uses) - uses), uses)
+        return np.repeat(at, uses), self.owner[place]
 
 
-def _search(items: pa.RecordBatch, seed: int):
+def _search(items: pa.RecordBatch, seed: int, coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = ta.words(ta.Texts.of(items.column("text")), ta.ALNUM, lower=True, split=True)
         runs = _Runs(wanted, seed, whole=False)
         short = [_Runs(wanted, size, whole=True) for size in np.unique(wanted.counts).tolist() if 0 < size < seed]
         for block in ta.blocks(batches):
             found = ta.words(ta.Texts.of(block.column("text")), ta.ALNUM, lower=True, split=True)
-            at, low, high = runs.find(found)
-            text = found.text_of()[at]
-            seeds: dict[tuple[int, int], list[tuple[int, int]]] = {}
-            for i in range(len(at)):
-                for j in range(low[i], high[i]):
-                    pair = (int(text[i]), int(runs.owner[j]))
-                    seeds.setdefault(pair, []).append((int(at[i] - found.offsets[pair[0]]), int(runs.starts[j] - wanted.offsets[pair[1]])))
-            rows = [(doc, item, r.size, r.size, 1, r.size) for r in short for doc, item in r.whole_items(found).tolist()]
-            for (doc, item), shared in seeds.items():
-                own_words = found.hashes[found.offsets[doc] : found.offsets[doc + 1]]
-                item_words = wanted.hashes[wanted.offsets[item] : wanted.offsets[item + 1]]
-                tiles = tile(own_words, item_words, shared, seed)
-                lengths = [k for _, _, k in tiles]
-                rows.append((doc, item, len(item_words), sum(lengths), len(tiles), max(lengths)))
+            text_of = found.text_of()
+            rows = []
+            for r in short:
+                at, item = r.find(found)
+                rows += [(doc, item, r.size, r.size, 1, r.size) for doc, item in np.unique(np.stack([text_of[at], item], axis=1), axis=0).tolist()]
+            at, item = runs.find(found)
+            order = np.lexsort((at, item, text_of[at]))
+            at, item = at[order], item[order]
+            edges = np.flatnonzero((np.diff(text_of[at]) != 0) | (np.diff(item) != 0)) + 1
+            for starts, i in zip(np.split(at, edges), item[np.r_[0, edges]].tolist() if len(at) else []):
+                # Tiles lie within the runs that text and item share.
+                first, last = int(starts[0]), int(starts[-1]) + seed
+                places = first + np.flatnonzero(ta.covered(starts - first, starts - first + seed, last - first))
+                item_words = wanted.hashes[wanted.offsets[i] : wanted.offsets[i + 1]]
+                if len(places) < coverage * len(item_words):
+                    continue
+                lengths = [k for _, _, k in tile(found.hashes[places], places, item_words, seed)]
+                rows.append((int(text_of[first]), i, len(item_words), sum(lengths), len(lengths), max(lengths)))
             columns = np.array(rows, np.int64).reshape(-1, 6)
             ids = [source.column(name).cast(pa.int64()).take(pa.array(columns[:, i])) for i, (source, name) in enumerate([(block, "doc_id"), (items, "item_id")])]
             yield pa.RecordBatch.from_arrays([*ids, *(pa.array(columns[:, i]) for i in range(2, 6))], _COLUMNS)
@@ -138,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, see
 
     def search() -> DataFrame:
         block = pa.RecordBatch.from_pylist(rows, pa.schema([("item_id", pa.int64()), ("text", pa.string())]))
-        found = texts.mapInArrow(_search(block, seed), schema)
+        found = texts.mapInArrow(_search(block, seed, coverage), schema)
         return found if pairs is None else pairs.union(found)
 
     for row in benchmark.select("item_id", "text").toLocalIterator():

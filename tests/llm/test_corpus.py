@@ -1,6 +1,7 @@
 """Operators that compare documents, against brute force on small made-up corpora."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -110,3 +111,50 @@ def test_empty_corpus(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.find_duplicates(none).count() == 0
     assert repeated_windows.remove_repeats(none).count() == 0
+
+
+def greedy_tiles(text, item, least):
+    """Lengths of the tiles of two word lists, by comparing every pair of places each time."""
+    text, item, lengths = list(text), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                k = 0
+                while i + k < len(text) and j + k < len(item) and text[i + k] == item[j + k]:
+                    k += 1
+                best = max(best, (k, -i, -j))
+        k, i, j = best[0], -best[1], -best[2]
+        if k < least:
+            return lengths
+        lengths.append(k)
+        # Taken words equal nothing, not even each other.
+        text[i : i + k] = [object() for _ in range(k)]
+        item[j : j + k] = [object() for _ in range(k)]
+
+
+def test_leaks_equal_plain_tiling(spark):
+    rng = random.Random(5)
+    # Few different words, so that runs repeat and overlap.
+    texts = [[rng.choice("abc"[: 1 + i % 3]) for _ in range(rng.randint(0, 60))] for i in range(40)]
+    items = [[rng.choice("abc"[: 1 + i % 3]) for _ in range(rng.randint(5, 30))] for i in range(12)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.item_words, r.tiled_words, r.n_tiles, r.longest_tile) for r in decontamination.find_leaks(docs, benchmark).collect())
+    want = []
+    for i in [*range(len(texts)), 3]:
+        for j, item in enumerate(items):
+            lengths = greedy_tiles(texts[i], item, 5)
+            if 2 * sum(lengths) >= len(item):
+                want.append((i, j, len(item), sum(lengths), len(lengths), max(lengths)))
+    assert found == sorted(want) and want
+
+
+def test_leaks_in_a_million_repeated_words(spark):
+    docs = spark.createDataFrame([(1, "so " * 1_000_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "so " * 200), (2, "so " * 150 + "what " * 50)], "item_id long, text string")
+    start = time.monotonic()
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.item_id, r.tiled_words) for r in found) == [(1, 200), (2, 150)]
+    assert time.monotonic() - start < 60
