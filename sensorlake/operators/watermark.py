@@ -19,25 +19,20 @@ def watermark_drops(readings: DataFrame, delay: str = "4 hours", batch: str = "1
     """Per arrival batch: rows, rows dropped, and the watermark in force.
 
     ``readings`` holds ``received_at`` and ``created_timestamp``.  Batches are
-    UTC intervals of ``batch`` of arrival time.  The cumulative maximum runs
-    over one row per batch, not per reading.
+    UTC intervals of ``batch`` of arrival time.  Readings are counted per batch
+    and window first, in one pass; all that follows sees one row per batch,
+    which lists its windows.
     """
-    b = timecols.duration_seconds(batch)
-    w = timecols.duration_seconds(window)
-    d = timecols.duration_seconds(delay)
-    df = readings.select(
+    b, w, d = (timecols.duration_seconds(x) for x in (batch, window, delay))
+    windows = readings.groupBy(
         timecols.utc_floor(F.col("received_at"), b).alias("batch_start"),
-        "created_timestamp",
+        timecols.add_seconds(timecols.utc_floor(F.col("created_timestamp"), w), w).alias("end"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.max("created_timestamp").alias("_latest"))
+    batches = windows.groupBy("batch_start").agg(
+        F.sum("n").alias("n_rows"), F.max("_latest").alias("_latest"), F.collect_list(F.struct("end", "n")).alias("_windows")
     )
-    per_batch = df.groupBy("batch_start").agg(F.max("created_timestamp").alias("_max"))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_start", timecols.add_seconds(F.max("_max").over(earlier), -d).alias("watermark")
-    )
-    window_end = timecols.add_seconds(timecols.utc_floor(F.col("created_timestamp"), w), w)
-    joined = df.join(marks, "batch_start")
-    dropped = F.col("watermark").isNotNull() & (window_end <= F.col("watermark"))
-    out = joined.groupBy("batch_start", "watermark").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(dropped, 1)).alias("n_dropped")
-    )
-    return out.select("batch_start", "n_rows", "n_dropped", "watermark")
+    batches = batches.withColumn("watermark", timecols.add_seconds(F.max("_latest").over(earlier), -d))
+    closed = F.filter("_windows", lambda x: x["end"] <= F.col("watermark"))
+    dropped = F.aggregate(closed, F.lit(0).cast("long"), lambda n, x: n + x["n"])
+    return batches.select("batch_start", "n_rows", dropped.alias("n_dropped"), "watermark")

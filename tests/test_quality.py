@@ -107,3 +107,12 @@ def test_approximate_summaries(spark, small):
     assert max(r.rank for r in top) <= 10
     lag = approx.approx_transit_lag(spark, small)
     assert lag.agg(F.sum("n")).first()[0] == len(rows)
+
+
+def test_hourly_lateness_share(spark, small):
+    lanes = collections.defaultdict(list)
+    for r in _judged(small):
+        if r["reject_reason"] is None:
+            lanes[r["area"], r["sensor_type"], brute.hour(r["received_at"])].append(r["lane"] == "late")
+    want = {(*key, len(late), sum(late), sum(late) / len(late)) for key, late in lanes.items()}
+    assert {tuple(r) for r in quality.hourly_lateness_share(spark, small).collect()} == want
