@@ -9,6 +9,7 @@ also catches passages whose parts were moved around.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from sensorlake.llm import textarrays as ta
 # Items are compared in blocks of about this much text, each sent to the tasks once.
 ITEM_BYTES = 4 << 20
 _FILTER = 1 << 22
+_log = logging.getLogger(__name__)
 _COLUMNS = ["doc_id", "item_id", "item_words", "tiled_words", "n_tiles", "longest_tile"]
 
 
@@ -135,7 +137,7 @@ def _search(items: pa.RecordBatch, seed: int, coverage: float):
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, seed: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, seed: int = 5, least: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``coverage``.
 
     Words are runs of letters and digits, with A-Z in lower case; in scripts
@@ -144,7 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, see
     longest_tile and coverage, the tiled share of the item's words.  Tiles have
     at least ``seed`` words.  An item with fewer is found where all its words
     stand together, so a one-word item is found in every document with that
-    word.
+    word.  Items with fewer than ``least`` words are not searched for; a
+    warning is logged with their number.
 
     The benchmark is a fixed set of queries: it is read in blocks of bounded
     size, and all documents are searched for each block.  Null and empty texts
@@ -158,6 +161,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, see
 
     def search() -> DataFrame:
         block = pa.RecordBatch.from_pylist(rows, pa.schema([("item_id", pa.int64()), ("text", pa.string())]))
+        short = ta.words(ta.Texts.of(block.column("text")), ta.ALNUM, lower=True, split=True).counts < least
+        if least > 1 and short.any():
+            _log.warning("%d benchmark items have fewer than %d words and are not searched for", short.sum(), least)
+            block = block.filter(pa.array(~short))
         found = texts.mapInArrow(_search(block, seed, coverage), schema)
         return found if pairs is None else pairs.union(found)
 

@@ -38,7 +38,9 @@ def test_quality_rules_drop_only_rejected_rows(spark):
 
 def test_decontamination_drops_only_leaking_rows(spark, tmp_path):
     item, clean = prose(2, 20), prose(3)
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    # An item of one word, which clean documents have too, makes none of them a leak.
+    items = [(1, item), (2, clean.split()[0]), (3, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = [(None, f"so {item} it is"), (None, clean), (4, item), (4, clean)]
     kept = corpus_pipeline.decontaminate(spark, table(spark, rows), str(tmp_path))
     assert ids_and_texts(kept) == sorted([(None, clean), (4, clean)], key=str)
