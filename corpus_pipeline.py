@@ -16,6 +16,9 @@ from sensorlake.llm import decontamination, near_duplicates, packing, queries, r
 from sensorlake.llm.vocab import tokenizer_path
 from sensorlake.session import checkpoint_root
 
+# Shorter benchmark items are everyday phrases, which clean documents hold too.
+ITEM_WORDS = 5
+
 
 def packed_columns(docs: DataFrame) -> DataFrame:
     """doc_id, text and one struct ``document`` with all other columns, so that none clashes with what an operator adds."""
@@ -70,14 +73,15 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items.
+    """Drop documents that hold benchmark items of at least ``ITEM_WORDS`` words.
 
     Null and empty texts hold none.  Rows are judged by their text alone, with
     or without a doc_id; all columns keep their values.
     """
     # Whether a document leaks depends on its text alone, and doc_ids may be missing or repeated.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaks = decontamination.find_leaks(texts, queries.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    leaks = decontamination.find_leaks(texts, queries.table(spark, sf_dir, "benchmark"), least=ITEM_WORDS)
+    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
