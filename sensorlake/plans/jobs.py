@@ -120,13 +120,8 @@ def late_inclusive_hourly_stats(spark: SparkSession, source: str) -> DataFrame:
         .select("f.*")
         .checkpoint()
     )
-    days = changed.select("day").distinct()
-    kept = stored.join(days, "day", "left_semi").join(changed.select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
-    # Materialise the merged days before overwriting them: the rows read from
-    # the stored table must not depend on files the write replaces.
-    merged = kept.select(*HOURLY_COLUMNS, "day").unionByName(changed.select(*HOURLY_COLUMNS, "day")).checkpoint()
-    if not merged.isEmpty():
-        store.replace_partitions(merged, path, ["day"])
+    if not changed.isEmpty():
+        store.merge(changed, path, ["day"], HOURLY_KEY, HOURLY_SCHEMA)
     return store.read(spark, path, schema=HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
 
 

@@ -45,14 +45,17 @@ def merge(df: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[s
     """Add ``df`` to the table at ``path``; its rows replace stored ones with the same ``key``.
 
     Only the partitions that ``df`` has rows for are read and rewritten, and
-    merging the same rows again changes nothing.  ``df`` is read several times.
+    merging the same rows again changes nothing.  ``df`` is read several times
+    and must not itself read the table at ``path``.
     """
     if exists(df.sparkSession, path):
         stored = read(df.sparkSession, path, schema=schema)
         kept = stored.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
         kept = kept.join(df.select(*key), list(key), "left_anti")
-        # Written down before the write replaces the files it comes from.
-        df = kept.unionByName(df).checkpoint()
+        # Written down before the write replaces the files it comes from, and
+        # before the union: Spark fails to plan one that holds a checkpointed
+        # frame both on a side of its own and within the other side's join.
+        df = kept.checkpoint().unionByName(df)
     replace_partitions(df, path, partition_by)
 
 

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
 from sensorlake.plans import jobs, stats
 from sensorlake.session import store_dir
 from sensorlake.sources import store
@@ -175,3 +176,22 @@ def test_backfill_repairs_only_its_range(spark, small, tmp_path):
     path = store_dir(spark, source, "points")
     stored = store.read(spark, path, schema=jobs.POINTS_SCHEMA).where("timestamp is not null").select(key).collect()
     assert {tuple(r) for r in stored if day(r) != days[1]} == {tuple(r) for r in before if day(r) != days[1]}
+
+
+def test_late_readings_restate_stored_hours(spark, tmp_path):
+    """Only hours with late readings change; the second run finds nothing to do."""
+    source = str(tmp_path)
+    # Readings made up for this test.
+    clock = "[2025,2,{day},9,{minute},0,0,34,0]"
+
+    def message(offset, lane, day, value):
+        at = clock.format(day=day, minute=offset)
+        body = f'{{"sender_no":1,"area":"A","value":{value},"created_timestamp":{at},"event_timestamp":{at}}}'
+        return offset, "feed", "all_sensors", f"{lane}.temp", body, dt.datetime(2025, 2, day, 10)
+
+    log = [message(0, "ontime", 3, 20.0), message(1, "ontime", 3, 22.0), message(2, "late", 3, 27.0), message(3, "ontime", 4, 21.0), message(4, "late", 5, 19.0)]
+    spark.createDataFrame(log, schemas.WIRE_MESSAGES).write.parquet(f"{source}/wire_messages.parquet")
+    spark.createDataFrame([], schemas.FEED_CONFIG).write.parquet(f"{source}/feed_config.parquet")
+    for _ in range(2):
+        got = {r.window_start.day: tuple(r)[3:] for r in jobs.late_inclusive_hourly_stats(spark, source).collect()}
+        assert got == {3: (27.0, 20.0, 69.0, 23.0, 3, 1), 4: (21.0, 21.0, 21.0, 21.0, 1, 0), 5: (19.0, 19.0, 19.0, 19.0, 1, 1)}
