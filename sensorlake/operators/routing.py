@@ -7,10 +7,11 @@ a literal word becomes ``\\.word``, ``*`` becomes ``\\.[^.]*`` and ``#`` becomes
 ``(\\.[^.]*)*``.
 
 Patterns are matched against the *distinct* routing keys only, which yields a
-small routing table (key to queue).  The log then meets that table in an
-equi-join on ``(exchange, routing_key)``: Spark broadcasts the table when its
-measured size allows, and otherwise shuffles with skew handling, so a key that
-carries most of the traffic never forces a nested-loop join over the log.
+routing table (key to queue) that the log then meets in an equi-join on
+``(exchange, routing_key)``.  A few keys carry most of the traffic, so a shuffle
+of the log by key would send much of it to one task.  The routes of the busiest
+keys, a bounded number, are therefore broadcast.  Only messages with rarer keys
+are shuffled, and none of those keys has many.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import wire
 
+# Routing keys whose routes are broadcast, the busiest first.
+BROADCAST_KEYS = 10_000
+
 
 def topic_regex(binding_key: Column) -> Column:
     """Anchored regular expression equivalent to a topic binding pattern."""
@@ -57,11 +61,18 @@ def topic_routes(keys: DataFrame, bindings: DataFrame) -> DataFrame:
     return keys.join(topic, _accepts(keys, topic)).select(*(keys[c] for c in keys.columns), "queue").distinct()
 
 
-def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Every message joined to each queue whose topic binding on its exchange matches."""
-    keys = messages.select("exchange", "routing_key").distinct()
-    routes = topic_routes(keys, bindings)
-    return messages.join(routes, ["exchange", "routing_key"])
+def route_topic(messages: DataFrame, bindings: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Every message joined to each queue whose topic binding on its exchange matches.
+
+    Messages with one of the ``broadcast_keys`` busiest keys stay in the tasks
+    that read them; the others meet their routes in a shuffle.
+    """
+    key = ["exchange", "routing_key"]
+    counts = messages.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    busy = counts.orderBy(F.desc("_n"), *key).limit(broadcast_keys).select(*key)
+    rare = messages.join(F.broadcast(busy), key, "left_anti")
+    routed = messages.join(F.broadcast(topic_routes(busy, bindings)), key)
+    return routed.unionByName(rare.join(topic_routes(rare.select(*key).distinct(), bindings), key))
 
 
 def unrouted(keys: DataFrame, bindings: DataFrame) -> DataFrame:

@@ -45,6 +45,21 @@ def test_route_topic(spark, request, folder):
     assert got == _expected_topic(path)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1, 3])
+def test_busy_and_rare_keys_route_alike(spark, small, broadcast_keys):
+    log, bindings = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("wire_messages", "bindings"))
+    routed = routing.route_topic(log, bindings, broadcast_keys).select("log_offset", "routing_key", "queue")
+    assert collections.Counter(tuple(r) for r in routed.collect()) == _expected_topic(small)
+
+
+def test_busy_keys_are_not_gathered(spark):
+    """Messages of one key stay spread over the tasks that read them."""
+    log = spark.range(0, 8000, 1, 8).selectExpr("id AS log_offset", "'x' AS exchange", "'late.temp' AS routing_key")
+    bindings = spark.createDataFrame([("x", "topic", "late.*", "q")], "exchange string, exchange_type string, binding_key string, queue string")
+    sizes = routing.route_topic(log, bindings).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1000] * 8
+
+
 def test_unrouted_and_depth(spark, small):
     routed_offsets = {k[0] for k in _expected_topic(small)}
     log = brute.table(small, "wire_messages")
