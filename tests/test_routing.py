@@ -108,3 +108,25 @@ def test_words_and_queues_are_taken_literally(spark):
     got = spark.createDataFrame(rows, "binding string, key string, want boolean")
     got = got.select("want", routing.topic_matches(F.col("key"), routing.topic_regex(F.col("binding"))).alias("got"))
     assert all(r.want == r.got for r in got.collect())
+
+
+def test_a_busy_queue_is_written_by_several_tasks(spark, tmp_path):
+    source = str(tmp_path)
+    log = spark.range(0, 40000, 1, 8).selectExpr(
+        "id AS log_offset", "'f' AS feed", "'x' AS exchange", "'late.temp' AS routing_key", "sha2(string(id), 256) AS body", "timestamp_seconds(id) AS received_at"
+    )
+    log.write.parquet(f"{source}/wire_messages.parquet")
+    bindings = spark.createDataFrame([("x", "topic", "late.*", "q")], "exchange string, exchange_type string, binding_key string, queue string")
+    bindings.write.parquet(f"{source}/bindings.parquet")
+    # Small limits, so that a small log counts as large.
+    limits = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300kb", "spark.sql.files.maxPartitionBytes": "400kb", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        published = feeds.publish_messages(spark, source)
+        assert published.count() == published.select("log_offset").distinct().count() == 40000
+        sizes = published.groupBy(F.input_file_name()).count().collect()
+        assert max(r["count"] for r in sizes) < 20000
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
