@@ -25,29 +25,38 @@ def incidents(readings: DataFrame, keys: Sequence[str], bad: Column, bucket_seco
     last_bad_at, recovered_at (when the next reading was measured, null if
     there is none), n, min_value and max_value.
     """
-    time = F.col("created_timestamp")
+    time, is_bad = F.col("created_timestamp"), F.col("_bad")
     hour = [*keys, "_hour"]
     rows = readings.select(*keys, "created_timestamp", "log_offset", "value", F.coalesce(bad, F.lit(False)).alias("_bad"))
-    rows = rows.withColumn("_hour", timecols.utc_floor(time, bucket_seconds)).repartition(*hour)
-    rows = rows.dropDuplicates([*hour, "created_timestamp", "log_offset"])
-    before = Window.partitionBy(*hour).orderBy("created_timestamp", "log_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_run", F.sum(F.when(F.col("_bad"), 0).otherwise(1)).over(before))
+    rows = rows.withColumn("_hour", timecols.utc_floor(time, bucket_seconds))
 
-    # A good reading and the bad ones after it form one row.
-    def of_bad(column: str) -> Column:
-        return F.when(F.col("_bad"), F.col(column))
+    # One sort serves everything within an hour, and copies stand next to each other in it.
+    ordered = Window.partitionBy(*hour).orderBy("created_timestamp", "log_offset")
+    is_copy = F.lag(time).over(ordered).eqNullSafe(time) & F.lag("log_offset").over(ordered).eqNullSafe(F.col("log_offset"))
+    rows = rows.withColumns(
+        {
+            "_new": ~is_copy,
+            "_starts": is_bad & ~F.lag("_bad", 1, False).over(ordered),
+            "_next_at": F.lead(time).over(ordered),
+            "_next_bad": F.lead("_bad").over(ordered),
+        }
+    )
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_run", F.sum(F.when(~is_bad & F.col("_new"), 1).otherwise(0)).over(so_far))
 
+    # Of the good readings only an hour's first and last are needed.
+    rows = rows.where(is_bad | (F.col("_run") == 1) | F.col("_next_at").isNull())
     runs = rows.groupBy(*hour, "_run").agg(
-        F.min(F.when(F.col("_bad"), F.struct("created_timestamp", "log_offset"))).alias("_first"),
-        F.max(of_bad("created_timestamp")).alias("last_bad_at"),
-        F.count(of_bad("log_offset")).alias("n"),
-        F.min(of_bad("value")).alias("min_value"),
-        F.max(of_bad("value")).alias("max_value"),
-        F.min(F.when(~F.col("_bad"), time)).alias("_good_at"),
+        F.min(F.when(is_bad, time)).alias("_started_at"),
+        F.min(F.when(F.col("_starts"), F.col("log_offset"))).alias("_first_offset"),
+        F.max(F.when(is_bad, time)).alias("last_bad_at"),
+        F.count(F.when(is_bad & F.col("_new"), 1)).alias("n"),
+        F.min(F.when(is_bad, F.col("value"))).alias("min_value"),
+        F.max(F.when(is_bad, F.col("value"))).alias("max_value"),
+        F.min(F.when(~is_bad, time)).alias("_good_at"),
+        F.max(F.when(is_bad & ~F.col("_next_bad"), F.col("_next_at"))).alias("_next_good"),
     )
-    following = Window.partitionBy(*hour).orderBy("_run")
-    runs = runs.withColumns({"_next_good": F.lead("_good_at").over(following), "_last": F.lead("_run").over(following).isNull()})
-    runs = runs.where((F.col("n") > 0) | (F.col("_run") <= 1) | F.col("_last")).checkpoint()
+    runs = runs.checkpoint()
 
     hours = runs.groupBy(*hour).agg(F.max("_run").alias("_good"), F.min("_good_at").alias("_first_good"))
     by_hour = Window.partitionBy(*keys).orderBy("_hour")
@@ -57,7 +66,7 @@ def incidents(readings: DataFrame, keys: Sequence[str], bad: Column, bucket_seco
         F.min("_first_good").over(by_hour.rowsBetween(1, Window.unboundedFollowing)).alias("_later_good"),
     )
     found = runs.where("n > 0").join(hours, hour).groupBy(*keys, (F.col("_before") + F.col("_run")).alias("_run")).agg(
-        F.min("_first").alias("_first"),
+        F.min(F.struct(F.col("_started_at").alias("created_timestamp"), F.col("_first_offset").alias("log_offset"))).alias("_first"),
         F.max("last_bad_at").alias("last_bad_at"),
         F.max(F.coalesce("_next_good", "_later_good")).alias("recovered_at"),
         F.sum("n").alias("n"),

@@ -50,6 +50,15 @@ def test_incidents_of_the_log(spark, request, folder):
     assert want and rows(faults.sensor_incident_job(spark, path)) == want
 
 
+def test_copies_of_readings_at_the_ends_of_incidents(spark):
+    at = dt.datetime(2025, 2, 3, 9)
+    values = [1.0, 1.0, 9.0, 9.0, 8.0, 8.0, 2.0, 2.0, 9.5, 9.5]
+    # Every reading comes twice; the last incident starts the next hour and stays open.
+    made = [("A", 1, "temp", at + dt.timedelta(minutes=15 * (i // 2)), i // 2, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(made, "area string, sender_no int, sensor_type string, created_timestamp timestamp, log_offset long, value double")
+    assert rows(incidents(df, KEYS, F.col("value") > 5)) == scan(made, lambda _, v: v > 5)
+
+
 def test_incidents_across_hours_and_runs(spark):
     draw = random.Random(4)
     start = dt.datetime(2025, 2, 3)
