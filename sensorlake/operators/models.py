@@ -32,10 +32,11 @@ def hourly_forecast(hourly: DataFrame, history_days: int | None = None, keys=SER
 
     Learns from all history, or from the last ``history_days`` days of each series.
     Returns keys, ``window_start`` (each hour of the forecast day),
-    ``forecast_avg``, ``level`` and ``profile``.
+    ``forecast_avg``, ``level`` and ``profile``.  ``hourly`` is computed once
+    and checkpointed, as levels and profiles each read it.
     """
     keys = list(keys)
-    df = hourly.select(*keys, "window_start", "avg_value", timecols.utc_day(F.col("window_start")).alias("_day"))
+    df = hourly.select(*keys, "window_start", "avg_value", timecols.utc_day(F.col("window_start")).alias("_day")).checkpoint()
     last = df.groupBy(*keys).agg(F.max("_day").alias("_last"))
     recent = df.join(last, keys)
     if history_days is not None:

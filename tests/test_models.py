@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import models, watermark
@@ -99,3 +100,10 @@ def test_clusters_separate_distinct_shapes(spark):
     assert got[0] == got[1] == got[2]
     assert got[3] == got[4] == got[5]
     assert got[0] != got[3]
+
+
+@pytest.mark.parametrize("query", [model_plans.value_forecast])
+def test_results_do_not_decode_the_log_again(spark, small, query):
+    """Everything that reads the log's statistics several times reads a stored copy of them."""
+    out = query(spark, small)
+    assert out.inputFiles() == [] and not out.isEmpty()
