@@ -107,9 +107,13 @@ def daily_profiles(hourly: DataFrame, keys=SENSOR) -> DataFrame:
 
 
 def profile_clusters(hourly: DataFrame, k: int = 4, seed: int = 7, keys=SENSOR) -> DataFrame:
-    """Cluster series by the shape of their daily profile (k-means, Euclidean)."""
+    """Cluster series by the shape of their daily profile (k-means, Euclidean).
+
+    The profiles are checkpointed: training reads them several times, and the
+    trained model once more.
+    """
     keys = list(keys)
-    profiles = daily_profiles(hourly, keys).withColumn("features", array_to_vector("profile"))
+    profiles = daily_profiles(hourly, keys).checkpoint().withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     out = model.transform(profiles)
     return out.select(*keys, F.col("cluster").cast("int").alias("cluster"), "profile")

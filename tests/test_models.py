@@ -102,7 +102,7 @@ def test_clusters_separate_distinct_shapes(spark):
     assert got[0] != got[3]
 
 
-@pytest.mark.parametrize("query", [model_plans.value_forecast])
+@pytest.mark.parametrize("query", [model_plans.value_forecast, model_plans.sensor_profile_clusters])
 def test_results_do_not_decode_the_log_again(spark, small, query):
     """Everything that reads the log's statistics several times reads a stored copy of them."""
     out = query(spark, small)
