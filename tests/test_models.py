@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import models, watermark
 from sensorlake.plans import models as model_plans
+from sensorlake.plans import sensors
 
 
 def test_forecast_beats_flat_level_on_held_out_day(spark):
@@ -102,7 +103,7 @@ def test_clusters_separate_distinct_shapes(spark):
     assert got[0] != got[3]
 
 
-@pytest.mark.parametrize("query", [model_plans.value_forecast, model_plans.sensor_profile_clusters])
+@pytest.mark.parametrize("query", [model_plans.value_forecast, model_plans.sensor_profile_clusters, sensors.sensor_value_drift])
 def test_results_do_not_decode_the_log_again(spark, small, query):
     """Everything that reads the log's statistics several times reads a stored copy of them."""
     out = query(spark, small)
