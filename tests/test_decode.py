@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.functions import wire
 from sensorlake.operators import decode
 from sensorlake.plans import readings
 from sensorlake.sources import tables
@@ -207,3 +208,27 @@ def test_fail_on_the_first_rejected_row(spark, small):
     bad = decode.judge_messages(log.withColumn("body", F.lit(GOOD[:-1])), cfg, on_error="fail")
     with pytest.raises(Exception, match="malformed_json"):
         decode.valid(bad).select("value").collect()
+
+
+@pytest.mark.parametrize(
+    "body,reason",
+    # Bodies made up for this test.
+    [
+        (GOOD.replace("2.5", "1e999"), "bad_value"),
+        (GOOD.replace('"sender_no": 1', '"sender_no": 1e999'), "bad_sender"),
+        (GOOD.replace("[2025,2,3,10,15,0,0,34,0]", "[2025,2,3,10,15,99999999999,0,34,0]", 1), "bad_timestamp"),
+        (GOOD.replace("[2025,2,3,10,15,0,0,34,0]", "[2025,2,3,10,15,0]", 1), None),
+        (GOOD.replace("[2025,2,3,10,15,0,0,34,0]", '[2025,2,3,10,15,0,["]"]]', 1), None),
+    ],
+)
+def test_numbers_beyond_their_types_and_short_arrays(spark, small, body, reason):
+    log = tables.read_table(spark, small, "wire_messages").limit(1)
+    messages = log.withColumn("body", F.lit(body)).withColumn("routing_key", F.lit("ontime.temp"))
+    assert decode.judge_messages(messages, tables.feed_config(spark, small)).first().reject_reason == reason
+
+
+def test_each_number_and_time_is_read_once(spark, small):
+    """Two numbers and two times a row: matched against their patterns once each, not once per check."""
+    judged = readings.validate_readings(spark, small)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(wire._DECIMAL) == plan.count(wire._SIX_INTEGERS) == 2
